@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.operators import reports
+from playlens.operators import approx, reports
+from playlens.operators.ingest import valid_listening_rows
 from playlens.plans.layers import Layers, default_root
 from playlens.session import join_path
 from playlens.sources.text import export_csv
@@ -47,3 +48,16 @@ def genre_play_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known genre's share of all known-genre plays."""
     return reports.genre_shares(Layers(spark, data_dir).ms(), by="plays")
 
+
+
+def approx_unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners per catalogue track, from the raw staging rows."""
+    layers = Layers(spark, data_dir)
+    return approx.approx_unique_listeners(layers.m(),
+                                          valid_listening_rows(layers.listening_history()))
+
+
+def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks with at least one percent of all valid plays."""
+    history = Layers(spark, data_dir).listening_history()
+    return approx.heavy_hitter_tracks(valid_listening_rows(history), threshold=0.01)

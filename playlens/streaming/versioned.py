@@ -1,0 +1,62 @@
+"""Keyed tables updated in place by copy-on-write versions.
+
+Plain Parquet has no MERGE, so an upsert writes the merged table as a new
+``version=N`` partition; readers take the highest version. Writing version N
+always starts from the newest version below N and overwrites only partition
+N, so replaying an interrupted batch or delivery gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    """A keyed table stored as ``<path>/version=N`` snapshots."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def _all(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        rows = self._all()
+        if rows is None:
+            return None
+        if below is not None:
+            rows = rows.where(F.col("version") < below)
+        return rows.agg(F.max("version")).first()[0]
+
+    def snapshot(self, below: int | None = None) -> DataFrame:
+        """Rows of the newest version (below ``below`` if given); empty if none."""
+        version = self.latest_version(below)
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return (self._all().where(F.col("version") == version)
+                .select(*[f.name for f in self.schema.fields]))
+
+    def write_version(self, df: DataFrame, version: int) -> None:
+        (df.withColumn("version", F.lit(version))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(self.path))
+
+
+def add_into(current: DataFrame, delta: DataFrame, keys: Sequence[str],
+             value: str) -> DataFrame:
+    """Upsert by ``keys``: an existing key adds the delta's value, a new key is inserted."""
+    cur = current.select(*keys, F.col(value).alias("_old"))
+    new = delta.select(*keys, F.col(value).alias("_new"))
+    merged = cur.join(new, list(keys), "full_outer")
+    total = F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))
+    return merged.select(*keys, total.cast("bigint").alias(value))
