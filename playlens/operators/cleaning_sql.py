@@ -68,3 +68,17 @@ UNION ALL SELECT 'Listening clean count', lc FROM c
 UNION ALL SELECT 'Listening invalid removed', lr - lc FROM c
 UNION ALL SELECT 'Music with stats count', mws FROM c
 """
+
+TRACK_PLAY_TOTALS = LAYERS + """
+SELECT track_id, CAST(sum(total_playcount) AS BIGINT) AS total_plays,
+  count(DISTINCT user_id) AS unique_listeners
+FROM l GROUP BY track_id
+"""
+
+LAYER_ROW_COUNTS = LAYERS + """
+SELECT 'music_raw' AS table_name, count(*) AS records FROM music_raw
+UNION ALL SELECT 'listening_raw', count(*) FROM listening_raw
+UNION ALL SELECT 'music_clean', count(*) FROM m
+UNION ALL SELECT 'listening_clean', count(*) FROM l
+UNION ALL SELECT 'music_with_stats', count(*) FROM ms
+"""

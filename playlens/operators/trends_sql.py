@@ -126,3 +126,13 @@ DECLINING_GENRES = LAYERS + f""", gm AS ({_MOMENTUM_BODY})
 SELECT genre, plays_2000s, plays_2010s, growth_2000s_to_2010s, momentum FROM gm
 WHERE momentum = 'Declining' ORDER BY growth_2000s_to_2010s ASC, genre ASC LIMIT 15
 """
+
+TREND_TABLE_COUNTS = LAYERS + f"""
+SELECT 'Genre trends by decade' AS metric, count(*) AS value FROM ({_GENRE_TRENDS_BODY})
+UNION ALL SELECT 'Genre evolution records', count(*) FROM ({_GENRE_EVOLUTION_BODY})
+UNION ALL SELECT 'Artist trends by decade', count(*) FROM ({_ARTIST_TRENDS_BODY})
+UNION ALL SELECT 'Artist consistency profiles', count(*) FROM ({_CONSISTENCY_BODY})
+UNION ALL SELECT 'Musical diversity records', count(*) FROM
+  (SELECT DISTINCT {decade('year')} FROM m WHERE genre <> 'unknown' AND year > 0)
+UNION ALL SELECT 'Genre momentum analysis', count(*) FROM ({_MOMENTUM_BODY})
+"""
