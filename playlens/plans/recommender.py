@@ -18,7 +18,9 @@ from playlens.plans.layers import Layers, default_root, persist
 from playlens.session import checkpoint_dir, join_path
 from playlens.sources.tables import read_table
 
-_RUNS: dict[tuple[str, str, str], "RecommenderRun"] = {}
+# The latest run written under each (application, root). A new run under the
+# same root rewrites the same files, so it always replaces the entry.
+_RUNS: dict[tuple[str, str], "RecommenderRun"] = {}
 
 
 class RecommenderRun:
@@ -28,6 +30,7 @@ class RecommenderRun:
                  layers: Layers | None = None):
         self.spark = spark
         self.root = root
+        self.data_dir = data_dir
         checkpoint_dir(spark)
         self.layers = layers or Layers(spark, data_dir)
         l = self.layers.l()
@@ -42,6 +45,7 @@ class RecommenderRun:
         self.test = self.split.where(F.col("split") == "test")
         self.model = rec.train_als(self.train)
         self.model.write().overwrite().save(self.model_path)
+        _RUNS[(spark.sparkContext.applicationId, root)] = self
 
     def path(self, name: str) -> str:
         return join_path(self.root, "recommender", name)
@@ -56,10 +60,10 @@ class RecommenderRun:
 
 def run_for(spark: SparkSession, data_dir: str, root: str | None = None) -> RecommenderRun:
     root = root or default_root(spark)
-    key = (spark.sparkContext.applicationId, data_dir, root)
-    if key not in _RUNS:
-        _RUNS[key] = RecommenderRun(spark, data_dir, root)
-    return _RUNS[key]
+    run = _RUNS.get((spark.sparkContext.applicationId, root))
+    if run is None or run.data_dir != data_dir:
+        run = RecommenderRun(spark, data_dir, root)
+    return run
 
 
 def interaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
