@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions import decimal_number, whole_number
+from playlens.schemas import CATALOGUE_FIELDS
 
+# Catalogue fields kept as text.
+_TEXT_FIELDS = {"track_id", "name", "artist", "spotify_preview_url", "spotify_id", "tags",
+                "genre"}
 # Catalogue fields typed as whole numbers, with their target types.
 _WHOLE_FIELDS = {"year": "int", "duration_ms": "bigint", "key_val": "int",
                  "mode": "int", "time_signature": "int"}
@@ -24,17 +28,12 @@ def ingest_music(music_info: DataFrame) -> DataFrame:
     repeated rows. Renames ``name`` to ``title`` and ``key_val`` to
     ``key_signature`` and types the 14 numeric fields.
     """
-    from playlens.schemas import CATALOGUE_FIELDS
-
     cols = []
     for field in CATALOGUE_FIELDS:
         c = F.col(field)
         if field in _WHOLE_FIELDS:
             c = whole_number(c, _WHOLE_FIELDS[field])
-        elif field in ("track_id", "name", "artist", "spotify_preview_url",
-                       "spotify_id", "tags", "genre"):
-            pass
-        else:
+        elif field not in _TEXT_FIELDS:
             c = decimal_number(c)
         cols.append(c.alias(_RENAMED.get(field, field)))
     tid = F.col("track_id")
@@ -91,13 +90,14 @@ def delivery_audit(listening_history: DataFrame) -> DataFrame:
     """Per delivery file: rows, rejected rows, late rows and the landing-time range.
 
     One aggregation pass over the staging rows; a row is late when it landed
-    on or after the day after the date in its file name.
+    on or after midnight UTC of the day after the date in its file name.
     """
     file_date = F.to_date(
         F.nullif(F.regexp_extract(F.col("src_file"), r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1),
                  F.lit("")))
-    day_after = F.date_add(file_date, 1).cast("timestamp")
-    late = F.col("loaded_at") >= day_after
+    # Compare instants in epoch microseconds, so the session time zone never matters.
+    day_after_micros = (F.unix_date(file_date) + 1).cast("long") * 86_400_000_000
+    late = F.unix_micros(F.col("loaded_at")) >= day_after_micros
     return (listening_history
             .withColumn("_reason", _listening_reason())
             .groupBy("src_file")

@@ -190,6 +190,17 @@ def mapping_rows(users: DataFrame, tracks: DataFrame) -> DataFrame:
                                        F.col("track_id").alias("id"))))
 
 
+def save_recommender(model: ALSModel, users: DataFrame, tracks: DataFrame, root: str) -> None:
+    """Persist both id dictionaries and the model under ``root``, replacing earlier copies.
+
+    ``user_mapping/`` and ``track_mapping/`` decode the model's integer ids;
+    ``ALSModel.load(root + '/model')`` restores the factors.
+    """
+    users.write.mode("overwrite").parquet(f"{root.rstrip('/')}/user_mapping")
+    tracks.write.mode("overwrite").parquet(f"{root.rstrip('/')}/track_mapping")
+    model.write().overwrite().save(f"{root.rstrip('/')}/model")
+
+
 def first_users(factors_users: DataFrame, ids: Sequence[int]) -> DataFrame:
     """The given user indices that have factors, as a ``user`` column."""
     return (factors_users.where(F.col("id").isin(list(ids)))

@@ -146,3 +146,40 @@ def test_append_keeps_every_batch_and_register_reads_by_location(spark, scratch_
     counts = {r.table_name: r.records
               for r in register_tables(session, root, names=("music_clean",)).collect()}
     assert counts == {"music_clean": 3}
+
+
+def test_read_delimited_files_honours_quotes_or_splits_on_every_comma(spark, scratch_dir):
+    from playlens.sources.text import read_delimited
+
+    folder = _fresh(scratch_dir)
+    with open(os.path.join(folder, "part-1.csv"), "w") as fh:
+        fh.write(HEADER + "\n")
+        fh.write('TR1,"a, b",art,u,s,t,rock,2000,1,0,0,0,0,0,0,0,0,0,0,0,4\n')
+        fh.write("TR2,short\n")
+    quoted = {r.track_id: r for r in read_delimited(spark, folder).collect()}
+    assert quoted["TR1"].name == "a, b" and quoted["TR1"].time_signature == "4"
+    assert quoted["TR2"].artist is None
+    split = {r.track_id: r for r in read_delimited(spark, folder, quote="").collect()}
+    assert split["TR1"].name == '"a' and split["TR1"].artist == ' b"'
+
+
+def test_save_recommender_round_trip(spark, scratch_dir):
+    from pyspark.ml.recommendation import ALSModel
+
+    from playlens.operators import recommender as rec
+
+    ratings = spark.createDataFrame([(u, i, 1 + (u * i) % 5) for u in range(6) for i in range(5)],
+                                    "user int, item int, rating int")
+    model = rec.train_als(ratings, rank=2, max_iter=3)
+    users = spark.createDataFrame([(0, "a")], "user_idx int, user_id string")
+    tracks = spark.createDataFrame([(0, "t")], "track_idx int, track_id string")
+    root = _fresh(scratch_dir)
+    rec.save_recommender(model, users, tracks, root)
+    rec.save_recommender(model, users, tracks, root)
+    back = ALSModel.load(os.path.join(root, "model"))
+    before = sorted(map(tuple, model.transform(ratings).select("user", "item", "prediction")
+                        .collect()))
+    after = sorted(map(tuple, back.transform(ratings).select("user", "item", "prediction")
+                       .collect()))
+    assert before == after
+    assert spark.read.parquet(os.path.join(root, "user_mapping")).count() == 1
