@@ -73,13 +73,14 @@ def track_play_profile(l: DataFrame) -> DataFrame:
                  F.sum(c.cast("decimal(38,0)") * c).alias("sum_sq")))
 
 
-def music_with_stats(m: DataFrame, l: DataFrame) -> DataFrame:
+def music_with_stats(m: DataFrame, l: DataFrame,
+                     profile: DataFrame | None = None) -> DataFrame:
     """``ms``: every clean track with total plays, listeners, plays per listener and score.
 
     Listening is aggregated per track before the join, so the join sees one
     row per track on each side; tracks without plays get zeros.
     """
-    stats = track_play_profile(l).select(
+    stats = (track_play_profile(l) if profile is None else profile).select(
         "track_id", F.col("plays").alias("total_plays"),
         F.col("listeners").alias("unique_listeners"))
     joined = m.join(stats, "track_id", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions import split_bucket
+from playlens.session import checkpoint_dir
 
 # Row position inside a partition takes the low 33 bits of monotonically_increasing_id.
 _POSITION_BITS = 33
@@ -61,6 +62,7 @@ def index_ids(l: DataFrame, column: str = "user_id", index_name: str | None = No
     """
     name = index_name or column.replace("_id", "_idx")
     spark = l.sparkSession
+    checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("_n").desc(), F.col(column).asc()]
     ranked = (l.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
@@ -124,11 +126,19 @@ def split_summary(split_rows: DataFrame) -> DataFrame:
 
 
 def train_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
-              seed: int = 42) -> ALSModel:
-    """Fit explicit-feedback ALS with non-negative factors; cold-start rows are dropped."""
+              seed: int = 42, blocks: int | None = None) -> ALSModel:
+    """Fit explicit-feedback ALS with non-negative factors; cold-start rows are dropped.
+
+    ``blocks`` (user and item blocks) defaults to the cluster's parallelism,
+    at least 10, so block size stays bounded as ratings grow. Spark ML
+    checkpoints the factors every 10 sweeps to the session's checkpoint folder.
+    """
+    checkpoint_dir(train.sparkSession)
+    n_blocks = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
               userCol="user", itemCol="item", ratingCol="rating",
-              implicitPrefs=False, nonnegative=True, coldStartStrategy="drop")
+              implicitPrefs=False, nonnegative=True, coldStartStrategy="drop",
+              numUserBlocks=n_blocks, numItemBlocks=n_blocks, checkpointInterval=10)
     return als.fit(train.select("user", "item", "rating"))
 
 

@@ -28,9 +28,13 @@ from playlens.operators.cleaning import track_play_profile
 WEIGHT = "_w"
 
 
-def tracks_with_plays(m: DataFrame, l: DataFrame) -> DataFrame:
-    """``m`` with per-track plays, listeners, max count, squared-count sum and row weight."""
-    profile = track_play_profile(l)
+def tracks_with_plays(m: DataFrame, l: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """``m`` with per-track plays, listeners, max count, squared-count sum and row weight.
+
+    ``profile`` is ``track_play_profile(l)`` when a pipeline has already
+    written it; otherwise it is computed from ``l``.
+    """
+    profile = track_play_profile(l) if profile is None else profile
     joined = m.join(profile, "track_id", "left")
     return (joined
             .withColumn("plays", F.coalesce("plays", F.lit(0)).cast("bigint"))

@@ -25,6 +25,7 @@ LAYER_FOLDERS = {
     "music_clean": "cleaned",
     "listening_clean": "cleaned",
     "music_with_stats": "cleaned",
+    "track_play_profile": "cleaned",
 }
 
 
@@ -55,6 +56,7 @@ class Layers:
         self.root = root
         self.reuse = reuse
         self._cache: dict[str, DataFrame] = {}
+        self._written: set[str] = set()
 
     # Staging inputs -------------------------------------------------------
     def music_info(self) -> DataFrame:
@@ -73,12 +75,16 @@ class Layers:
         return join_path(self.root, LAYER_FOLDERS.get(name, "analysis"), name)
 
     def _layer(self, name: str, build: Callable[[], DataFrame], write: bool) -> DataFrame:
-        if name in self._cache:
+        wants_write = self.root is not None and write
+        if name in self._cache and (name in self._written or not wants_write):
             return self._cache[name]
         if self.root is not None and self.reuse and table_exists(self.spark, self.path(name)):
             df = read_table(self.spark, self.path(name))
-        elif self.root is not None and write:
-            df = persist(self.spark, build(), self.path(name))
+            self._written.add(name)
+        elif wants_write:
+            built = self._cache[name] if name in self._cache else build()
+            df = persist(self.spark, built, self.path(name))
+            self._written.add(name)
         else:
             df = build()
         self._cache[name] = df
@@ -101,7 +107,17 @@ class Layers:
         return self._layer("listening_clean",
                            lambda: cleaning.clean_listening(self.listening_raw()), write)
 
+    def profile(self, write: bool = False) -> DataFrame:
+        """Per-track plays, listeners, largest count and squared-count sum of ``l``.
+
+        One row per played track. Written once, it spares every per-track
+        report another aggregation over the play totals.
+        """
+        return self._layer("track_play_profile",
+                           lambda: cleaning.track_play_profile(self.l()), write)
+
     def ms(self, write: bool = False) -> DataFrame:
         """Clean catalogue with per-track statistics."""
         return self._layer("music_with_stats",
-                           lambda: cleaning.music_with_stats(self.m(), self.l()), write)
+                           lambda: cleaning.music_with_stats(self.m(), self.l(), self.profile()),
+                           write)
