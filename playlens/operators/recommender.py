@@ -114,8 +114,9 @@ def support_summary(ratings: DataFrame) -> DataFrame:
 def train_test_split(ratings: DataFrame, train: float = 0.8, seed: int = 42) -> DataFrame:
     """Label each row 'train' or 'test' from a seeded hash of (user, item)."""
     bucket = split_bucket(F.col("user"), F.col("item"), seed=seed, buckets=10000)
+    is_train = bucket < int(round(train * 10000))
     return ratings.withColumn(
-        "split", F.when(bucket < int(round(train * 10000)), F.lit("train")).otherwise(F.lit("test")))
+        "split", F.when(is_train, F.lit("train")).otherwise(F.lit("test")))
 
 
 def split_summary(split_rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlens.functions import decade_label
 from playlens.operators.cleaning import track_play_profile
 
 WEIGHT = "_w"
@@ -85,7 +86,8 @@ def distinct_listeners(m_keys: DataFrame, l: DataFrame, keys: Sequence[str],
     return pairs
 
 
-def attach(left: DataFrame, right: DataFrame, keys: Sequence[str], fill: dict | None = None) -> DataFrame:
+def attach(left: DataFrame, right: DataFrame, keys: Sequence[str],
+           fill: dict | None = None) -> DataFrame:
     """Left join on nullable keys (NULL matches NULL), filling missing figures."""
     cond = None
     renamed = right
@@ -98,3 +100,69 @@ def attach(left: DataFrame, right: DataFrame, keys: Sequence[str], fill: dict |
     if fill:
         out = out.fillna(fill)
     return out
+
+
+# Groupings whose distinct listeners the reports need, by the catalogue keys they use:
+# known genre; artist; decade and known genre; dated decade and artist.
+LISTENER_GROUPINGS = {
+    "genre": ["known_genre"],
+    "artist": ["artist"],
+    "decade_genre": ["decade", "known_genre"],
+    "decade_artist": ["dated_decade", "artist"],
+}
+_KEY_COLUMNS = ["known_genre", "artist", "decade", "dated_decade"]
+
+
+def _grouping_id(keys: list[str]) -> int:
+    """Spark's grouping id of a set: one bit per grouping column, 1 when not grouped."""
+    bits = 0
+    for c in _KEY_COLUMNS + ["user_id"]:
+        bits = (bits << 1) | (0 if c in keys or c == "user_id" else 1)
+    return bits
+
+
+def listener_counts(m: DataFrame, l: DataFrame) -> DataFrame:
+    """Distinct listeners for every grouping in ``LISTENER_GROUPINGS``, in one pass over ``l``.
+
+    The (track, listener) pairs are joined to the track's keys once and
+    aggregated with grouping sets: Spark expands each pair into one row per
+    grouping, de-duplicates (key, listener) map-side and shuffles only the
+    distinct pairs. Output: ``grouping, genre, artist, decade, unique_listeners``.
+    """
+    year = F.col("year")
+    keys = m.select("track_id",
+                    F.when(F.col("genre") != "unknown", F.col("genre")).alias("known_genre"),
+                    "artist",
+                    decade_label(year).alias("decade"),
+                    F.when(year > 0, decade_label(year)).alias("dated_decade"))
+    sets = [[F.col(c) for c in cols + ["user_id"]] for cols in LISTENER_GROUPINGS.values()]
+    pairs = (l.select("track_id", "user_id").join(keys, "track_id")
+             .groupingSets(sets, *_KEY_COLUMNS, "user_id")
+             .agg(F.grouping_id().alias("_gid")))
+    counts = pairs.groupBy("_gid", *_KEY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("unique_listeners"))
+    name = None
+    for grouping, cols in LISTENER_GROUPINGS.items():
+        hit = F.col("_gid") == _grouping_id(cols)
+        name = F.when(hit, F.lit(grouping)) if name is None else name.when(hit, F.lit(grouping))
+    # NULL in a filtered key means the track is outside that grouping (unknown genre, no year).
+    inside = (F.when(F.col("grouping").isin("genre", "decade_genre"),
+                     F.col("known_genre").isNotNull())
+              .when(F.col("grouping") == "decade_artist", F.col("dated_decade").isNotNull())
+              .otherwise(F.lit(True)))
+    return (counts.withColumn("grouping", name)
+            .where(inside)
+            .select("grouping", F.col("known_genre").alias("genre"), "artist",
+                    F.coalesce("decade", "dated_decade").alias("decade"),
+                    F.col("unique_listeners").cast("bigint").alias("unique_listeners")))
+
+
+_GROUPING_OUTPUT_KEYS = {"genre": ["genre"], "artist": ["artist"],
+                         "decade_genre": ["decade", "genre"],
+                         "decade_artist": ["decade", "artist"]}
+
+
+def listeners_for(counts: DataFrame, grouping: str) -> DataFrame:
+    """The rows of ``listener_counts`` for one grouping, keyed as the report expects."""
+    return (counts.where(F.col("grouping") == grouping)
+            .select(*_GROUPING_OUTPUT_KEYS[grouping], "unique_listeners"))

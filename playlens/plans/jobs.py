@@ -31,7 +31,8 @@ from playlens.sources.text import write_tsv
 JOB_TABLES: dict[str, list[tuple[str, str]]] = {
     "ingest_job": [("raw-parquet", "music_raw"), ("raw-parquet", "listening_raw")],
     "clean_job": [("cleaned", "music_clean"), ("cleaned", "listening_clean"),
-                  ("cleaned", "track_play_profile"), ("cleaned", "music_with_stats")],
+                  ("cleaned", "track_play_profile"), ("cleaned", "listener_counts"),
+                  ("cleaned", "music_with_stats")],
     "exploration_job": [("analysis", n) for n in (
         "audio_features_stats", "decade_evolution", "genre_popularity", "artist_popularity",
         "user_behavior", "user_segments", "most_played_songs", "popularity_tiers")],
@@ -91,6 +92,7 @@ def clean_job(spark: SparkSession, data_dir: str, root: str | None = None,
     root, layers = _layers(spark, data_dir, root, layers)
     m, l = layers.m(write=True), layers.l(write=True)
     layers.profile(write=True)
+    layers.listeners(write=True)
     ms = layers.ms(write=True)
     _report(spark, root, "clean", "top_genres", profiling.top_genres_by_songs(m, k=10))
     _report(spark, root, "clean", "top_artists", profiling.top_artists_by_songs(m, k=10))
@@ -102,13 +104,16 @@ def exploration_job(spark: SparkSession, data_dir: str, root: str | None = None,
                     layers: Layers | None = None) -> DataFrame:
     """Job 3: write the exploratory tables and return the dataset summary."""
     root, layers = _layers(spark, data_dir, root, layers)
-    m, l, ms, p = layers.m(), layers.l(), layers.ms(), layers.profile()
+    m, l, ms = layers.m(), layers.l(), layers.ms()
+    p, u = layers.profile(), layers.listeners()
     out = {name: _table(root, folder, name) for folder, name in JOB_TABLES["exploration_job"]}
     persist(spark, exploration.audio_features_stats(m), out["audio_features_stats"],
             single_file=True)
     persist(spark, exploration.decade_evolution(m), out["decade_evolution"], single_file=True)
-    persist(spark, exploration.genre_popularity(m, l, profile=p), out["genre_popularity"])
-    persist(spark, exploration.artist_popularity(m, l, profile=p), out["artist_popularity"])
+    persist(spark, exploration.genre_popularity(m, l, profile=p, listeners=u),
+            out["genre_popularity"])
+    persist(spark, exploration.artist_popularity(m, l, profile=p, listeners=u),
+            out["artist_popularity"])
     behavior = persist(spark, exploration.user_behavior(l), out["user_behavior"])
     persist(spark, exploration.user_segments(behavior), out["user_segments"], single_file=True)
     persist(spark, exploration.most_played_songs(ms), out["most_played_songs"], single_file=True)
@@ -130,20 +135,17 @@ def trends_job(spark: SparkSession, data_dir: str, root: str | None = None,
                layers: Layers | None = None) -> DataFrame:
     """Job 4: write the six trend tables; return their row counts."""
     root, layers = _layers(spark, data_dir, root, layers)
-    m, l, p = layers.m(), layers.l(), layers.profile()
+    m, l, p, u = layers.m(), layers.l(), layers.profile(), layers.listeners()
     out = {name: _table(root, folder, name) for folder, name in JOB_TABLES["trends_job"]}
-    written = {
-        "genre_trends_by_decade": persist(spark, trends.genre_trends_by_decade(m, l, profile=p),
-                                          out["genre_trends_by_decade"]),
-        "genre_evolution": persist(spark, trends.genre_evolution(m, l, profile=p),
-                                   out["genre_evolution"]),
-        "artist_trends_by_decade": persist(spark, trends.artist_trends_by_decade(m, l, profile=p),
-                                           out["artist_trends_by_decade"]),
-        "artist_consistency": persist(spark, trends.artist_consistency(m, l, profile=p),
-                                      out["artist_consistency"]),
-        "musical_diversity": persist(spark, trends.musical_diversity(m),
-                                     out["musical_diversity"], single_file=True),
+    built = {
+        "genre_trends_by_decade": trends.genre_trends_by_decade(m, l, profile=p, listeners=u),
+        "genre_evolution": trends.genre_evolution(m, l, profile=p),
+        "artist_trends_by_decade": trends.artist_trends_by_decade(m, l, profile=p, listeners=u),
+        "artist_consistency": trends.artist_consistency(m, l, profile=p),
+        "musical_diversity": trends.musical_diversity(m),
     }
+    written = {name: persist(spark, df, out[name], single_file=name == "musical_diversity")
+               for name, df in built.items()}
     written["genre_momentum"] = persist(spark, trends.genre_momentum(written["genre_evolution"]),
                                         out["genre_momentum"])
     _report(spark, root, "trends", "top_genres_per_decade",
@@ -191,13 +193,13 @@ def charts_job(spark: SparkSession, data_dir: str, root: str | None = None,
                layers: Layers | None = None) -> DataFrame:
     """Job 6: global, per-genre and artist charts; returns the global chart."""
     root, layers = _layers(spark, data_dir, root, layers)
-    m, l, p = layers.m(), layers.l(), layers.profile()
+    m, l, p, u = layers.m(), layers.l(), layers.profile(), layers.listeners()
     top = persist(spark, charts.top_tracks(m, l, k=100, profile=p),
                   _table(root, "charts", "top_100_global"),
                   order=[F.col("total_plays").desc(), F.col("track_id").asc()], single_file=True)
     persist(spark, charts.top_tracks_by_genre(m, l, k=50, profile=p),
             _table(root, "charts", "top_50_by_genre"))
-    persist(spark, charts.top_artists(m, l, k=50, profile=p),
+    persist(spark, charts.top_artists(m, l, k=50, profile=p, listeners=u),
             _table(root, "charts", "top_50_artists"), single_file=True)
     _report(spark, root, "charts", "preview", reports.preview(top, n=10))
     return top

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from playlens.operators import cleaning, ingest
+from playlens.operators import cleaning, ingest, track_plays
 from playlens.session import join_path, output_root
 from playlens.sources.tables import read_input, read_table, table_exists, write_table
 
@@ -26,6 +26,7 @@ LAYER_FOLDERS = {
     "listening_clean": "cleaned",
     "music_with_stats": "cleaned",
     "track_play_profile": "cleaned",
+    "listener_counts": "cleaned",
 }
 
 
@@ -116,6 +117,14 @@ class Layers:
         return self._layer("track_play_profile",
                            lambda: cleaning.track_play_profile(self.l()), write)
 
+    def listeners(self, write: bool = False) -> DataFrame:
+        """Distinct listeners per genre, artist, decade and genre, dated decade and artist.
+
+        Computed in one pass over ``l`` with grouping sets; catalogue-sized.
+        """
+        return self._layer("listener_counts",
+                           lambda: track_plays.listener_counts(self.m(), self.l()), write)
+
     def ms(self, write: bool = False) -> DataFrame:
         """Clean catalogue with per-track statistics."""
         return self._layer("music_with_stats",

@@ -187,3 +187,24 @@ def test_rollup_invariants(spark):
     rollups_total = ops.user_activity(ops.user_activity_input(l)).agg(F.sum("total_plays")).first()[0]
     behaviour_total = exploration.user_behavior(l).agg(F.sum("total_plays")).first()[0]
     assert rollups_total == behaviour_total
+
+
+def test_one_pass_listener_counts_equal_separate_distinct_counts(spark):
+    from playlens.functions import decade_label
+    from playlens.operators.track_plays import (
+        distinct_listeners, listener_counts, listeners_for,
+    )
+
+    layers = Layers(spark, data_dir("odd"))
+    m, l = layers.m(), layers.l()
+    counts = listener_counts(m, l)
+    known = m.where("genre != 'unknown'").withColumn("decade", decade_label(F.col("year")))
+    dated = m.where("year > 0").withColumn("decade", decade_label(F.col("year")))
+    separate = {"genre": distinct_listeners(known, l, ["genre"]),
+                "artist": distinct_listeners(m, l, ["artist"]),
+                "decade_genre": distinct_listeners(known, l, ["decade", "genre"]),
+                "decade_artist": distinct_listeners(dated, l, ["decade", "artist"])}
+    for grouping, want in separate.items():
+        got = listeners_for(counts, grouping)
+        assert sorted(map(str, got.collect())) == sorted(
+            map(str, want.select(*got.columns).collect()))
