@@ -25,7 +25,7 @@ from playlens.plans.layers import Layers, default_root, persist
 from playlens.plans.recommender import RecommenderRun
 from playlens.session import join_path
 from playlens.sources.tables import read_table
-from playlens.sources.text import write_tsv
+from playlens.sources.text import read_tsv, write_tsv
 
 # Tables each job writes, as (folder, name), in the order the job writes them.
 JOB_TABLES: dict[str, list[tuple[str, str]]] = {
@@ -55,6 +55,11 @@ JOB_TABLES: dict[str, list[tuple[str, str]]] = {
 # Tables whose contents come from the learned model.
 MODEL_TABLES = {"als_evaluation", "user_recommendations", "item_recommendations",
                 "flat_recommendations"}
+# Per-track and per-group aggregates written only to speed up later jobs.
+HELPER_TABLES = {"track_play_profile", "listener_counts"}
+# Headerless tab-separated extracts the rollup jobs write beside their results.
+TSV_EXTRACTS = ["artist_plays_input", "user_genres_input", "decade_stats_input",
+                "user_activity_input"]
 
 
 def _table(root: str, folder: str, name: str) -> str:
@@ -287,7 +292,9 @@ def run_all_jobs(spark: SparkSession, data_dir: str, root: str | None = None,
             _marker(root, name))
     tables = {name: read_table(spark, _table(root, folder, name))
               for job in JOBS for folder, name in JOB_TABLES[job]
-              if name not in MODEL_TABLES}
+              if name not in MODEL_TABLES and name not in HELPER_TABLES}
+    tables.update({name: read_tsv(spark, _table(root, "mapreduce", name))
+                   for name in TSV_EXTRACTS})
     return profiling.table_counts(tables)
 
 
