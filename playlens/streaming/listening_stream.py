@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from playlens.operators.ingest import quarantine_listening_rows, valid_listening_rows
 from playlens.schemas import LISTENING_HISTORY_SCHEMA
@@ -66,23 +67,36 @@ def apply_batch(tables: ListeningStreamTables, batch: DataFrame, batch_id: int)
     tables.track_totals.write_version(kept.unionByName(fresh), batch_id)
 
 
-def run_listening_stream(spark: SparkSession, source_dir: str, root: str,
-                         files_per_batch: int | None = None) -> ListeningStreamTables:
-    """Consume every listening file available under ``source_dir`` and stop.
+def start_listening_stream(spark: SparkSession, source_dir: str, root: str,
+                           files_per_batch: int | None = None,
+                           interval: str | None = None,
+                           file_glob: str = "listening_history*.parquet") -> StreamingQuery:
+    """Start the stream over the Parquet deliveries in ``source_dir``.
 
-    ``root`` holds the tables and the stream checkpoint; run it again to pick
-    up new files from where the last run stopped.
+    With ``interval`` (for example ``"1 minute"``) the query keeps running and
+    picks up new files on that schedule; without it, it consumes the files
+    available now and stops. ``root`` holds the tables and the checkpoint.
     """
     checkpoint_dir(spark)
     tables = ListeningStreamTables(spark, root)
     reader = (spark.readStream.schema(LISTENING_HISTORY_SCHEMA)
-              .option("pathGlobFilter", "listening_history*.parquet"))
+              .option("pathGlobFilter", file_glob))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (reader.parquet(source_dir).writeStream
-             .foreachBatch(lambda df, batch_id: apply_batch(tables, df, batch_id))
-             .option("checkpointLocation", tables.checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return tables
+    writer = (reader.parquet(source_dir).writeStream
+              .foreachBatch(lambda df, batch_id: apply_batch(tables, df, batch_id))
+              .option("checkpointLocation", tables.checkpoint))
+    writer = (writer.trigger(processingTime=interval) if interval
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
+def run_listening_stream(spark: SparkSession, source_dir: str, root: str,
+                         files_per_batch: int | None = None) -> ListeningStreamTables:
+    """Consume every listening file available under ``source_dir`` and stop.
+
+    ``root`` holds the tables and the stream checkpoint; run it again to pick
+    up new files from where the last run stopped.
+    """
+    start_listening_stream(spark, source_dir, root, files_per_batch).awaitTermination()
+    return ListeningStreamTables(spark, root)

@@ -183,3 +183,13 @@ def test_save_recommender_round_trip(spark, scratch_dir):
                        .collect()))
     assert before == after
     assert spark.read.parquet(os.path.join(root, "user_mapping")).count() == 1
+
+
+def test_register_tables_in_a_named_database(spark, scratch_dir):
+    root = os.path.join(_fresh(scratch_dir), "root")
+    write_table(spark.range(4), os.path.join(root, "cleaned", "listening_clean"))
+    db = f"layers_{uuid.uuid4().hex[:8]}"
+    counts = {r.table_name: r.records for r in register_tables(
+        spark.newSession(), root, names=("listening_clean",), database=db).collect()}
+    assert counts == {"listening_clean": 4}
+    assert spark.table(f"{db}.listening_clean").count() == 4
