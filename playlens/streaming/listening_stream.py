@@ -47,7 +47,19 @@ class ListeningStreamTables:
 
 
 def apply_batch(tables: ListeningStreamTables, batch: DataFrame, batch_id: int) -> None:
-    """Validate one micro-batch and upsert it; writing batch N again gives the same tables."""
+    """Validate one micro-batch and upsert it; writing batch N again gives the same tables.
+
+    The batch is read twice (rejects and valid counts), so it is persisted
+    for the duration of the call.
+    """
+    batch = batch.persist()
+    try:
+        _apply(tables, batch, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def _apply(tables: ListeningStreamTables, batch: DataFrame, batch_id: int) -> None:
     rejected = quarantine_listening_rows(batch).withColumn("batch_id", F.lit(batch_id))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(tables.quarantine))
