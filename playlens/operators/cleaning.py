@@ -77,6 +77,8 @@ def music_with_stats(m: DataFrame, l: DataFrame,
                      profile: DataFrame | None = None) -> DataFrame:
     """``ms``: every clean track with total plays, listeners, plays per listener and score.
 
+    The score is plays times listeners.
+
     Listening is aggregated per track before the join, so the join sees one
     row per track on each side; tracks without plays get zeros.
     """
@@ -92,4 +94,5 @@ def music_with_stats(m: DataFrame, l: DataFrame,
         listeners.alias("unique_listeners"),
         F.when(listeners > 0, plays / listeners).otherwise(F.lit(0.0))
          .alias("avg_plays_per_user"),
-        (plays * listeners).alias("popularity_score"))
+        # Beyond BIGINT range the score is NULL rather than failing the job.
+        F.try_multiply(plays, listeners).alias("popularity_score"))

@@ -12,18 +12,22 @@ from playlens.sources.text import export_csv
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks, total plays, summed per-track listeners and mean popularity score."""
     return reports.overview_kpis(Layers(spark, data_dir).ms())
 
 
 def top_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tracks with the highest popularity score."""
     return reports.top_by_popularity(Layers(spark, data_dir).ms(), k=10)
 
 
 def numeric_decade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks per numeric decade for tracks with a known year."""
     return reports.numeric_decade_counts(Layers(spark, data_dir).m())
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every genre and the earliest and latest known year, for the explorer filters."""
     return reports.filter_domains(Layers(spark, data_dir).m())
 
 
@@ -37,10 +41,12 @@ def explore_tracks(spark: SparkSession, data_dir: str, genre: str | None = "rock
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names, rows and first numeric mean of the track statistics table."""
     return reports.table_summary(Layers(spark, data_dir).ms())
 
 
 def genre_shares(spark: SparkSession, data_dir: str, by: str = "tracks") -> DataFrame:
+    """Each known genre's percentage of all known-genre tracks (or plays)."""
     return reports.genre_shares(Layers(spark, data_dir).ms(), by=by)
 
 

@@ -67,19 +67,23 @@ def run_for(spark: SparkSession, data_dir: str, root: str | None = None) -> Reco
 
 
 def interaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of the clean play totals."""
     return rec.interaction_stats(Layers(spark, data_dir).l())
 
 
 def user_interaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count/mean/stddev/min/max of per-listener track counts and mean plays."""
     return rec.user_interaction_profile(Layers(spark, data_dir).l())
 
 
 def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense listener index, most active listener first."""
     checkpoint_dir(spark)
     return rec.index_ids(Layers(spark, data_dir).l(), "user_id", "user_idx")
 
 
 def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer (user, item, rating) triples of the clean play totals."""
     checkpoint_dir(spark)
     l = Layers(spark, data_dir).l()
     return rec.encode_ratings(l, rec.index_ids(l, "user_id", "user_idx"),
@@ -87,23 +91,28 @@ def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_min_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings whose user and item each have at least five ratings."""
     return encode_ratings(spark, data_dir).transform(rec.filter_min_support)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supported ratings labelled 'train' or 'test' from a seeded hash."""
     return run_for(spark, data_dir).split
 
 
 def train_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factor rows of the fitted non-negative ALS model."""
     return rec.model_factors(run_for(spark, data_dir).model)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings with the model's prediction."""
     run = run_for(spark, data_dir)
     return rec.predict_ratings(run.model, run.test)
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and MAE of the held-out predictions, written under metrics/."""
     run = run_for(spark, data_dir)
     metrics = rec.evaluate_predictions(rec.predict_ratings(run.model, run.test))
     return persist(spark, metrics, join_path(run.root, "metrics", "als_evaluation"),
@@ -111,30 +120,35 @@ def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best-scoring tracks for every trained listener."""
     run = run_for(spark, data_dir)
     return persist(spark, rec.recommend_for_users(run.model, 10),
                    join_path(run.root, "recommendations", "user_recommendations"))
 
 
 def recommend_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best-scoring listeners for every trained track."""
     run = run_for(spark, data_dir)
     return persist(spark, rec.recommend_for_items(run.model, 10),
                    join_path(run.root, "recommendations", "item_recommendations"))
 
 
 def recommend_for_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best-scoring tracks for listeners 0 to 4."""
     run = run_for(spark, data_dir)
     chosen = rec.first_users(run.model.userFactors, range(5))
     return rec.recommend_for_subset(run.model, chosen, 5)
 
 
 def explode_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listener and recommended track."""
     flat = rec.explode_recommendations(recommend_for_users(spark, data_dir))
     run = run_for(spark, data_dir)
     return persist(spark, flat, join_path(run.root, "recommendations", "flat_recommendations"))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation and range of all recommendation scores."""
     return rec.score_distribution(explode_recommendations(spark, data_dir))
 
 
