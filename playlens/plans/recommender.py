@@ -58,7 +58,7 @@ class RecommenderRun:
         return ALSModel.load(self.model_path)
 
 
-def run_for(spark: SparkSession, data_dir: str, root: str | None = None) -> RecommenderRun:
+def _run_for(spark: SparkSession, data_dir: str, root: str | None = None) -> RecommenderRun:
     root = root or default_root(spark)
     run = _RUNS.get((spark.sparkContext.applicationId, root))
     if run is None or run.data_dir != data_dir:
@@ -97,23 +97,23 @@ def filter_min_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supported ratings labelled 'train' or 'test' from a seeded hash."""
-    return run_for(spark, data_dir).split
+    return _run_for(spark, data_dir).split
 
 
 def train_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factor rows of the fitted non-negative ALS model."""
-    return rec.model_factors(run_for(spark, data_dir).model)
+    return rec.model_factors(_run_for(spark, data_dir).model)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings with the model's prediction."""
-    run = run_for(spark, data_dir)
+    run = _run_for(spark, data_dir)
     return rec.predict_ratings(run.model, run.test)
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and MAE of the held-out predictions, written under metrics/."""
-    run = run_for(spark, data_dir)
+    run = _run_for(spark, data_dir)
     metrics = rec.evaluate_predictions(rec.predict_ratings(run.model, run.test))
     return persist(spark, metrics, join_path(run.root, "metrics", "als_evaluation"),
                    single_file=True)
@@ -121,21 +121,21 @@ def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best-scoring tracks for every trained listener."""
-    run = run_for(spark, data_dir)
+    run = _run_for(spark, data_dir)
     return persist(spark, rec.recommend_for_users(run.model, 10),
                    join_path(run.root, "recommendations", "user_recommendations"))
 
 
 def recommend_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best-scoring listeners for every trained track."""
-    run = run_for(spark, data_dir)
+    run = _run_for(spark, data_dir)
     return persist(spark, rec.recommend_for_items(run.model, 10),
                    join_path(run.root, "recommendations", "item_recommendations"))
 
 
 def recommend_for_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best-scoring tracks for listeners 0 to 4."""
-    run = run_for(spark, data_dir)
+    run = _run_for(spark, data_dir)
     chosen = rec.first_users(run.model.userFactors, range(5))
     return rec.recommend_for_subset(run.model, chosen, 5)
 
@@ -143,7 +143,7 @@ def recommend_for_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listener and recommended track."""
     flat = rec.explode_recommendations(recommend_for_users(spark, data_dir))
-    run = run_for(spark, data_dir)
+    run = _run_for(spark, data_dir)
     return persist(spark, flat, join_path(run.root, "recommendations", "flat_recommendations"))
 
 
@@ -154,7 +154,7 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mappings read back from storage; the model is saved and reloadable."""
-    run = run_for(spark, data_dir)
+    run = _run_for(spark, data_dir)
     users = read_table(spark, run.path("user_mapping"))
     tracks = read_table(spark, run.path("track_mapping"))
     run.reload_model()

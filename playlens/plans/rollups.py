@@ -1,55 +1,17 @@
-"""Entry points for the per-key rollup jobs and the dashboard figures built on them.
+"""Entry points for the dashboard figures built on the per-key rollup jobs.
 
-Each rollup job writes its narrow input extract as headerless tab-separated
-text (for downstream tools) and its result as Parquet.
+The four rollup jobs themselves (artist plays, listeners' top genres, decade
+statistics, listener activity) live in ``playlens.plans.jobs``; each writes
+its narrow input extract as headerless tab-separated text and its result as
+Parquet under ``mapreduce/``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.operators import reports, rollups
-from playlens.plans.layers import Layers, default_root, persist
-from playlens.session import join_path
-from playlens.sources.text import write_tsv
-
-
-def _mr(spark: SparkSession, *parts: str) -> str:
-    return join_path(default_root(spark), "mapreduce", *parts)
-
-
-def artist_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total plays per normalised artist over played catalogue tracks."""
-    layers = Layers(spark, data_dir)
-    rows = rollups.artist_plays_input(layers.m(), layers.l())
-    write_tsv(rows, _mr(spark, "artist_plays_input"))
-    df = rollups.artist_plays(rows)
-    return persist(spark, df, _mr(spark, "artist_plays"))
-
-
-def user_genres_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listener's three most played known genres as 'genre:plays,...'."""
-    layers = Layers(spark, data_dir)
-    rows = rollups.user_genres_input(layers.m(), layers.l())
-    write_tsv(rows, _mr(spark, "user_genres_input"))
-    df = rollups.user_top_genres(rows, k=3)
-    return persist(spark, df, _mr(spark, "user_genres"))
-
-
-def decade_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per decade: count and half-even rounded audio means over complete rows."""
-    rows = rollups.decade_stats_input(Layers(spark, data_dir).m())
-    write_tsv(rows, _mr(spark, "decade_stats_input"))
-    df = rollups.decade_stats(rows)
-    return persist(spark, df, _mr(spark, "decade_stats"), order=["decade"], single_file=True)
-
-
-def user_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listener: tracks, plays and activity type."""
-    rows = rollups.user_activity_input(Layers(spark, data_dir).l())
-    write_tsv(rows, _mr(spark, "user_activity_input"))
-    df = rollups.user_activity(rows)
-    return persist(spark, df, _mr(spark, "user_activity"))
+from playlens.operators import reports
+from playlens.plans.jobs import artist_plays_job, decade_stats_job, user_activity_job
 
 
 def activity_shares(spark: SparkSession, data_dir: str) -> DataFrame:

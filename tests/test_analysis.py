@@ -13,7 +13,7 @@ from compare import data_dir
 from playlens.functions import exact_mean_rounded
 from playlens.operators import exploration, trends
 from playlens.operators import rollups as ops
-from playlens.plans import analysis, charts, dashboard, rollups
+from playlens.plans import analysis, charts, dashboard, jobs
 from playlens.plans.layers import Layers
 from playlens.schemas import TRACK_COLUMNS
 
@@ -147,7 +147,7 @@ def _plan_text(df) -> str:
 
 PLAN_QUERIES = [analysis.genre_popularity, analysis.artist_trends_by_decade,
                 analysis.artist_consistency, charts.top_tracks_by_genre, charts.top_artists,
-                rollups.user_genres_job, dashboard.genre_shares]
+                jobs.user_genres_job, dashboard.genre_shares]
 
 
 @pytest.mark.parametrize("query", PLAN_QUERIES, ids=lambda q: q.__name__)
