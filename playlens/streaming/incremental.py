@@ -34,20 +34,34 @@ def _applied(spark: SparkSession, log_path: str) -> set[str]:
         return set()
 
 
+def merge_delivery(spark: SparkSession, rows: DataFrame, name: str, version: int,
+                   root: str) -> DataFrame:
+    """Upsert one delivery's valid counts into the totals under ``root`` as ``version``.
+
+    Idempotent: the version is built from the newest version below it, and the
+    delivery is logged only after its version is written.
+    """
+    table = VersionedTable(spark, join_path(root, "listening_clean"), TOTALS_SCHEMA)
+    delta = (valid_listening_rows(rows)
+             .groupBy("user_id", "track_id")
+             .agg(F.sum("playcount").cast("bigint").alias("total_playcount")))
+    merged = add_into(table.snapshot(below=version), delta, ["user_id", "track_id"],
+                      "total_playcount")
+    table.write_version(merged, version)
+    (spark.createDataFrame([(name, version)], "src_file string, version int")
+     .write.mode("append").parquet(join_path(root, "_applied_deliveries")))
+    return table.snapshot()
+
+
 def merge_deliveries(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:
-    """Apply every not-yet-applied delivery in order; return the current totals."""
+    """Apply every not-yet-applied delivery of ``history`` in order; return the totals.
+
+    Each delivery is read with a filter on its file name, which prunes to its
+    own files when the staging table is laid out by delivery.
+    """
     table = VersionedTable(spark, join_path(root, "listening_clean"), TOTALS_SCHEMA)
-    log_path = join_path(root, "_applied_deliveries")
-    done = _applied(spark, log_path)
+    done = _applied(spark, join_path(root, "_applied_deliveries"))
     for version, name in enumerate(delivery_order(history), start=1):
-        if name in done:
-            continue
-        delta = (valid_listening_rows(history.where(F.col("src_file") == name))
-                 .groupBy("user_id", "track_id")
-                 .agg(F.sum("playcount").cast("bigint").alias("total_playcount")))
-        merged = add_into(table.snapshot(below=version), delta, ["user_id", "track_id"],
-                          "total_playcount")
-        table.write_version(merged, version)
-        (spark.createDataFrame([(name, version)], "src_file string, version int")
-         .write.mode("append").parquet(log_path))
+        if name not in done:
+            merge_delivery(spark, history.where(F.col("src_file") == name), name, version, root)
     return table.snapshot()
