@@ -44,6 +44,28 @@ def build_session(app_name: str = "playlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
+               min_partitions: int = 200) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` (pass to ``build_session``).
+
+    The initial shuffle width gives each reducer about ``target_partition_bytes``
+    of the largest stage (the staging scan before partial aggregation), so no
+    task spills far past executor memory; AQE then coalesces the much smaller
+    post-aggregation shuffles to the same advisory size. Scan splits use the
+    same target. For 100 TB this is about 400,000 initial shuffle partitions.
+    """
+    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": size,
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

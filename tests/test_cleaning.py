@@ -118,3 +118,12 @@ def test_music_with_stats_conserves_catalogued_plays(spark):
     assert ms["TR1"].avg_plays_per_user == 3.0 and ms["TR1"].popularity_score == 12
     assert (ms["TR2"].total_plays, ms["TR2"].unique_listeners,
             ms["TR2"].avg_plays_per_user, ms["TR2"].popularity_score) == (0, 0, 0.0, 0)
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from playlens.session import scale_conf
+
+    big = scale_conf(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
+    assert scale_conf(10)["spark.sql.shuffle.partitions"] == "200"
