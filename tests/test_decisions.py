@@ -101,3 +101,26 @@ def test_feature_change_without_or_with_zero_base(spark):
                                   ("2010s+", 1, 0.5, 0.5, 0.5, 100.0)], schema)
     rows = {r.feature: r for r in reports.feature_change(zero).collect()}
     assert rows["danceability"].pct_change is None and rows["energy"].pct_change == 100.0
+
+
+def test_musical_diversity_matches_python_entropy_for_both_grains(spark):
+    import math
+    from collections import Counter
+
+    from playlens.operators import trends
+
+    rows = [("rock", 1991), ("rock", 1991), ("pop", 1992), ("jazz", 1995), ("pop", 1999),
+            ("rock", 2001), ("unknown", 2002), ("pop", 0)]
+    m = spark.createDataFrame(rows, "genre string, year int")
+    for grain in ("genre_year", "genre"):
+        got = {r.decade: r.genre_diversity_index
+               for r in trends.musical_diversity(m, grain=grain).collect()}
+        scoped = [(g, y) for g, y in rows if g != "unknown" and y > 0]
+        want = {}
+        for decade in {"1990s", "2000s"}:
+            cells = Counter((g, y) if grain == "genre_year" else g for g, y in scoped
+                            if (y < 2000) == (decade == "1990s"))
+            n = sum(cells.values())
+            h = -sum(c / n * math.log2(c / n) for c in cells.values())
+            want[decade] = round(h + 1e-12, 3) + 0.0
+        assert got == want, grain
