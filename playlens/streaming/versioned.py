@@ -1,9 +1,12 @@
 """Keyed tables updated in place by copy-on-write versions.
 
 Plain Parquet has no MERGE, so an upsert writes the merged table as a new
-``version=N`` partition; readers take the highest version. Writing version N
-always starts from the newest version below N and overwrites only partition
-N, so replaying an interrupted batch or delivery gives the same table.
+``version=N`` folder. A small version log, appended only after a version is
+completely written, says which versions exist; readers open the newest one
+directly, so a read scans one version and never the older ones. Writing
+version N always starts from the newest logged version below N and replaces
+only folder N, so replaying an interrupted batch or delivery gives the same
+table.
 """
 
 from __future__ import annotations
@@ -15,41 +18,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlens.session import join_path
+
 
 class VersionedTable:
-    """A keyed table stored as ``<path>/version=N`` snapshots."""
+    """A keyed table stored as ``<path>/version=N`` snapshots plus a version log."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.log_path = path.rstrip("/") + "_versions"
 
-    def _all(self) -> DataFrame | None:
+    def latest_version(self, below: int | None = None) -> int | None:
+        """Newest completely written version (below ``below`` if given), or None."""
         try:
-            return self.spark.read.parquet(self.path)
+            log = self.spark.read.parquet(self.log_path)
         except AnalysisException:
             return None
-
-    def latest_version(self, below: int | None = None) -> int | None:
-        rows = self._all()
-        if rows is None:
-            return None
         if below is not None:
-            rows = rows.where(F.col("version") < below)
-        return rows.agg(F.max("version")).first()[0]
+            log = log.where(F.col("version") < below)
+        return log.agg(F.max("version")).first()[0]
+
+    def version_path(self, version: int) -> str:
+        return join_path(self.path, f"version={version}")
 
     def snapshot(self, below: int | None = None) -> DataFrame:
         """Rows of the newest version (below ``below`` if given); empty if none."""
         version = self.latest_version(below)
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return (self._all().where(F.col("version") == version)
+        return (self.spark.read.schema(self.schema).parquet(self.version_path(version))
                 .select(*[f.name for f in self.schema.fields]))
 
     def write_version(self, df: DataFrame, version: int) -> None:
-        (df.withColumn("version", F.lit(version))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path))
+        """Write ``df`` as ``version``, then record it in the log."""
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            self.version_path(version))
+        (self.spark.createDataFrame([(version,)], "version int")
+         .write.mode("append").parquet(self.log_path))
 
 
 def add_into(current: DataFrame, delta: DataFrame, keys: Sequence[str],
