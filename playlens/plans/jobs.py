@@ -287,7 +287,9 @@ def run_all_jobs(spark: SparkSession, data_dir: str, root: str | None = None,
     for name, job in JOBS.items():
         if resume and _finished(spark, root, name):
             continue
-        job(spark, data_dir, root=root, layers=layers).collect()
+        # A job writes its tables as it runs; its returned result is not pulled
+        # to the driver (two jobs return one row per listener).
+        job(spark, data_dir, root=root, layers=layers)
         spark.createDataFrame([(name,)], "job string").write.mode("overwrite").json(
             _marker(root, name))
     tables = {name: read_table(spark, _table(root, folder, name))
