@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from playlens.operators import (
 from playlens.plans.layers import Layers, default_root, persist
 from playlens.plans.recommender import RecommenderRun
 from playlens.session import join_path
-from playlens.sources.tables import read_table
+from playlens.sources.tables import read_table, table_exists
 from playlens.sources.text import read_tsv, write_tsv
 
 # Tables each job writes, as (folder, name), in the order the job writes them.
@@ -268,10 +267,8 @@ def _marker(root: str, job: str) -> str:
 
 
 def _finished(spark: SparkSession, root: str, job: str) -> bool:
-    try:
-        return spark.read.json(_marker(root, job)).count() > 0
-    except AnalysisException:
-        return False
+    """True when an earlier run recorded ``job`` as finished (its marker is complete)."""
+    return table_exists(spark, _marker(root, job))
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str, root: str | None = None,
