@@ -50,3 +50,13 @@ def test_missing_input_folder_fails_loudly(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         jobs.run_all_jobs(spark, os.path.join(scratch_dir, "no-such-folder"),
                           root=os.path.join(scratch_dir, uuid.uuid4().hex))
+
+
+def test_command_line_runner_writes_the_pipeline(spark, scratch_dir, capsys):
+    from playlens.__main__ import main
+
+    root = os.path.join(scratch_dir, uuid.uuid4().hex)
+    main(["--data", data_dir("sf0.001"), "--root", root])
+    printed = capsys.readouterr().out
+    assert "music_with_stats" in printed and "user_activity_input" in printed
+    assert spark.read.parquet(os.path.join(root, "charts", "top_100_global")).count() > 0
