@@ -21,7 +21,8 @@ MUSIC_WITH_STATS_ROWS = LAYERS + (
 _COUNT = whole("playcount", "INTEGER")
 
 QUARANTINED_LISTENING_ROWS = f"""
-SELECT track_id, user_id, playcount, src_file, loaded_at, reason FROM (
+SELECT track_id, user_id, playcount, src_file,
+  CAST(loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded_at, reason FROM (
   SELECT *, CASE
     WHEN user_id IS NULL OR track_id IS NULL OR user_id = '' OR track_id = '' THEN 'missing_id'
     WHEN track_id = 'track_id' OR user_id = 'user_id' THEN 'header'
@@ -40,10 +41,11 @@ SELECT h.src_file,
     AS file_date,
   count(*) AS rows,
   CAST(coalesce(any_value(rej.n), 0) AS BIGINT) AS rejected_rows,
-  count(*) FILTER (WHERE h.loaded_at >= CAST(TRY_CAST(nullif(regexp_extract(h.src_file,
-    'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '') AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ))
-    AS late_rows,
-  min(h.loaded_at) AS first_loaded_at, max(h.loaded_at) AS last_loaded_at
+  count(*) FILTER (WHERE epoch_us(h.loaded_at) >= (date_diff('day', DATE '1970-01-01',
+    TRY_CAST(nullif(regexp_extract(h.src_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '')
+    AS DATE)) + 1) * 86400000000) AS late_rows,
+  CAST(min(h.loaded_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_loaded_at,
+  CAST(max(h.loaded_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_loaded_at
 FROM listening_history h LEFT JOIN rej ON h.src_file = rej.src_file
 GROUP BY h.src_file
 """
