@@ -3,8 +3,9 @@
 1. Each text becomes its set of distinct word shingles, and a signature whose
    bands put similar sets into common buckets.
 2. Equal sets form one class, so thousands of copies count as one from here on.
-3. In each bucket all classes are compared with its most central one. Classes
-   of a bucket that are still apart afterwards are compared with each other.
+3. In each bucket all classes are compared with its most central one. Those
+   that are still apart afterwards are compared with each other, unless a
+   bound shows that they differ too much.
    A pair counts as linked only if the full sets are similar enough.
 4. Links are joined to groups.
 """
@@ -27,6 +28,12 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: With these, sets of similarity 0.75 miss each other in all bands once in 20,000 pairs.
 BANDS, BAND_ROWS = 52, 6
+#: Words of a set's parity: bit ``i`` tells whether it has an odd number of shingles that hash to ``i``.
+PARITY_WORDS = 16
+#: Sets differ in at least as many shingles as their parities in bits, so no similar pair fails this.
+_MAY_BE_SIMILAR = "{} <= {} * (n_shingles + size)".format(
+    " + ".join(f"bit_count(parity[{i}] ^ marks[{i}])" for i in range(PARITY_WORDS)),
+    (100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT) + 1e-9)
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,6 +47,9 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(key, owner, mixed(hashes + np.uint64(0x2545F491)))
             key = mixed(key + size.astype(np.uint64))
             keys = bands(signatures(owner, hashes, n, BANDS * BAND_ROWS), BAND_ROWS)
+            bit = np.bincount(owner * 64 * PARITY_WORDS + (hashes % np.uint64(64 * PARITY_WORDS)).astype(np.int64),
+                              minlength=n * 64 * PARITY_WORDS) % 2
+            parity = np.packbits(bit.astype(np.uint8)).view(np.int64)
             empty = size == 0
             some = np.repeat(~empty, BANDS)
             at = np.concatenate([[0], np.cumsum(np.where(empty, 0, BANDS))]).astype(np.int32)
@@ -47,7 +57,9 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column("doc_id").slice(first, n), batch.column("text_key").slice(first, n),
                 pa.array(size, pa.int64()), pa.array(key.view(np.int64), mask=empty),
                 pa.ListArray.from_arrays(pa.array(at), pa.array(keys.reshape(-1)[some].view(np.int64))),
-            ], names=["doc_id", "text_key", "n_shingles", "set_key", "bands"])
+                pa.ListArray.from_arrays(pa.array(np.arange(0, len(parity) + 1, PARITY_WORDS, dtype=np.int32)),
+                                         pa.array(parity)),
+            ], names=["doc_id", "text_key", "n_shingles", "set_key", "bands", "parity"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +97,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _similar_classes(classes: DataFrame, documents: DataFrame) -> DataFrame:
     """``(node, root)`` of classes that are linked, directly or by others."""
-    keys = classes.select("set_key", "n_shingles", F.explode("bands").alias("band"))
+    keys = classes.select("set_key", "n_shingles", "parity", F.explode("bands").alias("band"))
     shared = stored(keys.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1"),
                     "shared-bands")
     buckets = stored(keys.join(shared, "band"), "buckets")
@@ -100,27 +112,30 @@ def _similar_classes(classes: DataFrame, documents: DataFrame) -> DataFrame:
     sets = stored(texts.mapInArrow(_shingled, "set_key long, shingles binary"), "shingle-sets")
 
     centre = (buckets.join(central, "set_key").groupBy("band")
-              .agg(F.max(F.struct("weight", "set_key", "n_shingles")).alias("centre")))
-    similar_size = f"100 * least(n_shingles, size) >= {SIMILAR_PERCENT} * greatest(n_shingles, size)"
+              .agg(F.max(F.struct("weight", "set_key", "n_shingles", "parity")).alias("centre")))
     to_centre = (buckets.join(stored(centre, "centres"), "band")
                  .select(F.col("set_key").alias("a"), F.col("centre.set_key").alias("b"),
-                         "n_shingles", F.col("centre.n_shingles").alias("size"))
-                 .where("a <> b").where(similar_size)
+                         "n_shingles", "parity", F.col("centre.n_shingles").alias("size"),
+                         F.col("centre.parity").alias("marks"))
+                 .where("a <> b").where(_MAY_BE_SIMILAR)
                  .select("a", "b").distinct())
     links = stored(_verified(to_centre, sets), "links")
 
     groups = connected_groups(links)
+    more = stored(_verified(_missed_pairs(buckets, groups), sets), "links")
+    return groups if more.isEmpty() else connected_groups(groups.union(more))
+
+
+def _missed_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of classes that share a bucket, are in different groups, and may yet be similar."""
     placed = (buckets.join(groups, buckets["set_key"] == groups["node"], "left")
-              .select("band", "set_key", "n_shingles", F.coalesce("root", "set_key").alias("part")))
+              .select("band", "set_key", "n_shingles", "parity", F.coalesce("root", "set_key").alias("part")))
     apart = (placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low <> high").select("band"))
     placed = stored(placed.join(apart, "band", "left_semi"), "apart")
-    other = placed.select("band", F.col("set_key").alias("b"), F.col("n_shingles").alias("size"),
-                          F.col("part").alias("other"))
-    rest = (placed.withColumnRenamed("set_key", "a").join(other, "band")
-            .where("part < other").where(similar_size).select("a", "b").distinct())
-    more = stored(_verified(rest, sets), "links")
-    return groups if more.isEmpty() else connected_groups(groups.union(more))
+    other = placed.toDF("band", "b", "size", "marks", "other")
+    return (placed.withColumnRenamed("set_key", "a").join(other, "band").where("part < other")
+            .where(_MAY_BE_SIMILAR).select("a", "b").distinct())
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -136,19 +151,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     bound_batches(documents.sparkSession)
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     described = stored(documents.mapInArrow(
-        _described, "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>"),
+        _described, "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>, parity array<long>"),
         "signatures")
     classes = stored(
         described.where("set_key is not null").groupBy("set_key")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("first"),
-             F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-        .select("set_key", "n_shingles", "first.doc_id", "first.text_key", "bands"), "classes")
+             F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+             F.first("parity").alias("parity"))
+        .select("set_key", "n_shingles", "first.doc_id", "first.text_key", "bands", "parity"), "classes")
     groups = _similar_classes(classes, documents)
     member = (classes.join(groups, classes["set_key"] == groups["node"], "left")
               .select("set_key", "doc_id", F.coalesce("root", "set_key").alias("root")))
     smallest = member.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     labels = stored(member.join(smallest, "root").select("set_key", "component_id"), "labels")
-    return (described.drop("bands").join(labels, "set_key", "left")
+    return (described.drop("bands", "parity").join(labels, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"),
                                F.lit(False)).alias("kept"), "text_key"))
