@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Texts are taken in runs of so many bytes; a longer text forms a run alone.
-RUN_BYTES = 4 << 20
+#: Texts are taken in runs of so many bytes and texts; a longer text forms a run alone.
+RUN_BYTES, RUN_TEXTS = 4 << 20, 2048
 
 _CODES = np.arange(256)
 #: Bytes of words that end at white space (space, tab, line feed, vertical tab, form feed, return).
@@ -71,7 +71,7 @@ def text_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
     first = 0
     while first < len(column):
         last = int(np.searchsorted(at, at[first] + RUN_BYTES, side="right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + RUN_TEXTS, len(column))
         yield first, last, data[at[first]:at[last]], at[first:last + 1] - at[first]
         first = last
 
