@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm.components import connected_groups
@@ -145,7 +145,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     words has them all as its only shingle; one without words, or null, is
     linked with nothing. Returns for each row ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id in its group), ``kept`` (whether it has
-    that id) and ``text_key``, a hash of the text. Rows that repeat an id each
+    that id), ``text_key``, a hash of the text, and ``stays``, which marks one text
+    of each group. Rows that repeat an id each
     count with their own text; other columns are ignored.
     """
     bound_batches(documents.sparkSession)
@@ -161,13 +162,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select("set_key", "n_shingles", "first.doc_id", "first.text_key", "bands", "parity"), "classes")
     groups = _similar_classes(classes, documents)
     member = (classes.join(groups, classes["set_key"] == groups["node"], "left")
-              .select("set_key", "doc_id", F.coalesce("root", "set_key").alias("root")))
-    smallest = member.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    labels = stored(member.join(smallest, "root").select("set_key", "component_id"), "labels")
+              .select("set_key", F.coalesce("root", "set_key").alias("root"),
+                      F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key").alias("first")))
+    first = member.groupBy("root").agg(F.min("first").alias("first"))
+    labels = stored(member.drop("first").join(first, "root").select(
+        "set_key", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("first_text")), "labels")
+    smallest = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (described.drop("bands", "parity").join(labels, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-                    F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"),
-                               F.lit(False)).alias("kept"), "text_key"))
+            .select("doc_id", "n_shingles", smallest.alias("component_id"),
+                    F.coalesce(F.col("doc_id") == smallest, F.lit(False)).alias("kept"),
+                    "text_key", (F.col("set_key").isNull() | F.col("doc_id").eqNullSafe(smallest)
+                                 & (F.col("text_key") == F.col("first_text"))).alias("stays")))
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group, that with the smallest id.
+
+    Rows without any word are linked with nothing and stay, but of rows that
+    repeat both id and text one stays.
+    """
+    def keyed(df: DataFrame, text_key: Column) -> DataFrame:
+        return df.select(F.struct(F.coalesce("doc_id", F.lit(0)), F.col("doc_id").isNull(), text_key).alias("key"), "*")
+
+    stays = keyed(near_duplicates(documents).where("stays"), F.col("text_key")).select("key").distinct()
+    rows = keyed(documents.select("doc_id", "text", F.struct("*").alias("document")), F.xxhash64("text"))
+    return (rows.select("key", "document").join(stays, "key").groupBy("key").agg(F.first("document").alias("document"))
+            .select("document.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

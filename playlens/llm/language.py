@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from playlens.llm.storage import bound_batches, read_documents
 from playlens.llm.words import text_runs
@@ -197,22 +198,34 @@ def _told(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[p
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of each row, from its whole text alone.
+    """Add ``lang_pred`` and ``score`` (0 to 1) to each row, from its whole text alone.
 
-    A text that is null or has no letter gets ``und`` and 0, as do all texts
-    without a model. ``has_letter`` tells the two apart.
+    Columns of these names are replaced. A text that is null or has no letter
+    gets ``und`` and 0, as do all texts without a model.
     """
     bound_batches(documents.sparkSession)
-    documents = documents.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-                                 .alias("has_letter"))
+    rows = documents.drop("lang_pred", "score")
     if model is None:
-        return documents.select("doc_id", "has_letter", F.lit(UNKNOWN).alias("lang_pred"),
-                                F.lit(0.0).alias("score"))
-    told = documents.mapInArrow(partial(_told, model=model),
-                                "doc_id long, has_letter boolean, lang_pred string, score double")
-    return told.select("doc_id", "has_letter", F.when(F.col("has_letter"), F.col("lang_pred"))
-                       .otherwise(UNKNOWN).alias("lang_pred"),
-                       F.when(F.col("has_letter"), F.col("score")).otherwise(0.0).alias("score"))
+        return rows.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+    nested = rows.select(F.struct("*").alias("row"), "text")
+    schema = StructType([nested.schema["row"], StructField("lang_pred", StringType()),
+                         StructField("score", DoubleType())])
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return (nested.mapInArrow(partial(_told, model=model), schema).select("row.*", "lang_pred", "score")
+            .withColumns({"lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNKNOWN),
+                          "score": F.when(has_letter, F.col("score")).otherwise(0.0)}))
+
+
+def keep_known_languages(documents: DataFrame) -> DataFrame:
+    """``documents`` without the texts that have no language, and with ``lang`` as found in the text.
+
+    Learns from the rows that have a ``lang``; if none has, all stay as they are.
+    """
+    model = fit_languages(documents)
+    if model is None:
+        return documents
+    told = identify_languages(documents, model).where(F.col("lang_pred") != UNKNOWN)
+    return told.withColumn("lang", F.col("lang_pred")).select(*documents.columns)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -224,5 +237,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages of all documents of a folder, learned from two thirds of those with a label."""
     documents = read_documents(spark, data_dir)
     model = fit_languages(documents.where(~held_out()))
-    told = identify_languages(documents, model)
+    told = identify_languages(documents.select("doc_id", "text"), model)
     return told.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

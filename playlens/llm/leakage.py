@@ -213,6 +213,14 @@ def leaked_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     F.size(F.array_distinct("near")).cast("long").alias("n_near_items")))
 
 
+def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without the rows in which a phrase of ``benchmark`` occurs."""
+    keyed = documents.select(F.struct("*").alias("document"), "text", F.xxhash64("doc_id", "text").alias("key"))
+    leaked = stored(leaked_documents(keyed.select(F.col("key").alias("doc_id"), "text"), benchmark)
+                    .where("contaminated").select(F.col("doc_id").alias("key")), "leaked")
+    return keyed.select("key", "document").join(leaked, "key", "left_anti").select("document.*")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in all documents of a folder."""
     benchmark = spark.read.parquet(join_path(data_dir, "benchmark.parquet"))
