@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.llm.storage import bound_batches, read_documents
-from playlens.llm.tokens import PieceEncoder, pieces, tokenizer_file
+from playlens.llm.tokens import PieceEncoder, piece_encoder, pieces, tokenizer_file
 from playlens.llm.words import text_runs
 
 #: Pieces in a segment, at first.
@@ -119,7 +119,7 @@ def apply_edit(tree: TokenTree, text: bytearray, edit: Edit, encoder: PieceEncod
 
 
 def _with_pieces(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(tokenizer)
+    encoder = piece_encoder(tokenizer)
     for batch in batches:
         for first, last, data, offsets in text_runs(batch.column("text")):
             start, strange = pieces(data, offsets)
@@ -161,7 +161,7 @@ def _replacements(text: bytes, rules: Sequence[tuple[re.Pattern, bytes]]) -> lis
 
 def _edited(batches: Iterator[pa.RecordBatch], tokenizer: str,
             rules: Sequence[tuple[bytes, bytes]]) -> Iterator[pa.RecordBatch]:
-    encoder, compiled = PieceEncoder(tokenizer), [(re.compile(pattern), new) for pattern, new in rules]
+    encoder, compiled = piece_encoder(tokenizer), [(re.compile(pattern), new) for pattern, new in rules]
     for batch in batches:
         counts = []
         for text, sizes, tokens in zip(*(batch.column(k) for k in ("text", "piece_bytes", "piece_tokens"))):

@@ -17,7 +17,9 @@ from playlens.llm.tokens import gathered
 #: A pair is replaced if it occurs at least so often in a shard.
 LEAST_COUNT = 24
 #: Passes over a shard; each replaces all frequent pairs that don't overlap.
-PASSES = 6
+PASSES = 4
+
+_SLOT_BITS, _SPREAD = 17, np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -67,22 +69,24 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int) -> tuple[np.ndarray,
     """
     symbols, rules = ids.astype(np.uint32), np.zeros((0, 2), dtype=np.uint32)
     sizes = np.zeros(0, dtype=np.int64)
-    for _ in range(PASSES):
+    for number in range(PASSES):
         if len(symbols) < 2:
             break
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        inside = ~last[:-1]
-        ordered = np.sort(pairs[inside])
-        begin = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
-        count = np.diff(np.append(begin, len(ordered)))
-        frequent = ordered[begin[count >= LEAST_COUNT]]
-        if not len(frequent):
+        # Count pairs in slots. Of pairs that meet in one, the others wait for the next pass and its other slots.
+        slot = ((pairs + np.uint64(number)) * _SPREAD >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        pair = np.zeros(1 << _SLOT_BITS, dtype=np.uint64)
+        pair[slot] = pairs
+        counted = (pair[slot] == pairs) & ~last[:-1]
+        frequent = np.bincount(slot[counted], minlength=len(pair)) >= LEAST_COUNT
+        at = _apart(np.flatnonzero(counted & frequent[slot]))
+        if not len(at):
             break
-        rule = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
-        at = _apart(np.flatnonzero((frequent[rule] == pairs) & inside))
-        used, rule = np.unique(rule[at], return_inverse=True)
+        taken = np.zeros(len(pair), dtype=bool)
+        taken[slot[at]] = True
+        used, rule = np.flatnonzero(taken), (np.cumsum(taken) - 1)[slot[at]]
         grammar = Grammar(base, rules, sizes)
-        chosen = np.stack([frequent[used] >> np.uint64(32), frequent[used] & np.uint64(0xFFFFFFFF)], axis=1)
+        chosen = np.stack([pair[used] >> np.uint64(32), pair[used] & np.uint64(0xFFFFFFFF)], axis=1)
         sizes = np.concatenate([sizes, grammar.symbol_sizes(chosen).sum(axis=1)])
         symbols[at] = base + len(rules) + rule
         rules = np.concatenate([rules, chosen.astype(np.uint32)])

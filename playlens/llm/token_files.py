@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from playlens.llm.grammar import Grammar, compress
 from playlens.llm.storage import bound_batches, new_folder, read_documents
-from playlens.llm.tokens import PieceEncoder, tokenizer_file
+from playlens.llm.tokens import piece_encoder, tokenizer_file
 from playlens.llm.words import text_runs
 
 #: Id after each document.
@@ -41,7 +41,7 @@ _ROW = ("part int, shard long, doc_ids array<long>, ends binary, base long, rule
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder, shard = PieceEncoder(tokenizer), 0
+    encoder, shard = piece_encoder(tokenizer), 0
     base = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
     for batch in batches:
         for first, last, data, offsets in text_runs(batch.column("text")):

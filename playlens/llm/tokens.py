@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 from playlens.llm.words import span_hashes
 
 #: Pieces kept with their ids; beyond that the store starts anew.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 1 << 21
 
 _SPACE, _LETTER, _NUMBER, _SIGN, _OTHER = range(5)
 _BLANK, _APOSTROPHE = 0x20, 0x27
@@ -80,6 +81,12 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(starts), strange
 
 
+# The characters by which a byte-level vocabulary writes bytes: printable ones stand for themselves, the others
+# follow from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_WRITTEN = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class PieceEncoder:
     """Encodes runs of texts with a byte-level BPE tokenizer."""
 
@@ -89,32 +96,36 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.sizes, self.ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        self.slot_key, self.slot_row = np.zeros(KNOWN_PIECES, np.uint64), np.full(KNOWN_PIECES, -1, np.int64)
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Encode pieces and append their ids to the store."""
+        raw, tokenize = data.tobytes().decode("latin-1"), self.tokenizer.model.tokenize
+        ids = [[token.id for token in tokenize(raw[a:b].translate(_WRITTEN))]
+               for a, b in zip(start.tolist(), end.tolist())]
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, ids), np.int64, len(ids)))
+        self.ids = np.append(self.ids, np.fromiter((i for x in ids for i in x), np.uint32))
 
     def piece_ids(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Number of ids of each piece, and where they begin in the third array."""
+        """Number of ids of each piece, and where they begin in the third array.
+
+        A piece is kept in a slot given by its hash until another one takes it.
+        """
         codes, hashes = pd.factorize(span_hashes(data, start, end))
-        if len(self.known) + len(hashes) > KNOWN_PIECES:
+        if len(self.sizes) > KNOWN_PIECES:
             self._forget()
-        known = self.known
-        rows = np.fromiter((known.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
+        slot = (hashes % np.uint64(KNOWN_PIECES)).astype(np.int64)
+        rows = np.where(self.slot_key[slot] == hashes, self.slot_row[slot], -1)
         new = np.flatnonzero(rows < 0)
         if len(new):
             at = np.empty(len(hashes), dtype=np.int64)
-            at[codes[::-1]] = np.arange(len(codes))[::-1]
-            raw = data.tobytes()
-            ids = self._encode([raw[a:b].decode() for a, b in zip(start[at[new]].tolist(), end[at[new]].tolist())])
-            rows[new] = np.arange(len(known), len(known) + len(new))
-            known.update(zip(hashes[new].tolist(), rows[new].tolist()))
-            self.sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-            self.ids.append(np.fromiter((i for x in ids for i in x), np.uint32))
-            self.sizes, self.ids = [np.concatenate(self.sizes)], [np.concatenate(self.ids)]
-        begins = np.cumsum(self.sizes[0]) - self.sizes[0]
-        return self.sizes[0][rows][codes], begins[rows][codes], self.ids[0]
+            at[codes] = np.arange(len(codes))
+            rows[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
+            self.slot_key[slot[new]], self.slot_row[slot[new]] = hashes[new], rows[new]
+            self._learn(data, start[at[new]], end[at[new]])
+        begins = np.cumsum(self.sizes) - self.sizes
+        return self.sizes[rows][codes], begins[rows][codes], self.ids
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
@@ -132,10 +143,16 @@ class PieceEncoder:
         parts = np.split(ids, np.cumsum(counts)[:-1])
         for text in np.flatnonzero(strange):
             whole = data[offsets[text]:offsets[text + 1]].tobytes().decode()
-            parts[text] = np.array(self._encode([whole])[0], dtype=np.uint32)
+            parts[text] = np.array(self.tokenizer.encode(whole, add_special_tokens=False).ids, dtype=np.uint32)
         return np.concatenate(parts), np.array([len(x) for x in parts])
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder of a tokenizer's file, which the next tasks of a worker find with all that it has met."""
+    return PieceEncoder(tokenizer)
+
+
 def gathered(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Indices of the spans ``begin[i] .. begin[i] + size[i] - 1`` in a row."""
     ahead = np.cumsum(size) - size
