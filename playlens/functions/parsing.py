@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # A plain decimal: optional sign, digits with an optional fraction, or a bare fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
+# The same, with an optional exponent.
+DECIMAL = PLAIN_DECIMAL[:-1] + r"([eE][+-]?[0-9]+)?$"
+
 
 def whole_number(text: Column, to: str = "int") -> Column:
     """Integer part of trimmed numeric text, NULL when unreadable.
@@ -28,5 +31,9 @@ def whole_number(text: Column, to: str = "int") -> Column:
 
 
 def decimal_number(text: Column) -> Column:
-    """DOUBLE value of trimmed text, NULL when it does not parse."""
-    return F.trim(text).try_cast("double")
+    """DOUBLE value of trimmed decimal text, with or without an exponent, else NULL.
+
+    The cast alone would also take 'NaN', 'Infinity' and '0.5d'.
+    """
+    t = F.trim(text)
+    return F.when(t.rlike(DECIMAL), t.try_cast("double"))

@@ -68,13 +68,13 @@ def ingest_listening(listening_history: DataFrame) -> DataFrame:
         uid, tid, whole_number(pc, "int").alias("playcount"))
 
 
-def valid_listening_rows(listening_history: DataFrame) -> DataFrame:
-    """Staging rows that count towards the clean totals, with their typed count."""
+def valid_listening_rows(listening_history: DataFrame, *more: str) -> DataFrame:
+    """Staging rows that count towards the clean totals, with their typed count and ``more`` columns."""
     return (listening_history
             .where(_listening_reason().isNull())
             .select("user_id", "track_id",
                     whole_number(F.col("playcount"), "int").alias("playcount"),
-                    "src_file", "loaded_at"))
+                    "src_file", "loaded_at", *more))
 
 
 def quarantine_listening_rows(listening_history: DataFrame) -> DataFrame:
@@ -92,9 +92,7 @@ def delivery_audit(listening_history: DataFrame) -> DataFrame:
     One aggregation pass over the staging rows; a row is late when it landed
     on or after midnight UTC of the day after the date in its file name.
     """
-    file_date = F.to_date(
-        F.nullif(F.regexp_extract(F.col("src_file"), r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1),
-                 F.lit("")))
+    file_date = F.regexp_extract("src_file", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
     # Compare instants in epoch microseconds, so the session time zone never matters.
     day_after_micros = (F.unix_date(file_date) + 1).cast("long") * 86_400_000_000
     late = F.unix_micros(F.col("loaded_at")) >= day_after_micros

@@ -86,7 +86,9 @@ def encode_ratings(l: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFra
     """Integer (user, item, rating) triples; the rating is the raw play total."""
     return (l.join(users, "user_id").join(tracks, "track_id")
             .select(F.col("user_idx").alias("user"), F.col("track_idx").alias("item"),
-                    F.col("total_playcount").try_cast("int").alias("rating")))
+                    F.when(F.col("total_playcount") < 1 << 31, F.col("total_playcount").try_cast("int"))
+                    .otherwise(F.raise_error(F.concat(F.lit("play total beyond INT: "), "total_playcount"))
+                               .cast("int")).alias("rating")))
 
 
 def filter_min_support(ratings: DataFrame, min_user: int = 5, min_item: int = 5) -> DataFrame:

@@ -4,29 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlens.functions import DATED_DECADES, round_half_up
 
 
+def popularity() -> Column:
+    """Plays times listeners, exact beyond the range of BIGINT."""
+    return F.col("total_plays").cast("decimal(19,0)") * F.col("unique_listeners").cast("decimal(19,0)")
+
+
 def overview_kpis(ms: DataFrame) -> DataFrame:
     """Tracks, total plays, summed per-track listeners and mean popularity score."""
     return ms.agg(F.count(F.lit(1)).alias("total_tracks"),
                   F.sum("total_plays").cast("bigint").alias("total_plays"),
                   F.sum("unique_listeners").cast("bigint").alias("total_listeners"),
-                  F.avg("popularity_score").alias("avg_popularity"))
+                  F.avg(popularity()).cast("double").alias("avg_popularity"))
 
 
 def top_by_popularity(ms: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` tracks with the highest popularity score."""
-    return (ms.orderBy(F.col("popularity_score").desc(), F.col("track_id").asc())
+    """The ``k`` tracks with the highest popularity score, ranked by its exact value."""
+    return (ms.orderBy(popularity().desc(), F.col("track_id").asc())
             .limit(k)
             .select("track_id", "title", "artist", "total_plays", "unique_listeners",
                     "popularity_score"))
 
 
+def genre_chart_preview(chart: DataFrame, best: int = 5, k: int = 20) -> DataFrame:
+    """The first ``k`` rows of the genre chart, by genre and rank, with rank ``best`` or better."""
+    return chart.where(F.col("genre_rank") <= best).orderBy("genre", "genre_rank").limit(k)
+
+
 def numeric_decade_counts(m: DataFrame) -> DataFrame:
     """Tracks per numeric decade (1994 gives 1990) for tracks with a positive year."""
     decade = (F.floor(F.col("year") / 10) * 10).cast("int")

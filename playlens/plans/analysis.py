@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.operators import exploration, trends
-from playlens.plans.layers import Layers, default_root, persist
+from playlens.plans.layers import Layers, default_root, kept_layers, persist
 from playlens.session import join_path
 
 
@@ -38,7 +38,7 @@ def decade_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known genre with at least ten tracks: size, plays, listeners, weighted means."""
-    layers = Layers(spark, data_dir)
+    layers = kept_layers(spark, data_dir)
     df = exploration.genre_popularity(layers.m(), layers.l())
     return persist(spark, df, _analysis(spark, "genre_popularity"))
 
@@ -50,7 +50,7 @@ def top_genres_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per artist with at least three tracks: plays, listeners, genre and active years."""
-    layers = Layers(spark, data_dir)
+    layers = kept_layers(spark, data_dir)
     df = exploration.artist_popularity(layers.m(), layers.l())
     return persist(spark, df, _analysis(spark, "artist_popularity"))
 
@@ -95,7 +95,7 @@ def popularity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_trends_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per decade and known genre with five or more tracks, ranked by plays."""
-    layers = Layers(spark, data_dir)
+    layers = kept_layers(spark, data_dir)
     df = trends.genre_trends_by_decade(layers.m(), layers.l())
     return persist(spark, df, _trends(spark, "genre_trends_by_decade"),
                    order=["decade", "popularity_rank"])
@@ -120,7 +120,7 @@ def selected_genre_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_trends_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per decade and artist with three or more dated tracks, ranked by plays."""
-    layers = Layers(spark, data_dir)
+    layers = kept_layers(spark, data_dir)
     df = trends.artist_trends_by_decade(layers.m(), layers.l())
     return persist(spark, df, _trends(spark, "artist_trends_by_decade"),
                    order=["decade", "popularity_rank"])

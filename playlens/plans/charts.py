@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import charts
-from playlens.plans.layers import Layers, default_root, persist
+from playlens.plans.layers import Layers, default_root, kept_layers, persist
 from playlens.session import join_path
 
 
@@ -33,7 +33,7 @@ def top_tracks_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 50 artists over played tracks, written as top_50_artists."""
-    layers = Layers(spark, data_dir)
+    layers = kept_layers(spark, data_dir)
     df = charts.top_artists(layers.m(), layers.l(), k=50)
     return persist(spark, df, _out(spark, "top_50_artists"),
                    order=[F.col("total_plays").desc(), F.col("artist").asc_nulls_last()],

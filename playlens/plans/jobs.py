@@ -5,15 +5,19 @@ layers and track statistics), ``analysis/``, ``trends/``, ``charts/``,
 ``mapreduce/`` (rollup extracts as TSV and their results), ``recommender/``,
 ``recommendations/``, ``metrics/``, ``models/`` and ``reports/`` (small
 top-k tables each job reports). Every table is replaced in full when
-rewritten, so a rerun is idempotent. ``run_all_jobs`` records each finished
-job; after a stop it skips finished jobs, reuses finished layers and
-rewrites everything else, giving the same tables as an uninterrupted run.
+rewritten, so a rerun is idempotent. ``run_all_jobs`` notes its run, the state
+of the inputs, and each finished job and layer of that run; after a stop it
+skips what the run has finished and rewrites everything else, giving the same
+tables as an uninterrupted run.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ from playlens.operators import (
 from playlens.plans.layers import Layers, default_root, persist
 from playlens.plans.recommender import RecommenderRun
 from playlens.session import join_path
-from playlens.sources.tables import read_table, table_exists
+from playlens.sources.tables import input_identity, is_marked, mark, read_table
 from playlens.sources.text import read_tsv, write_tsv
 
 # Tables each job writes, as (folder, name), in the order the job writes them.
@@ -73,7 +77,7 @@ def _report(spark: SparkSession, root: str, job: str, name: str, df: DataFrame)
 def _layers(spark: SparkSession, data_dir: str, root: str | None,
             layers: Layers | None) -> tuple[str, Layers]:
     root = root or default_root(spark)
-    return root, layers or Layers(spark, data_dir, root=root)
+    return root, layers or Layers(spark, data_dir, root=root, keep=True)
 
 
 def ingest_job(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -177,8 +181,6 @@ def recommender_job(spark: SparkSession, data_dir: str, root: str | None = None,
     _report(spark, root, "recommender", "user_interaction_profile",
             rec.user_interaction_profile(l))
     run = RecommenderRun(spark, data_dir, root, layers=layers)
-    _report(spark, root, "recommender", "support_filter", rec.support_summary(run.split))
-    _report(spark, root, "recommender", "split_sizes", rec.split_summary(run.split))
     metrics = persist(spark, rec.evaluate_predictions(rec.predict_ratings(run.model, run.test)),
                       _table(root, "metrics", "als_evaluation"), single_file=True)
     users = persist(spark, rec.recommend_for_users(run.model, 10),
@@ -201,11 +203,12 @@ def charts_job(spark: SparkSession, data_dir: str, root: str | None = None,
     top = persist(spark, charts.top_tracks(m, l, k=100, profile=p),
                   _table(root, "charts", "top_100_global"),
                   order=[F.col("total_plays").desc(), F.col("track_id").asc()], single_file=True)
-    persist(spark, charts.top_tracks_by_genre(m, l, k=50, profile=p),
-            _table(root, "charts", "top_50_by_genre"))
+    by_genre = persist(spark, charts.top_tracks_by_genre(m, l, k=50, profile=p),
+                       _table(root, "charts", "top_50_by_genre"))
     persist(spark, charts.top_artists(m, l, k=50, profile=p, listeners=u),
             _table(root, "charts", "top_50_artists"), single_file=True)
     _report(spark, root, "charts", "preview", reports.preview(top, n=10))
+    _report(spark, root, "charts", "genre_preview", reports.genre_chart_preview(by_genre))
     return top
 
 
@@ -262,33 +265,44 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def _marker(root: str, job: str) -> str:
-    return join_path(root, "_jobs", job)
-
+def _run_markers(spark: SparkSession, data_dir: str, root: str, resume: bool) -> str:
+    """Folder for the markers of this run: the latest run's if it is to go on, else a new one.
 
-def _finished(spark: SparkSession, root: str, job: str) -> bool:
-    """True when an earlier run recorded ``job`` as finished (its marker is complete)."""
-    return table_exists(spark, _marker(root, job))
+    A run goes on only over inputs in the state in which it began.
+    """
+    runs = join_path(root, "_runs")
+    identity = input_identity(spark, data_dir, ("music_info", "listening_history"))
+    try:
+        latest = spark.read.schema("number long, run string, inputs string").json(runs).orderBy(
+            F.col("number").desc(), "run").first()
+    except AnalysisException:
+        latest = None
+    if resume and latest and latest.inputs == identity:
+        return join_path(root, "_jobs", latest.run)
+    run = uuid.uuid4().hex
+    spark.createDataFrame([(latest.number + 1 if latest else 1, run, identity)],
+                          "number long, run string, inputs string").coalesce(1).write.mode("append").json(runs)
+    return join_path(root, "_jobs", run)
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str, root: str | None = None,
                  resume: bool = True) -> DataFrame:
     """Run the ten jobs in order under ``root``; return the row count of each written table.
 
-    With ``resume`` a job recorded as finished by an earlier, stopped run is
-    skipped and finished layers are reused; anything partial is rewritten.
-    Pass ``resume=False`` after the inputs change.
+    With ``resume`` the latest run under ``root`` goes on where it stopped:
+    its finished jobs are skipped and its finished layers reused. A run over
+    inputs that have changed since, or without ``resume``, starts afresh.
     """
     root = root or join_path(default_root(spark), "pipeline")
-    layers = Layers(spark, data_dir, root=root, reuse=resume)
+    markers = _run_markers(spark, data_dir, root, resume)
+    layers = Layers(spark, data_dir, root=root, markers=join_path(markers, "layers"), keep=True)
     for name, job in JOBS.items():
-        if resume and _finished(spark, root, name):
+        if is_marked(spark, join_path(markers, name)):
             continue
         # A job writes its tables as it runs; its returned result is not pulled
         # to the driver (two jobs return one row per listener).
         job(spark, data_dir, root=root, layers=layers)
-        spark.createDataFrame([(name,)], "job string").write.mode("overwrite").json(
-            _marker(root, name))
+        mark(spark, join_path(markers, name))
     tables = {name: read_table(spark, _table(root, folder, name))
               for job in JOBS for folder, name in JOB_TABLES[job]
               if name not in MODEL_TABLES and name not in HELPER_TABLES}

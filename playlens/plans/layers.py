@@ -3,20 +3,21 @@
 ``Layers`` builds each layer lazily from the staging inputs, as one Catalyst
 plan. When given an output root it writes a layer once, to
 ``<root>/<folder>/<name>``, and hands out the written table afterwards, which
-cuts lineage and lets later jobs reuse it. With ``reuse=True`` a layer already
-complete on storage (its ``_SUCCESS`` marker present) is read instead of
-rebuilt, which is how a stopped pipeline resumes.
+cuts lineage and lets later jobs reuse it. With a ``markers`` folder it notes
+each written layer there, and reads noted ones instead of building them, which
+is how a stopped pipeline resumes.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from playlens.operators import cleaning, ingest, track_plays
 from playlens.session import join_path, output_root
-from playlens.sources.tables import read_input, read_table, table_exists, write_table
+from playlens.sources.tables import is_marked, mark, read_input, read_table, write_table
 
 # Output folders of each layer, relative to the root.
 LAYER_FOLDERS = {
@@ -31,8 +32,11 @@ LAYER_FOLDERS = {
 
 
 def default_root(spark: SparkSession) -> str:
-    """Root folder used by the single-query entry points."""
-    return join_path(output_root(spark), "tables")
+    """A new root folder for one call of a single-query entry point.
+
+    Results are read when they are used, so no call may write where another did.
+    """
+    return join_path(output_root(spark), "tables", uuid.uuid4().hex[:16])
 
 
 def persist(spark: SparkSession, df: DataFrame, path: str,
@@ -48,14 +52,19 @@ def persist(spark: SparkSession, df: DataFrame, path: str,
 
 
 class Layers:
-    """Raw, clean and statistics layers over one folder of staging inputs."""
+    """Raw, clean and statistics layers over one folder of staging inputs.
+
+    With ``keep`` every clean layer is written when it is first asked for, so
+    results that use it several times read the staging rows once.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None,
-                 reuse: bool = False):
+                 markers: str | None = None, keep: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.root = root
-        self.reuse = reuse
+        self.markers = markers
+        self.keep = keep
         self._cache: dict[str, DataFrame] = {}
         self._written: set[str] = set()
 
@@ -76,16 +85,20 @@ class Layers:
         return join_path(self.root, LAYER_FOLDERS.get(name, "analysis"), name)
 
     def _layer(self, name: str, build: Callable[[], DataFrame], write: bool) -> DataFrame:
-        wants_write = self.root is not None and write
+        keep = self.keep and LAYER_FOLDERS.get(name) != "raw-parquet"
+        wants_write = self.root is not None and (write or keep)
         if name in self._cache and (name in self._written or not wants_write):
             return self._cache[name]
-        if self.root is not None and self.reuse and table_exists(self.spark, self.path(name)):
+        marker = self.markers and join_path(self.markers, name)
+        if marker and is_marked(self.spark, marker):
             df = read_table(self.spark, self.path(name))
             self._written.add(name)
         elif wants_write:
             built = self._cache[name] if name in self._cache else build()
             df = persist(self.spark, built, self.path(name))
             self._written.add(name)
+            if marker:
+                mark(self.spark, marker)
         else:
             df = build()
         self._cache[name] = df
@@ -130,3 +143,8 @@ class Layers:
         return self._layer("music_with_stats",
                            lambda: cleaning.music_with_stats(self.m(), self.l(), self.profile()),
                            write)
+
+
+def kept_layers(spark: SparkSession, data_dir: str) -> Layers:
+    """Layers for one call that uses the play totals more than once."""
+    return Layers(spark, data_dir, root=default_root(spark), keep=True)

@@ -2,7 +2,7 @@
 
 ``RecommenderRun`` holds one pass of the pipeline over an input folder: the
 two id dictionaries and the supported, split ratings are written once (which
-cuts lineage before the iterative fit), the model is fitted once and saved,
+cuts lineage before the iterative fit), the model is fitted once, when needed, and saved,
 and every entry point reads from that run. Within one Spark application a
 second entry point over the same input reuses the run instead of refitting.
 """
@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import recommender as rec
-from playlens.plans.layers import Layers, default_root, persist
+from playlens.plans.layers import Layers, default_root, kept_layers, persist
 from playlens.session import checkpoint_dir, join_path
 from playlens.sources.tables import read_table
 
-# The latest run written under each (application, root). A new run under the
-# same root rewrites the same files, so it always replaces the entry.
+# The latest run of each (application, input folder).
 _RUNS: dict[tuple[str, str], "RecommenderRun"] = {}
 
 
@@ -32,20 +31,31 @@ class RecommenderRun:
         self.root = root
         self.data_dir = data_dir
         checkpoint_dir(spark)
-        self.layers = layers or Layers(spark, data_dir)
+        self.layers = layers or Layers(spark, data_dir, root=root, keep=True)
         l = self.layers.l()
         self.users = persist(spark, rec.index_ids(l, "user_id", "user_idx"),
                              self.path("user_mapping"))
         self.tracks = persist(spark, rec.index_ids(l, "track_id", "track_idx"),
                               self.path("track_mapping"))
-        ratings = rec.encode_ratings(l, self.users, self.tracks)
-        supported = rec.filter_min_support(ratings)
-        self.split = persist(spark, rec.train_test_split(supported), self.path("ratings_split"))
+        ratings = persist(spark, rec.encode_ratings(l, self.users, self.tracks), self.path("ratings"))
+        self.supported = persist(spark, rec.filter_min_support(ratings), self.path("ratings_supported"))
+        persist(spark, rec.support_summary(self.supported),
+                join_path(root, "reports", "recommender", "support_filter"), single_file=True)
+        self.split = persist(spark, rec.train_test_split(self.supported), self.path("ratings_split"))
+        persist(spark, rec.split_summary(self.split),
+                join_path(root, "reports", "recommender", "split_sizes"), single_file=True)
         self.train = self.split.where(F.col("split") == "train")
         self.test = self.split.where(F.col("split") == "test")
-        self.model = rec.train_als(self.train)
-        self.model.write().overwrite().save(self.model_path)
-        _RUNS[(spark.sparkContext.applicationId, root)] = self
+        self._model: ALSModel | None = None
+        _RUNS[(spark.sparkContext.applicationId, data_dir)] = self
+
+    @property
+    def model(self) -> ALSModel:
+        """The fitted model; fitted and saved when first asked for."""
+        if self._model is None:
+            self._model = rec.train_als(self.train)
+            self._model.write().overwrite().save(self.model_path)
+        return self._model
 
     def path(self, name: str) -> str:
         return join_path(self.root, "recommender", name)
@@ -55,15 +65,17 @@ class RecommenderRun:
         return join_path(self.root, "models", "als")
 
     def reload_model(self) -> ALSModel:
+        assert self.model
         return ALSModel.load(self.model_path)
 
 
-def _run_for(spark: SparkSession, data_dir: str, root: str | None = None) -> RecommenderRun:
-    root = root or default_root(spark)
-    run = _RUNS.get((spark.sparkContext.applicationId, root))
-    if run is None or run.data_dir != data_dir:
-        run = RecommenderRun(spark, data_dir, root)
-    return run
+def _run_for(spark: SparkSession, data_dir: str) -> RecommenderRun:
+    return (_RUNS.get((spark.sparkContext.applicationId, data_dir))
+            or RecommenderRun(spark, data_dir, default_root(spark)))
+
+
+def _out(spark: SparkSession, folder: str, name: str) -> str:
+    return join_path(default_root(spark), folder, name)
 
 
 def interaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,18 +97,24 @@ def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer (user, item, rating) triples of the clean play totals."""
     checkpoint_dir(spark)
-    l = Layers(spark, data_dir).l()
+    l = kept_layers(spark, data_dir).l()
     return rec.encode_ratings(l, rec.index_ids(l, "user_id", "user_idx"),
                               rec.index_ids(l, "track_id", "track_idx"))
 
 
 def filter_min_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings whose user and item each have at least five ratings."""
-    return encode_ratings(spark, data_dir).transform(rec.filter_min_support)
+    """Ratings whose user and item each have at least five ratings.
+
+    What is left is also reported, under reports/recommender/support_filter.
+    """
+    return _run_for(spark, data_dir).supported
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supported ratings labelled 'train' or 'test' from a seeded hash."""
+    """Supported ratings labelled 'train' or 'test' from a seeded hash.
+
+    Sizes and shares are also reported, under reports/recommender/split_sizes.
+    """
     return _run_for(spark, data_dir).split
 
 
@@ -115,7 +133,7 @@ def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and MAE of the held-out predictions, written under metrics/."""
     run = _run_for(spark, data_dir)
     metrics = rec.evaluate_predictions(rec.predict_ratings(run.model, run.test))
-    return persist(spark, metrics, join_path(run.root, "metrics", "als_evaluation"),
+    return persist(spark, metrics, _out(spark, "metrics", "als_evaluation"),
                    single_file=True)
 
 
@@ -123,14 +141,14 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best-scoring tracks for every trained listener."""
     run = _run_for(spark, data_dir)
     return persist(spark, rec.recommend_for_users(run.model, 10),
-                   join_path(run.root, "recommendations", "user_recommendations"))
+                   _out(spark, "recommendations", "user_recommendations"))
 
 
 def recommend_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best-scoring listeners for every trained track."""
     run = _run_for(spark, data_dir)
     return persist(spark, rec.recommend_for_items(run.model, 10),
-                   join_path(run.root, "recommendations", "item_recommendations"))
+                   _out(spark, "recommendations", "item_recommendations"))
 
 
 def recommend_for_subset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +161,7 @@ def recommend_for_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listener and recommended track."""
     flat = rec.explode_recommendations(recommend_for_users(spark, data_dir))
-    run = _run_for(spark, data_dir)
-    return persist(spark, flat, join_path(run.root, "recommendations", "flat_recommendations"))
+    return persist(spark, flat, _out(spark, "recommendations", "flat_recommendations"))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,32 @@
-"""Entry points for the streaming and incremental maintenance of the clean totals."""
+"""Entry points for the streaming and incremental maintenance of the clean totals.
 
-from __future__ import annotations
+Each call starts in a new folder and takes in the whole input.
+"""
 
-import uuid
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens.plans.layers import Layers, default_root
-from playlens.session import join_path
 from playlens.streaming.incremental import merge_deliveries
 from playlens.streaming.listening_stream import run_listening_stream
 
 
-def _fresh_root(spark: SparkSession, name: str) -> str:
-    # A new folder per call: each call replays the whole input from scratch.
-    return join_path(default_root(spark), "streams", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def stream_listening_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean per-listener, per-track totals after consuming the listening stream."""
-    tables = run_listening_stream(spark, data_dir, _fresh_root(spark, "listening"))
-    return tables.totals.snapshot()
+    return run_listening_stream(spark, data_dir, default_root(spark)).parts.totals()
 
 
 def stream_track_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-track plays and exact distinct listeners after consuming the listening stream."""
-    tables = run_listening_stream(spark, data_dir, _fresh_root(spark, "tracks"))
-    return tables.track_totals.snapshot()
+    return run_listening_stream(spark, data_dir, default_root(spark)).parts.track_totals()
+
+
+def stream_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the listening stream has rejected, with the reason, after consuming it all."""
+    return run_listening_stream(spark, data_dir, default_root(spark)).rejected()
 
 
 def incremental_listening_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean totals built by merging one delivery file at a time."""
-    history = Layers(spark, data_dir).listening_history()
-    return merge_deliveries(spark, history, _fresh_root(spark, "merge"))
+    """Clean totals built by merging the listening deliveries."""
+    return merge_deliveries(spark, Layers(spark, data_dir).listening_history(), default_root(spark))

@@ -96,8 +96,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which query functions write their tables.
 
-    ``spark.playlens.root`` wins; otherwise a ``playlens`` folder next to the
-    checkpoints in the shared ``spark.checkpoint.dir``.
+    ``spark.playlens.root`` wins; then a ``playlens`` folder in the shared
+    ``spark.checkpoint.dir``; then a folder beside the session's checkpoint folder.
     """
     root = spark.conf.get(ROOT_CONF, None)
     if root:
@@ -105,8 +105,8 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if configured:
         return configured.rstrip("/") + "/playlens"
-    checkpoint_dir(spark)
-    return spark.conf.get(ROOT_CONF)
+    checkpoints = checkpoint_dir(spark)
+    return spark.conf.get(ROOT_CONF, None) or checkpoints.rstrip("/") + "-playlens"
 
 
 def join_path(base: str, *parts: str) -> str:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.schemas import (
     LISTENING_HISTORY_SCHEMA, MUSIC_CSV_SCHEMA, MUSIC_INFO_SCHEMA,
@@ -49,10 +53,28 @@ def read_table(spark: SparkSession, path: str, skip_corrupt: bool = False) -> Da
     return reader.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completely written table (its ``_SUCCESS`` marker)."""
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave a marker at ``path``, complete once its ``_SUCCESS`` file is there."""
+    spark.range(1).coalesce(1).write.mode("overwrite").json(path)
+
+
+def is_marked(spark: SparkSession, path: str) -> bool:
+    """True when ``mark`` has completed for ``path``."""
     try:
         spark.read.text(join_path(path, "_SUCCESS"))
         return True
     except AnalysisException:
         return False
+
+
+def input_identity(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """Tells two states of some inputs apart by their files' names, sizes and times.
+
+    Reads no column of the tables.
+    """
+    files = [read_input(spark, data_dir, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        for name in names]
+    found = reduce(DataFrame.union, files).agg(
+        F.count(F.lit(1)).alias("files"), F.bit_xor(F.xxhash64("*")).alias("hash")).first()
+    return f"{data_dir.rstrip('/')} {found.files} {found.hash}"

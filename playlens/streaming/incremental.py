@@ -1,67 +1,30 @@
-"""Merge listening deliveries one file at a time into the clean totals.
+"""Merge new listening deliveries into the clean totals, each exactly once.
 
-Deliveries are taken in order of their earliest landing time (ties by file
-name). Each delivery's valid counts are summed per (listener, track) and
-upserted into the totals as the next version; a log records every applied
-delivery with its version. The log is written after the version, and a
-delivery's version number is fixed by its position in the order, so a
-restart skips logged deliveries and re-applies an interrupted one exactly once.
+A delivery is the staging rows with one ``src_file``. Its sums become a part of
+the totals named after it, and a log records it afterwards. A later call skips
+the deliveries in the log; one that was interrupted is written again, in place
+of what it may have left. The order of deliveries and calls makes no difference.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators.ingest import valid_listening_rows
 from playlens.session import join_path
-from playlens.streaming.listening_stream import TOTALS_SCHEMA
-from playlens.streaming.versioned import VersionedTable, add_into
+from playlens.streaming.parts import PartedTotals, read_or_empty
 
 
-def delivery_order(history: DataFrame) -> list[str]:
-    """Delivery file names by earliest landing time, then name (one row per file)."""
-    rows = (history.groupBy("src_file").agg(F.min("loaded_at").alias("_first"))
-            .orderBy("_first", "src_file").select("src_file").collect())
-    return [r["src_file"] for r in rows]
+def merge_deliveries(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Add every delivery in ``rows`` that ``root`` doesn't have yet; return all totals.
 
-
-def _applied(spark: SparkSession, log_path: str) -> set[str]:
-    try:
-        return {r["src_file"] for r in spark.read.parquet(log_path).select("src_file").collect()}
-    except AnalysisException:
-        return set()
-
-
-def merge_delivery(spark: SparkSession, rows: DataFrame, name: str, version: int,
-                   root: str) -> DataFrame:
-    """Upsert one delivery's valid counts into the totals under ``root`` as ``version``.
-
-    Idempotent: the version is built from the newest version below it, and the
-    delivery is logged only after its version is written.
-    """
-    table = VersionedTable(spark, join_path(root, "listening_clean"), TOTALS_SCHEMA)
-    delta = (valid_listening_rows(rows)
-             .groupBy("user_id", "track_id")
-             .agg(F.sum("playcount").cast("bigint").alias("total_playcount")))
-    merged = add_into(table.snapshot(below=version), delta, ["user_id", "track_id"],
-                      "total_playcount")
-    table.write_version(merged, version)
-    (spark.createDataFrame([(name, version)], "src_file string, version int")
-     .write.mode("append").parquet(join_path(root, "_applied_deliveries")))
-    return table.snapshot()
-
-
-def merge_deliveries(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:
-    """Apply every not-yet-applied delivery of ``history`` in order; return the totals.
-
-    Each delivery is read with a filter on its file name, which prunes to its
-    own files when the staging table is laid out by delivery.
+    ``rows`` may hold the new deliveries alone or the whole history. All new
+    deliveries are summed in one pass.
     """
-    table = VersionedTable(spark, join_path(root, "listening_clean"), TOTALS_SCHEMA)
-    done = _applied(spark, join_path(root, "_applied_deliveries"))
-    for version, name in enumerate(delivery_order(history), start=1):
-        if name not in done:
-            merge_delivery(spark, history.where(F.col("src_file") == name), name, version, root)
-    return table.snapshot()
+    log = join_path(root, "_applied_deliveries")
+    totals = PartedTotals(spark, join_path(root, "listening_clean"))
+    applied = read_or_empty(spark, log, "part string")
+    new = rows.withColumn("part", F.coalesce("src_file", F.lit(""))).join(applied, "part", "left_anti")
+    totals.put(new)
+    new.select("part").distinct().write.mode("append").parquet(log)
+    return totals.totals()

@@ -1,101 +1,69 @@
 """Keep the clean listening totals current from a stream of delivery rows.
 
 The listening staging rows are read as a file stream. Each micro-batch is
-validated with the same rules as the batch cleaning; rejected rows go to a
-quarantine table, valid counts are summed per (listener, track) within the
-batch and upserted into the clean totals, and the per-track totals are
-recomputed for the tracks the batch touched. Structured Streaming's
-checkpoint records which input files each batch read, and every write of
-batch N is keyed on N, so a restart neither loses nor double-counts rows.
+validated with the same rules as the batch cleaning: rejected rows go to a
+quarantine table and the sums of valid counts become a part of the totals.
+Structured Streaming's checkpoint records which input files each batch read, and
+every write of batch N replaces what batch N wrote before, so a restart neither
+loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from playlens.operators.ingest import quarantine_listening_rows, valid_listening_rows
+from playlens.operators.ingest import quarantine_listening_rows
 from playlens.schemas import LISTENING_HISTORY_SCHEMA
 from playlens.session import checkpoint_dir, join_path
-from playlens.streaming.versioned import VersionedTable, add_into
+from playlens.streaming.parts import PartedTotals, read_or_empty
 
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType(), True),
-    T.StructField("track_id", T.StringType(), True),
-    T.StructField("total_playcount", T.LongType(), True),
-])
+#: Files that one micro-batch reads at most, so a long backlog is taken in steps.
+FILES_PER_BATCH = 256
 
-TRACK_TOTALS_SCHEMA = T.StructType([
-    T.StructField("track_id", T.StringType(), True),
-    T.StructField("total_plays", T.LongType(), True),
-    T.StructField("unique_listeners", T.LongType(), True),
-])
+_REJECTED = ("track_id string, user_id string, playcount string, src_file string, loaded_at timestamp, "
+             "reason string")
 
 
 class ListeningStreamTables:
-    """Locations of the tables the stream maintains under ``root``."""
+    """The tables the stream maintains under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root
-        self.totals = VersionedTable(spark, join_path(root, "listening_clean"), TOTALS_SCHEMA)
-        self.track_totals = VersionedTable(spark, join_path(root, "track_totals"),
-                                           TRACK_TOTALS_SCHEMA)
+        self.spark = spark
+        self.parts = PartedTotals(spark, join_path(root, "listening_clean"))
         self.quarantine = join_path(root, "quarantine")
         self.checkpoint = join_path(root, "_checkpoint")
 
+    def rejected(self) -> DataFrame:
+        """All rejected rows with the first reason that applies."""
+        return read_or_empty(self.spark, self.quarantine, _REJECTED).drop("batch_id")
 
-def apply_batch(tables: ListeningStreamTables, batch: DataFrame, batch_id: int) -> None:
-    """Validate one micro-batch and upsert it; writing batch N again gives the same tables.
-
-    The batch is read twice (rejects and valid counts), so it is persisted
-    for the duration of the call.
-    """
-    batch = batch.persist()
-    try:
-        _apply(tables, batch, batch_id)
-    finally:
-        batch.unpersist()
 
-
-def _apply(tables: ListeningStreamTables, batch: DataFrame, batch_id: int) -> None:
+def apply_batch(tables: ListeningStreamTables, batch: DataFrame, batch_id: int) -> None:
+    """Validate one micro-batch and add it; writing batch N again gives the same tables."""
     rejected = quarantine_listening_rows(batch).withColumn("batch_id", F.lit(batch_id))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(tables.quarantine))
-    delta = (valid_listening_rows(batch)
-             .groupBy("user_id", "track_id")
-             .agg(F.sum("playcount").cast("bigint").alias("total_playcount")))
-    base = tables.totals.snapshot(below=batch_id)
-    merged = add_into(base, delta, ["user_id", "track_id"], "total_playcount")
-    tables.totals.write_version(merged, batch_id)
-    # Per-track totals change only for tracks in this batch.
-    touched = delta.select("track_id").distinct()
-    fresh = (tables.totals.snapshot().join(touched, "track_id", "left_semi")
-             .groupBy("track_id")
-             .agg(F.sum("total_playcount").cast("bigint").alias("total_plays"),
-                  F.count(F.lit(1)).cast("bigint").alias("unique_listeners")))
-    kept = tables.track_totals.snapshot(below=batch_id).join(touched, "track_id", "left_anti")
-    tables.track_totals.write_version(kept.unionByName(fresh), batch_id)
+    tables.parts.put(batch.withColumn("part", F.lit(f"batch-{batch_id}")))
 
 
 def start_listening_stream(spark: SparkSession, source_dir: str, root: str,
-                           files_per_batch: int | None = None,
+                           files_per_batch: int = FILES_PER_BATCH,
                            interval: str | None = None,
-                           file_glob: str = "listening_history*.parquet") -> StreamingQuery:
+                           names: str = "listening_history*.parquet") -> StreamingQuery:
     """Start the stream over the Parquet deliveries in ``source_dir``.
 
-    With ``interval`` (for example ``"1 minute"``) the query keeps running and
+    ``names`` matches single files and folders of part files alike. With
+    ``interval`` (for example ``"1 minute"``) the query keeps running and
     picks up new files on that schedule; without it, it consumes the files
     available now and stops. ``root`` holds the tables and the checkpoint.
     """
     checkpoint_dir(spark)
     tables = ListeningStreamTables(spark, root)
-    reader = (spark.readStream.schema(LISTENING_HISTORY_SCHEMA)
-              .option("pathGlobFilter", file_glob))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (reader.parquet(source_dir).writeStream
+    writer = (spark.readStream.schema(LISTENING_HISTORY_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_batch)
+              .parquet(join_path(source_dir, names)).writeStream
               .foreachBatch(lambda df, batch_id: apply_batch(tables, df, batch_id))
               .option("checkpointLocation", tables.checkpoint))
     writer = (writer.trigger(processingTime=interval) if interval
@@ -104,7 +72,7 @@ def start_listening_stream(spark: SparkSession, source_dir: str, root: str,
 
 
 def run_listening_stream(spark: SparkSession, source_dir: str, root: str,
-                         files_per_batch: int | None = None) -> ListeningStreamTables:
+                         files_per_batch: int = FILES_PER_BATCH) -> ListeningStreamTables:
     """Consume every listening file available under ``source_dir`` and stop.
 
     ``root`` holds the tables and the stream checkpoint; run it again to pick

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from playlens.operators import cleaning, ingest
+from playlens.plans import streams
 from playlens.plans.layers import Layers
-from playlens.streaming.incremental import delivery_order, merge_deliveries
-from playlens.streaming.listening_stream import (
-    TOTALS_SCHEMA, ListeningStreamTables, apply_batch, run_listening_stream,
-)
-from playlens.streaming.versioned import VersionedTable, add_into
+from playlens.schemas import LISTENING_HISTORY_SCHEMA
+from playlens.streaming.incremental import merge_deliveries
+from playlens.streaming.listening_stream import ListeningStreamTables, apply_batch, run_listening_stream
+from playlens.streaming.parts import PartedTotals
 
 
 def _fresh(base: str) -> str:
@@ -31,6 +31,16 @@ def history(spark):
     return Layers(spark, data_dir("odd")).listening_history()
 
 
+@pytest.fixture(scope="module")
+def files(history):
+    return sorted(r.src_file for r in history.select("src_file").distinct().collect())
+
+
+@pytest.fixture(scope="module")
+def expected(history):
+    return _rows(cleaning.clean_listening(ingest.ingest_listening(history)))
+
+
 def _deliver(rows, source: str, name: str, scratch: str) -> None:
     """Land one delivery as a single Parquet file named ``name`` in ``source``."""
     staging = os.path.join(_fresh(scratch), "part")
@@ -39,57 +49,61 @@ def _deliver(rows, source: str, name: str, scratch: str) -> None:
     shutil.copy(part, os.path.join(source, name))
 
 
-def _rows(df, cols):
-    return sorted(map(tuple, df.select(*cols).collect()), key=str)
-
+def _rows(df):
+    return sorted(map(tuple, df.select("user_id", "track_id", "total_playcount").collect()), key=str)
 
-TOTAL_COLS = ["user_id", "track_id", "total_playcount"]
 
-
-def test_stream_restart_neither_loses_nor_double_counts(spark, history, scratch_dir):
+def test_stream_restart_neither_loses_nor_double_counts(spark, history, files, expected, scratch_dir):
     source, root = _fresh(scratch_dir), _fresh(scratch_dir)
-    files = delivery_order(history)
-    first, rest = files[: len(files) // 2], files[len(files) // 2:]
-    for i, name in enumerate(first):
-        _deliver(history.where(F.col("src_file") == name), source,
-                 f"listening_history_{i:03d}.parquet", scratch_dir)
-    run_listening_stream(spark, source, root, files_per_batch=1)
-    for i, name in enumerate(rest, start=len(first)):
-        _deliver(history.where(F.col("src_file") == name), source,
-                 f"listening_history_{i:03d}.parquet", scratch_dir)
-    tables = run_listening_stream(spark, source, root, files_per_batch=1)
-    expected = cleaning.clean_listening(ingest.ingest_listening(history))
-    assert _rows(tables.totals.snapshot(), TOTAL_COLS) == _rows(expected, TOTAL_COLS)
-    per_track = expected.groupBy("track_id").agg(
-        F.sum("total_playcount").alias("total_plays"),
-        F.count(F.lit(1)).alias("unique_listeners"))
-    cols = ["track_id", "total_plays", "unique_listeners"]
-    assert _rows(tables.track_totals.snapshot(), cols) == _rows(per_track, cols)
-    rejected = spark.read.parquet(tables.quarantine).count()
-    assert rejected == ingest.quarantine_listening_rows(history).count()
-
-
-def test_replaying_a_batch_gives_the_same_tables(spark, history, scratch_dir):
+    half = len(files) // 2
+    for part in (files[:half], files[half:]):
+        for name in part:
+            _deliver(history.where(F.col("src_file") == name), source,
+                     f"listening_history_{files.index(name):03d}.parquet", scratch_dir)
+        tables = run_listening_stream(spark, source, root, files_per_batch=2)
+    assert _rows(tables.parts.totals()) == expected
+    rejected = ingest.quarantine_listening_rows(history)
+    assert tables.rejected().exceptAll(rejected).isEmpty() and tables.rejected().count() == rejected.count()
+
+
+def test_replaying_a_batch_gives_the_same_tables(spark, history, files, scratch_dir):
     tables = ListeningStreamTables(spark, _fresh(scratch_dir))
-    files = delivery_order(history)
     apply_batch(tables, history.where(F.col("src_file") == files[0]), 0)
     apply_batch(tables, history.where(F.col("src_file") == files[1]), 1)
-    once = _rows(tables.totals.snapshot(), TOTAL_COLS)
+    once, rejected = _rows(tables.parts.totals()), tables.rejected().count()
     apply_batch(tables, history.where(F.col("src_file") == files[1]), 1)
-    assert _rows(tables.totals.snapshot(), TOTAL_COLS) == once
+    assert _rows(tables.parts.totals()) == once and tables.rejected().count() == rejected
+
+
+def test_streams_read_a_folder_of_part_files(spark, history, expected, scratch_dir):
+    source = _fresh(scratch_dir)
+    history.repartition(5).write.parquet(os.path.join(source, "listening_history.parquet"))
+    assert _rows(streams.stream_listening_ingest(spark, source)) == expected
+    per_track = {r.track_id: (r.total_plays, r.unique_listeners) for r in streams.stream_track_totals(spark, source).collect()}
+    assert sum(plays for plays, _ in per_track.values()) == sum(r[2] for r in expected)
+    assert sum(listeners for _, listeners in per_track.values()) == len(expected)
+
 
+def _delivery(spark, name, plays, landed):
+    return spark.createDataFrame([("T", "u", str(plays), name, None)], LISTENING_HISTORY_SCHEMA).withColumn(
+        "loaded_at", F.timestamp_seconds(F.lit(landed)))
 
-def test_incremental_merge_survives_an_interrupted_delivery(spark, history, scratch_dir):
+
+@pytest.mark.parametrize("both", [True, False])
+def test_a_later_delivery_is_never_lost(spark, scratch_dir, both):
+    # Two made-up deliveries of one listener; the second sorts before the first.
     root = _fresh(scratch_dir)
-    expected = _rows(cleaning.clean_listening(ingest.ingest_listening(history)), TOTAL_COLS)
-    files = delivery_order(history)
-    # Simulate a stop after the first delivery's new version was written but not logged.
-    table = VersionedTable(spark, os.path.join(root, "listening_clean"), TOTALS_SCHEMA)
-    delta = (ingest.valid_listening_rows(history.where(F.col("src_file") == files[0]))
-             .groupBy("user_id", "track_id").agg(F.sum("playcount").alias("total_playcount")))
-    table.write_version(add_into(table.snapshot(), delta, ["user_id", "track_id"],
-                                 "total_playcount"), 1)
-    assert _rows(merge_deliveries(spark, history, root), TOTAL_COLS) == expected
-    # A rerun finds every delivery logged and changes nothing.
-    assert _rows(merge_deliveries(spark, history, root), TOTAL_COLS) == expected
+    first, second = _delivery(spark, "b.csv", 5, 200), _delivery(spark, "a.csv", 7, 100)
+    assert _rows(merge_deliveries(spark, first, root)) == [("u", "T", 5)]
+    later = first.union(second) if both else second
+    assert _rows(merge_deliveries(spark, later, root)) == [("u", "T", 12)]
+    assert _rows(merge_deliveries(spark, later, root)) == [("u", "T", 12)]
+
 
+def test_incremental_merge_survives_an_interrupted_delivery(spark, history, files, expected, scratch_dir):
+    root = _fresh(scratch_dir)
+    # A stop after a delivery was written but not logged.
+    one = history.where(F.col("src_file") == files[0]).withColumn("part", F.col("src_file"))
+    PartedTotals(spark, os.path.join(root, "listening_clean")).put(one)
+    assert _rows(merge_deliveries(spark, history, root)) == expected
+    assert _rows(merge_deliveries(spark, history, root)) == expected
