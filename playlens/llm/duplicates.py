@@ -97,10 +97,11 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _similar_classes(classes: DataFrame, documents: DataFrame) -> DataFrame:
     """``(node, root)`` of classes that are linked, directly or by others."""
-    keys = classes.select("set_key", "n_shingles", "parity", F.explode("bands").alias("band"))
+    keys = classes.select("set_key", F.explode("bands").alias("band"))
     shared = stored(keys.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1"),
                     "shared-bands")
-    buckets = stored(keys.join(shared, "band"), "buckets")
+    buckets = stored(keys.join(shared, "band")
+                     .join(classes.select("set_key", "n_shingles", "parity"), "set_key"), "buckets")
 
     central = buckets.groupBy("set_key").agg(F.sum("members").alias("weight"))
     wanted = (classes.select("set_key", F.col("doc_id"), "text_key")
