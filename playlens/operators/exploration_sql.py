@@ -12,7 +12,7 @@ _SECS = "duration_ms / 1000.0"
 
 AUDIO_FEATURES_STATS = LAYERS + f"""
 SELECT 'Global' AS segment, count(*) AS total_tracks,
-  {rnd(f'avg({_SECS})', 2)} AS avg_duration_seconds,
+  {rnd('sum(duration_ms) / (count(duration_ms) * 1000)', 2)} AS avg_duration_seconds,
   {rnd(f'min({_SECS})', 2)} AS min_duration_seconds,
   {rnd(f'max({_SECS})', 2)} AS max_duration_seconds,
   {rnd('avg(danceability)', 3)} AS avg_danceability,
@@ -31,7 +31,7 @@ FROM m WHERE duration_ms > 0 AND duration_ms < 600000
 DECADE_EVOLUTION = LAYERS + f"""
 SELECT {decade('year')} AS decade, count(*) AS num_songs,
   count(DISTINCT artist) AS unique_artists,
-  {rnd(f'avg({_SECS})', 2)} AS avg_duration_sec,
+  {rnd('sum(duration_ms) / (count(duration_ms) * 1000)', 2)} AS avg_duration_sec,
   {rnd('avg(tempo)', 2)} AS avg_tempo, {rnd('avg(loudness)', 2)} AS avg_loudness,
   {rnd('avg(energy)', 3)} AS avg_energy, {rnd('avg(danceability)', 3)} AS avg_danceability,
   {rnd('avg(valence)', 3)} AS avg_valence, {rnd('avg(acousticness)', 3)} AS avg_acousticness
@@ -115,7 +115,7 @@ POPULARITY_TIERS = LAYERS + f"""
 SELECT tier AS popularity_tier, count(*) AS num_songs,
   {rnd('avg(energy)', 3)} AS avg_energy, {rnd('avg(danceability)', 3)} AS avg_danceability,
   {rnd('avg(valence)', 3)} AS avg_valence, {rnd('avg(acousticness)', 3)} AS avg_acousticness,
-  {rnd('avg(tempo)', 2)} AS avg_tempo, {rnd(f'avg({_SECS})', 2)} AS avg_duration_sec
+  {rnd('avg(tempo)', 2)} AS avg_tempo, {rnd('sum(duration_ms) / (count(duration_ms) * 1000)', 2)} AS avg_duration_sec
 FROM (SELECT *, CASE WHEN total_plays >= 1000 THEN 'High Popularity (1000+ plays)'
                      WHEN total_plays >= 100 THEN 'Medium Popularity (100-999 plays)'
                      WHEN total_plays >= 10 THEN 'Low Popularity (10-99 plays)'

@@ -21,12 +21,12 @@ _WHOLE_FIELDS = {"year": "int", "duration_ms": "bigint", "key_val": "int",
 _RENAMED = {"name": "title", "key_val": "key_signature"}
 
 
-def ingest_music(music_info: DataFrame) -> DataFrame:
+def ingest_music(music_info: DataFrame, *more: str) -> DataFrame:
     """Typed catalogue rows (music_raw).
 
     Drops rows whose ``track_id`` is NULL, empty or the header text; keeps
     repeated rows. Renames ``name`` to ``title`` and ``key_val`` to
-    ``key_signature`` and types the 14 numeric fields.
+    ``key_signature`` and types the 14 numeric fields. Keeps ``more`` columns too.
     """
     cols = []
     for field in CATALOGUE_FIELDS:
@@ -39,7 +39,7 @@ def ingest_music(music_info: DataFrame) -> DataFrame:
     tid = F.col("track_id")
     return (music_info
             .where(tid.isNotNull() & (tid != "") & (tid != "track_id"))
-            .select(*cols))
+            .select(*cols, *more))
 
 
 def _listening_reason() -> F.Column:
@@ -54,7 +54,7 @@ def _listening_reason() -> F.Column:
             .when(count <= 0, F.lit("non_positive")))
 
 
-def ingest_listening(listening_history: DataFrame) -> DataFrame:
+def ingest_listening(listening_history: DataFrame, *more: str) -> DataFrame:
     """Typed listening rows (listening_raw): ``user_id, track_id, playcount INT``.
 
     Drops rows with a NULL field, an empty id or header text. The NULL test
@@ -65,7 +65,7 @@ def ingest_listening(listening_history: DataFrame) -> DataFrame:
             & (uid != "") & (tid != "")
             & (tid != "track_id") & (uid != "user_id"))
     return listening_history.where(keep).select(
-        uid, tid, whole_number(pc, "int").alias("playcount"))
+        uid, tid, whole_number(pc, "int").alias("playcount"), *more)
 
 
 def valid_listening_rows(listening_history: DataFrame, *more: str) -> DataFrame:

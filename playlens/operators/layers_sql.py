@@ -23,7 +23,9 @@ def whole(expr: str, sql_type: str) -> str:
 
 
 def dbl(expr: str) -> str:
-    return f"TRY_CAST(trim({expr}) AS DOUBLE)"
+    """Value of trimmed decimal text, with or without an exponent, else NULL."""
+    return (f"CASE WHEN regexp_full_match(trim({expr}), {_PLAIN[:-1]}([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST(trim({expr}) AS DOUBLE) END")
 
 
 def rnd(expr: str, places: int) -> str:

@@ -218,3 +218,45 @@ def first_users(factors_users: DataFrame, ids: Sequence[int]) -> DataFrame:
     """The given user indices that have factors, as a ``user`` column."""
     return (factors_users.where(F.col("id").isin(list(ids)))
             .select(F.col("id").alias("user")))
+
+
+def recommend_unplayed(model: ALSModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """Each trained user's ``k`` best items that aren't in ``ratings`` for them: user, item, score, position.
+
+    A user with ``n`` ratings needs no more than the ``k + n`` best items. Users
+    are taken in groups by the next power of two of ``n``, so lists stay in
+    proportion to the ratings.
+    """
+    played = ratings.groupBy("user").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("_power"))
+    played = (model.userFactors.select(F.col("id").alias("user")).join(played, "user", "left")
+              .select("user", F.coalesce("_power", F.lit(0)).alias("_power")).persist())
+    found = None
+    for power in sorted(r["_power"] for r in played.select("_power").distinct().collect()):
+        users = played.where(F.col("_power") == power)
+        some = explode_recommendations(recommend_for_subset(model, users, k + 2 ** power))
+        some = some.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+        found = some if found is None else found.union(some)
+    position = F.row_number().over(Window.partitionBy("user").orderBy(F.col("score").desc(), "item"))
+    return found.withColumn("position", position).where(F.col("position") <= k)
+
+
+def tune_als(train: DataFrame, ranks: Sequence[int] = (10, 20), regs: Sequence[float] = (0.01, 0.1),
+             folds: int = 3, seed: int = 42) -> list[tuple[int, float, float]]:
+    """Mean RMSE over ``folds`` for each (rank, regularisation), best first.
+
+    A row's fold depends on its user, item and the seed alone.
+    """
+    fold = split_bucket(F.col("user"), F.col("item"), seed=seed + 1, buckets=folds)
+    rows = train.withColumn("_fold", fold).persist()
+    scores = []
+    for rank in ranks:
+        for reg in regs:
+            errors = []
+            for k in range(folds):
+                model = train_als(rows.where(F.col("_fold") != k), rank=rank, reg=reg)
+                found = evaluate_predictions(predict_ratings(model, rows.where(F.col("_fold") == k)))
+                errors.append(found.where("metric = 'RMSE'").first()["value"])
+            errors = [e for e in errors if e is not None]
+            scores.append((rank, reg, sum(errors) / len(errors) if errors else 0.0))
+    rows.unpersist()
+    return sorted(scores, key=lambda x: (x[2], x[0], x[1]))

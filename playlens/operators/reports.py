@@ -162,3 +162,18 @@ def preview(df: DataFrame, n: int = 5, columns: Sequence[str] | None = None,
         out = out.orderBy(*order_by)
     out = out.limit(n)
     return out.select(*columns) if columns else out
+
+
+def genre_bars(ms: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` genres with most tracks, 'unknown' included."""
+    return (ms.groupBy("genre").agg(F.count(F.lit(1)).alias("num_songs"))
+            .orderBy(F.col("num_songs").desc(), "genre").limit(k))
+
+
+def explorer_page(matching: DataFrame, size: int = 100) -> DataFrame:
+    """The ``size`` most played of all matching tracks, numbered, with the number of matches."""
+    columns = ["title", "artist", "genre", "year", "total_plays", "unique_listeners"]
+    page = matching.orderBy(F.col("total_plays").desc(), "track_id").limit(size)
+    position = F.row_number().over(Window.orderBy(F.col("total_plays").desc(), "track_id"))
+    total = matching.agg(F.count(F.lit(1)).alias("matches"))
+    return page.select(position.alias("position"), *columns).join(F.broadcast(total))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import charts
+from playlens.operators.ingest import valid_listening_rows
 from playlens.plans.layers import Layers, default_root, kept_layers, persist
 from playlens.session import join_path
 
@@ -44,3 +45,10 @@ def sampled_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 tracks on a repeatable 1% sample of play totals."""
     layers = Layers(spark, data_dir)
     return charts.sampled_top_tracks(layers.m(), layers.l(), fraction=0.01, k=20)
+
+
+def monthly_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 tracks of every delivery month, written as monthly_top_100."""
+    layers = Layers(spark, data_dir)
+    df = charts.monthly_charts(layers.m(), valid_listening_rows(layers.listening_history()))
+    return persist(spark, df, _out(spark, "monthly_top_100"), order=["month", "month_rank"])

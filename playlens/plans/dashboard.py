@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.operators import approx, reports
+from playlens.operators import approx, charts, reports
 from playlens.operators.ingest import valid_listening_rows
-from playlens.plans.layers import Layers, default_root
+from playlens.plans.layers import Layers, default_root, persist
 from playlens.session import join_path
 from playlens.sources.text import export_csv
 
@@ -55,7 +55,6 @@ def genre_play_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.genre_shares(Layers(spark, data_dir).ms(), by="plays")
 
 
-
 def approx_unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listeners per catalogue track, from the raw staging rows."""
     layers = Layers(spark, data_dir)
@@ -67,3 +66,29 @@ def approx_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks with at least one percent of all valid plays."""
     history = Layers(spark, data_dir).listening_history()
     return approx.heavy_hitter_tracks(valid_listening_rows(history), threshold=0.01)
+
+
+def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every data set of the dashboard; returns the first page of its track explorer.
+
+    ``matches`` counts all tracks that pass the explorer's standard filters: any
+    genre, a known year and any number of plays. All of them are exported as CSV.
+    """
+    root = default_root(spark)
+    layers = Layers(spark, data_dir, root=root, keep=True)
+    m, ms = layers.m(), layers.ms()
+    sets = {
+        "overview_kpis": reports.overview_kpis(ms),
+        "top_by_popularity": reports.top_by_popularity(ms),
+        "genre_bars": reports.genre_bars(ms),
+        "numeric_decade_counts": reports.numeric_decade_counts(m),
+        "filter_domains": reports.filter_domains(m),
+        "genre_chart_preview": reports.genre_chart_preview(
+            charts.top_tracks_by_genre(m, layers.l(), profile=layers.profile())),
+    }
+    for name, df in sets.items():
+        persist(spark, df, join_path(root, "dashboard", name), single_file=True)
+    matching = reports.explore_tracks(ms, genre=None, min_plays=0)
+    export_csv(matching, join_path(root, "exports", "explorer_csv"))
+    return persist(spark, reports.explorer_page(matching), join_path(root, "dashboard", "explorer_page"),
+                   order=["position"], single_file=True)

@@ -176,3 +176,29 @@ def save_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     tracks = read_table(spark, run.path("track_mapping"))
     run.reload_model()
     return rec.mapping_rows(users, tracks)
+
+
+def listener_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trained listener's ten best tracks not yet played, with ids, title and artist."""
+    run = _run_for(spark, data_dir)
+    best = rec.recommend_unplayed(run.model, read_table(spark, run.path("ratings")), 10)
+    named = (best.join(run.users, best["user"] == run.users["user_idx"])
+             .join(run.tracks, best["item"] == run.tracks["track_idx"])
+             .join(run.layers.m().select("track_id", "title", "artist"), "track_id", "left")
+             .select("user_id", "position", "track_id", "title", "artist", "score"))
+    return persist(spark, named, _out(spark, "recommendations", "listener_recommendations"))
+
+
+def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of four settings; the best model is saved and measured on the test rows."""
+    run, root = _run_for(spark, data_dir), default_root(spark)
+    scores = rec.tune_als(run.train)
+    rank, reg, _ = scores[0]
+    model = rec.train_als(run.train, rank=rank, reg=reg)
+    model.write().overwrite().save(join_path(root, "models", "als_best"))
+    persist(spark, rec.evaluate_predictions(rec.predict_ratings(model, run.test)),
+            join_path(root, "metrics", "als_best_evaluation"), single_file=True)
+    table = spark.createDataFrame([(*x, x is scores[0]) for x in scores],
+                                  "rank int, reg_param double, rmse double, best boolean")
+    return persist(spark, table, join_path(root, "metrics", "als_settings"), order=["rank", "reg_param"],
+                   single_file=True)
