@@ -29,7 +29,7 @@ from playlens.llm.words import Words, split_words, text_runs
 #: Symbols of each training document that the recurrent model learns from.
 PASSAGE = 2 * WINDOW
 #: Rounds of training; copies are averaged after each.
-ROUNDS = 3
+ROUNDS = 2
 #: A word with at least this share of all training words is frequent, so there are no more than its inverse.
 FREQUENT = 1 / (1 << 18)
 
@@ -104,16 +104,27 @@ def _trained(batches: Iterator[pa.RecordBatch], model: Recurrent) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([flat.tobytes()])], names=["n", "weights"])
 
 
-def _averaged(passages: DataFrame, model: Recurrent) -> Recurrent:
-    """The mean of the weights of all tasks, each weighing as many passages as it saw."""
+def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of several weights, each as heavy as its number of passages."""
     total, n = 0.0, 0
-    for r in passages.mapInArrow(partial(_trained, model=model), "n long, weights binary").toLocalIterator():
-        total, n = total + r.n * np.frombuffer(r.weights, np.float32).astype(np.float64), n + r.n
-    if not n:
+    for batch in batches:
+        for one, weights in zip(batch.column("n").to_pylist(), batch.column("weights")):
+            total, n = total + one * np.frombuffer(weights.as_buffer(), np.float32).astype(np.float64), n + one
+    if n:
+        yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([(total / n).astype(np.float32).tobytes()])],
+                                         names=["n", "weights"])
+
+
+def _averaged(passages: DataFrame, model: Recurrent) -> Recurrent:
+    """The mean of the weights of all tasks; the driver gets one row, however many there are."""
+    schema = "n long, weights binary"
+    trained = passages.mapInArrow(partial(_trained, model=model), schema)
+    mean = trained.repartition(16).mapInArrow(_mean, schema).coalesce(1).mapInArrow(_mean, schema).first()
+    if mean is None:
         return model
     ends = np.cumsum([x.size for x in model.arrays()])
-    return Recurrent(*(x.astype(np.float32).reshape(old.shape)
-                       for x, old in zip(np.split(total / n, ends[:-1]), model.arrays())))
+    return Recurrent(*(x.reshape(old.shape) for x, old in zip(
+        np.split(np.frombuffer(mean.weights, np.float32).copy(), ends[:-1]), model.arrays())))
 
 
 def fit_word_model(training: DataFrame) -> tuple[WordModel, DataFrame]:

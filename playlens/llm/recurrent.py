@@ -115,7 +115,7 @@ class Recurrent:
         back = np.zeros((*target.shape, HIDDEN), dtype=np.float32)
         if real.any():
             _, back[real] = self.log_probability(np.stack(states[1:])[real], target[real], out)
-        carried = np.zeros_like(h)
+        carried, by_symbol = np.zeros_like(h), np.zeros((*given.shape, 3 * HIDDEN), dtype=np.float32)
         for t in range(len(given) - 1, -1, -1):
             carried = carried + back[t]
             _, keep, reset, new, u = steps[t]
@@ -123,11 +123,14 @@ class Recurrent:
             by_new = carried * (1 - keep) * (1 - new * new)
             by_gates = np.concatenate([carried * (before - new) * keep * (1 - keep),
                                        by_new * u * reset * (1 - reset)], axis=1)
-            by_input = np.concatenate([by_gates, by_new], axis=1)
+            by_symbol[t] = np.concatenate([by_gates, by_new], axis=1)
             by_state = np.concatenate([by_gates, by_new * reset], axis=1)
-            np.add.at(out[0], given[t], by_input)
             out[1] += before.T @ by_state
             carried = carried * keep + by_state @ self.state.T
+        order = np.argsort(given, axis=None, kind="stable")
+        symbol = given.reshape(-1)[order]
+        begin = np.flatnonzero(np.append(True, symbol[1:] != symbol[:-1]))
+        out[0][symbol[begin]] = np.add.reduceat(by_symbol.reshape(-1, 3 * HIDDEN)[order], begin)
         return out, states[-1]
 
     def train(self, passages: np.ndarray, rows: int = 64, rate: float = 0.01) -> None:
