@@ -34,6 +34,8 @@ PERSONAL = (
 
 Edit = tuple[int, int, bytes]
 
+_COUNTS = "doc_id long, n_tokens long, n_edits long, n_tokens_after long, bytes_encoded_again long"
+
 
 class TokenTree:
     """Bytes and tokens of a text's pieces, summed over a binary tree of segments."""
@@ -188,9 +190,22 @@ def count_after_replacing(counted: DataFrame, rules: Sequence[tuple[bytes, bytes
     encoded again for them.
     """
     return counted.mapInArrow(partial(_edited, tokenizer=tokenizer or tokenizer_file(), rules=tuple(rules)),
-                              "doc_id long, n_tokens long, n_edits long, n_tokens_after long, bytes_encoded_again long")
+                              _COUNTS)
+
+
+def _counted_and_edited(batches: Iterator[pa.RecordBatch], tokenizer: str,
+                        rules: Sequence[tuple[bytes, bytes]]) -> Iterator[pa.RecordBatch]:
+    return _edited(_with_pieces(batches, tokenizer), tokenizer, rules)
+
+
+def count_texts(documents: DataFrame, rules: Sequence[tuple[bytes, bytes]] = PERSONAL,
+                tokenizer: str | None = None) -> DataFrame:
+    """``count_pieces`` and ``count_after_replacing`` in one step, whose trees never leave their task."""
+    bound_batches(documents.sparkSession)
+    return documents.select("doc_id", "text").mapInArrow(
+        partial(_counted_and_edited, tokenizer=tokenizer or tokenizer_file(), rules=tuple(rules)), _COUNTS)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents of a folder, as they are and without personal data."""
-    return count_after_replacing(count_pieces(read_documents(spark, data_dir)))
+    return count_texts(read_documents(spark, data_dir))
