@@ -13,9 +13,9 @@ from playlens.llm.storage import bound_batches, read_documents
 from playlens.llm.words import NOT_SPACE, Words, mixed, span_hashes, split_words, text_runs
 
 #: Largest share (percent) of a text's word characters inside repeated phrases of so many words.
-PHRASE_LIMITS: Mapping[int, int] = {5: 20, 6: 19, 8: 17, 10: 15}
+PHRASE_LIMITS: Mapping[int, int] = {5: 25, 6: 24, 8: 22, 10: 20}
 #: Largest share (percent) of a text's word characters inside lines that it repeats.
-LINE_LIMIT = 25
+LINE_LIMIT = 30
 #: A text with fewer words fails, as does one with a larger percentage of words in repeated five-word phrases.
 LEAST_WORDS, REPEATED_WORDS_PERCENT = 10, 20
 
