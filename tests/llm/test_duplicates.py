@@ -49,7 +49,7 @@ def found(df):
                    for r in near_duplicates(df).collect()), key=str)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_groups_of_a_table_equal_brute_force(spark, scale):
     documents = read_documents(spark, data_dir(scale))
     rows = [(r.doc_id, r.text) for r in documents.collect()]

@@ -42,7 +42,7 @@ def found(documents, benchmark):
     return sorted(map(tuple, rows), key=str)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_leaks_of_a_table_equal_a_plain_search(spark, scale):
     documents = read_documents(spark, data_dir(scale))
     benchmark = spark.read.parquet(f"{data_dir(scale)}/benchmark.parquet")
