@@ -157,31 +157,35 @@ def fit_word_model(training: DataFrame) -> tuple[WordModel, DataFrame]:
     return model, counts
 
 
+def _looked_up(data: np.ndarray, offsets: np.ndarray, model: WordModel) -> tuple[np.ndarray, ...]:
+    """What counts say of a run of texts: sizes, known words and scores of each text, then symbols and rare words."""
+    keys, kind, first = _with_ends(data, split_words(data, offsets))
+    texts, size = len(first) - 1, np.diff(first)
+    owner, symbols = np.repeat(np.arange(texts), size), model.symbols(keys, kind)
+    at = np.minimum(np.searchsorted(model.words, keys), max(len(model.words) - 1, 0))
+    known = model.words[at] == keys if len(model.words) else np.zeros(len(keys), dtype=bool)
+    count = np.zeros(len(keys))
+    count[known] = np.log10(model.counts[at[known]] + 1)
+    base = np.bincount(owner, count - np.log10(model.total + model.distinct + 1), minlength=texts)
+    outside = np.flatnonzero(symbols >= VOCABULARY)
+    share = count[outside] - np.log10(model.open_totals)[symbols[outside] - VOCABULARY]
+    return (size, np.bincount(owner[known], minlength=texts), base,
+            np.bincount(owner[outside], share, minlength=texts),
+            np.bincount(owner[~known], minlength=texts), symbols.astype(np.int32), keys[~known].view(np.int64))
+
+
 def _scored(batches: Iterator[pa.RecordBatch], model: WordModel) -> Iterator[pa.RecordBatch]:
     """Scores of whole texts but for the counts of their rare words, which are listed."""
     for batch in batches:
-        runs = [_with_ends(data, split_words(data, offsets)) for _, _, data, offsets in text_runs(batch.column("text"))]
+        runs = [_looked_up(data, offsets, model) for _, _, data, offsets in text_runs(batch.column("text"))]
         if not runs:
             continue
-        keys, kind = (np.concatenate([run[k] for run in runs]) for k in (0, 1))
-        first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(run[2]) for run in runs]))])
-        texts = len(first) - 1
-        owner = np.repeat(np.arange(texts), np.diff(first))
-        symbols = model.symbols(keys, kind)
-        at = np.minimum(np.searchsorted(model.words, keys), max(len(model.words) - 1, 0))
-        known = model.words[at] == keys if len(model.words) else np.zeros(len(keys), dtype=bool)
-        count = np.zeros(len(keys))
-        count[known] = np.log10(model.counts[at[known]] + 1)
-        outside = symbols >= VOCABULARY
-        share = np.where(outside, count - np.log10(model.open_totals)[np.where(outside, symbols - VOCABULARY, 0)], 0)
-        rare = np.flatnonzero(~known)
-        rare_first = np.searchsorted(rare, first).astype(np.int32)
+        size, known, base, share, rare, symbols, words = (np.concatenate(x) for x in zip(*runs))
+        first, rare_first = (np.concatenate([[0], np.cumsum(x)]) for x in (size, rare))
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(first), pa.int64()),
-            pa.array(np.bincount(owner[known], minlength=texts), pa.int64()),
-            pa.array(np.bincount(owner, count - np.log10(model.total + model.distinct + 1), minlength=texts)),
-            pa.array(np.bincount(owner, share, minlength=texts) + model.recurrent.score(symbols, first) / np.log(10)),
-            pa.ListArray.from_arrays(pa.array(rare_first), pa.array(keys[rare].view(np.int64))),
+            batch.column("doc_id"), batch.column("held_out"), pa.array(size, pa.int64()), pa.array(known, pa.int64()),
+            pa.array(base), pa.array(share + model.recurrent.score(symbols, first) / np.log(10)),
+            pa.ListArray.from_arrays(pa.array(rare_first, pa.int32()), pa.array(words)),
         ], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
 
 

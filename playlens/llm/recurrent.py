@@ -158,7 +158,7 @@ class Recurrent:
         carried from window to window until a text ends.
         """
         n = len(symbols)
-        given = np.concatenate([[_START], symbols[:-1]])
+        given = np.roll(symbols, 1)
         given[first[:-1]] = _START
         fresh = np.zeros(n, dtype=bool)
         fresh[first[:-1]] = True

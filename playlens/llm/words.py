@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are taken in runs of so many bytes and texts; a longer text forms a run alone.
-RUN_BYTES, RUN_TEXTS = 4 << 20, 2048
+RUN_BYTES, RUN_TEXTS = 2 << 20, 2048
 
 _CODES = np.arange(256)
 #: Bytes of words that end at white space (space, tab, line feed, vertical tab, form feed, return).
