@@ -29,7 +29,8 @@ NEAR_WORDS = 20
 PASS_WORDS = 2_000_000
 
 _INDEX = ("doc_ids array<long>, first array<int>, terms binary, term_first binary, positions binary")
-_FOUND = "block long, place int, doc_id long, n_words long, hits array<struct<item:string,start:int,end:int>>, near array<string>"
+_FOUND = ("block long, place int, doc_id long, n_words long, hits array<struct<item:string,start:int,end:int>>, "
+          "near array<string>")
 
 
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
