@@ -87,6 +87,14 @@ _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _WRITTEN = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
+def _put(store: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """Write values into an array that doubles when it is full."""
+    if at + len(values) > len(store):
+        store = np.concatenate([store, np.zeros(max(len(store), len(values)), store.dtype)])
+    store[at:at + len(values)] = values
+    return store
+
+
 class PieceEncoder:
     """Encodes runs of texts with a byte-level BPE tokenizer."""
 
@@ -97,15 +105,19 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.slot_key, self.slot_row = np.zeros(KNOWN_PIECES, np.uint64), np.full(KNOWN_PIECES, -1, np.int64)
-        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.pieces, self.total = 0, 0
+        self.sizes, self.begins, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
         """Encode pieces and append their ids to the store."""
         raw, tokenize = data.tobytes().decode("latin-1"), self.tokenizer.model.tokenize
         ids = [[token.id for token in tokenize(raw[a:b].translate(_WRITTEN))]
                for a, b in zip(start.tolist(), end.tolist())]
-        self.sizes = np.append(self.sizes, np.fromiter(map(len, ids), np.int64, len(ids)))
-        self.ids = np.append(self.ids, np.fromiter((i for x in ids for i in x), np.uint32))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        upto = self.total + np.cumsum(sizes)
+        self.sizes, self.begins = _put(self.sizes, self.pieces, sizes), _put(self.begins, self.pieces, upto - sizes)
+        self.ids = _put(self.ids, self.total, np.fromiter((i for x in ids for i in x), np.uint32))
+        self.pieces, self.total = self.pieces + len(ids), int(upto[-1])
 
     def piece_ids(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         """Number of ids of each piece, and where they begin in the third array.
@@ -113,7 +125,7 @@ class PieceEncoder:
         A piece is kept in a slot given by its hash until another one takes it.
         """
         codes, hashes = pd.factorize(span_hashes(data, start, end))
-        if len(self.sizes) > KNOWN_PIECES:
+        if self.pieces > KNOWN_PIECES:
             self._forget()
         slot = (hashes % np.uint64(KNOWN_PIECES)).astype(np.int64)
         rows = np.where(self.slot_key[slot] == hashes, self.slot_row[slot], -1)
@@ -121,11 +133,10 @@ class PieceEncoder:
         if len(new):
             at = np.empty(len(hashes), dtype=np.int64)
             at[codes] = np.arange(len(codes))
-            rows[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
+            rows[new] = np.arange(self.pieces, self.pieces + len(new))
             self.slot_key[slot[new]], self.slot_row[slot[new]] = hashes[new], rows[new]
             self._learn(data, start[at[new]], end[at[new]])
-        begins = np.cumsum(self.sizes) - self.sizes
-        return self.sizes[rows][codes], begins[rows][codes], self.ids
+        return self.sizes[rows][codes], self.begins[rows][codes], self.ids
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
