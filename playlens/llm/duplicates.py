@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playlens.llm.components import connected_groups
 from playlens.llm.signatures import bands, shingle_sets, signatures
-from playlens.llm.storage import bound_batches, read_documents, stored
+from playlens.llm.storage import bound_batches, read_documents, settled, stored
 from playlens.llm.words import mixed, split_words, text_runs
 
 SHINGLE_WORDS = 5
@@ -151,7 +151,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     count with their own text; other columns are ignored.
     """
     bound_batches(documents.sparkSession)
-    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return settled(lambda: _grouped(documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))),
+                   "near-duplicates")
+
+
+def _grouped(documents: DataFrame) -> DataFrame:
     described = stored(documents.mapInArrow(
         _described, "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>, parity array<long>"),
         "signatures")

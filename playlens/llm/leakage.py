@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm.storage import bound_batches, read_documents, stored
+from playlens.llm.storage import bound_batches, read_documents, settled, stored
 from playlens.llm.words import ALPHANUMERIC, split_words, text_runs
 from playlens.session import join_path
 
@@ -198,7 +198,10 @@ def leaked_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     commas), ``contaminated`` says whether there is any hit, and ``n_near_items``
     counts the items with a proximity match.
     """
-    found = find_phrases(positional_index(documents), benchmark)
+    return settled(lambda: _summed_up(find_phrases(positional_index(documents), benchmark)), "leaks")
+
+
+def _summed_up(found: DataFrame) -> DataFrame:
     covered = F.aggregate(
         F.array_sort(F.transform("hits", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))),
         F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n")),
@@ -217,8 +220,8 @@ def leaked_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without the rows in which a phrase of ``benchmark`` occurs."""
     keyed = documents.select(F.struct("*").alias("document"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    leaked = stored(leaked_documents(keyed.select(F.col("key").alias("doc_id"), "text"), benchmark)
-                    .where("contaminated").select(F.col("doc_id").alias("key")), "leaked")
+    leaked = (leaked_documents(keyed.select(F.col("key").alias("doc_id"), "text"), benchmark)
+              .where("contaminated").select(F.col("doc_id").alias("key")))
     return keyed.select("key", "document").join(leaked, "key", "left_anti").select("document.*")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm.recurrent import OPEN_CLASSES, VOCABULARY, WINDOW, Recurrent
-from playlens.llm.storage import bound_batches, read_documents, stored
+from playlens.llm.storage import bound_batches, read_documents, settled, stored
 from playlens.llm.words import Words, split_words, text_runs
 
 #: Symbols of each training document that the recurrent model learns from.
@@ -198,7 +198,10 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     counts the tokens that occur in training, ``train_tokens`` all those of training.
     """
     bound_batches(documents.sparkSession)
-    documents = documents.select("doc_id", "text", held_out.alias("held_out"))
+    return settled(lambda: _scores(documents.select("doc_id", "text", held_out.alias("held_out"))), "likelihoods")
+
+
+def _scores(documents: DataFrame) -> DataFrame:
     model, counts = fit_word_model(documents.where("not held_out"))
     scored = stored(documents.mapInArrow(
         partial(_scored, model=model), "doc_id long, held_out boolean, n_tokens long, n_known long, "
