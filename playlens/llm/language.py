@@ -33,6 +33,7 @@ TEXTS_PER_LANGUAGE = 1500
 #: Hash buckets of the letter sequences that serve as features.
 FEATURES = 4096
 UNKNOWN = "und"
+_TEXTS_AT_ONCE = 256
 
 # A-Z as a-z; digits, punctuation and white space all as a space.
 _LETTER = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)],
@@ -60,7 +61,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, last, data, offsets in text_runs(batch.column("text")):
+        for first, last, data, offsets in text_runs(batch.column("text"), _TEXTS_AT_ONCE):
             x = _features(data, offsets)
             at = np.arange(0, x.size + 1, FEATURES, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -99,11 +100,13 @@ def _machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 3
     """Weights and bias of a linear machine with squared hinge loss, for signs ``y``.
 
     Both classes weigh the same. Accelerated gradient steps on centred features.
+    The last column of ``x`` is free for the bias; ``x`` is changed in place.
     """
     y = y.astype(np.float32)
     share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)).astype(np.float32)
     centre = share @ x
-    x = np.column_stack([x - centre, np.full(len(x), 0.1, dtype=np.float32)])
+    x -= centre
+    x[:, -1] = 0.1
     way = np.ones(x.shape[1], dtype=np.float32)
     for _ in range(20):
         way = x.T @ (share * (x @ way))
@@ -115,13 +118,16 @@ def _machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 3
         short = np.maximum(np.float32(0), 1 - y * (x @ ahead))
         new = ahead - rate * (np.float32(penalty) * ahead - 2 * (x.T @ (share * y * short)))
         ahead, w = new + np.float32(step / (step + 3)) * (new - w), new
-    return w[:-1].astype(np.float32), float(0.1 * w[-1] - centre @ w[:-1])
+    return w[:-1].astype(np.float32), float(0.1 * w[-1] - centre[:-1] @ w[:-1])
 
 
 def _fit_pair(rows: pd.DataFrame) -> pd.DataFrame:
     """The machine that tells the first from the second class of one pair."""
     first = rows[["one", "other"]].iloc[0]
-    weights, bias = _machine(np.stack(rows["x"].to_numpy()), np.where(rows["class"] == first["one"], 1.0, -1.0))
+    x = np.zeros((len(rows), FEATURES + 1), dtype=np.float32)
+    for i, features in enumerate(rows["x"]):
+        x[i, :-1] = features
+    weights, bias = _machine(x, np.where(rows["class"] == first["one"], 1.0, -1.0))
     return pd.DataFrame({"level": [rows["level"].iloc[0]], **first.to_frame().T.reset_index(drop=True),
                          "weights": [weights], "bias": [bias]})
 
@@ -181,7 +187,7 @@ def fit_languages(documents: DataFrame, per_language: int = TEXTS_PER_LANGUAGE)
 
 def _told(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, last, data, offsets in text_runs(batch.column("text")):
+        for first, last, data, offsets in text_runs(batch.column("text"), _TEXTS_AT_ONCE):
             x = _features(data, offsets)
             family, score = model.families.decide(x)
             lang = np.empty(len(x), dtype=object)

@@ -61,8 +61,8 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
     return mixed((sums[end] - sums[start]) * powers(_INVERSE, len(data) + 1)[start])
 
 
-def text_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs ``(first, last, bytes, offsets)`` of a string column; null counts as empty."""
+def text_runs(column: pa.Array, most: int = RUN_TEXTS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs ``(first, last, bytes, offsets)`` of up to ``most`` texts; null counts as empty."""
     column = pc.fill_null(column, "") if column.null_count else column
     wide = np.int64 if pa.types.is_large_string(column.type) else np.int32
     at = np.frombuffer(column.buffers()[1] or bytes(8), dtype=wide)
@@ -71,7 +71,7 @@ def text_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
     first = 0
     while first < len(column):
         last = int(np.searchsorted(at, at[first] + RUN_BYTES, side="right")) - 1
-        last = min(max(last, first + 1), first + RUN_TEXTS, len(column))
+        last = min(max(last, first + 1), first + most, len(column))
         yield first, last, data[at[first]:at[last]], at[first:last + 1] - at[first]
         first = last
 
