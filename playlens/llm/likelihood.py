@@ -4,7 +4,7 @@
 2. The most frequent words form the vocabulary of a recurrent model. All others
    fall into open classes by their last letters; the model predicts the class,
    and a word's share of the counts of its class does the rest.
-3. The model is trained on a passage of every training document, in parallel
+3. The model is trained on every word of every training document, in parallel
    copies that are averaged after each round.
 4. Every text is scored whole. Counts of frequent words are sent to the
    executors; those of rare ones are joined to the texts that have them.
@@ -22,14 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm.recurrent import OPEN_CLASSES, VOCABULARY, WINDOW, Recurrent
+from playlens.llm.recurrent import OPEN_CLASSES, VOCABULARY, Recurrent
 from playlens.llm.storage import bound_batches, read_documents, settled, stored
 from playlens.llm.words import Words, split_words, text_runs
 
-#: Symbols of each training document that the recurrent model learns from.
-PASSAGE = 2 * WINDOW
 #: Rounds of training; copies are averaged after each.
-ROUNDS = 2
+ROUNDS = 3
 #: A word with at least this share of all training words is frequent, so there are no more than its inverse.
 FREQUENT = 1 / (1 << 18)
 
@@ -78,34 +76,32 @@ class WordModel:
         return np.where(ordered[at] == keys, order[at], VOCABULARY + kind)
 
 
-def _passages(batches: Iterator[pa.RecordBatch], model: WordModel) -> Iterator[pa.RecordBatch]:
-    """A passage of each text as symbols; where it begins depends on the text's words."""
+def _as_symbols(batches: Iterator[pa.RecordBatch], model: WordModel) -> Iterator[pa.RecordBatch]:
+    """Each whole text as 16-bit symbols."""
     for batch in batches:
         for _, _, data, offsets in text_runs(batch.column("text")):
             keys, kind, first = _with_ends(data, split_words(data, offsets))
-            symbols = model.symbols(keys, kind).astype(np.int32)
-            size = np.diff(first)
-            begin = first[:-1] + (keys[first[:-1]] >> np.uint64(20)).astype(np.int64) % np.maximum(size - PASSAGE + 1, 1)
-            at = begin[:, None] + np.arange(PASSAGE)
-            rows = np.where(at < first[1:, None], symbols[np.minimum(at, len(symbols) - 1)], -1).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in rows], pa.binary())], names=["passage"])
+            symbols = model.symbols(keys, kind).astype(np.int16)
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(first) - 1, [
+                None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(symbols)])], names=["symbols"])
 
 
 def _trained(batches: Iterator[pa.RecordBatch], model: Recurrent) -> Iterator[pa.RecordBatch]:
-    """The weights after a pass over a task's passages, and how many there were."""
+    """The weights after a pass over a task's texts, and how many symbols these have."""
     n = 0
     for batch in batches:
-        rows = np.frombuffer(b"".join(batch.column("passage").to_pylist()), np.int32).reshape(-1, PASSAGE)
-        if len(rows):
-            model.train(rows)
-            n += len(rows)
+        texts = batch.column("symbols").to_pylist()
+        if texts:
+            symbols = np.frombuffer(b"".join(texts), np.int16)
+            model.train(symbols, np.cumsum([0, *map(len, texts)]) // 2)
+            n += len(symbols)
     if n:
         flat = np.concatenate([x.reshape(-1) for x in model.arrays()])
         yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([flat.tobytes()])], names=["n", "weights"])
 
 
 def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean of several weights, each as heavy as its number of passages."""
+    """The mean of several weights, each as heavy as its number of symbols."""
     total, n = 0.0, 0
     for batch in batches:
         for one, weights in zip(batch.column("n").to_pylist(), batch.column("weights")):
@@ -115,10 +111,10 @@ def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["n", "weights"])
 
 
-def _averaged(passages: DataFrame, model: Recurrent) -> Recurrent:
+def _averaged(texts: DataFrame, model: Recurrent) -> Recurrent:
     """The mean of the weights of all tasks; the driver gets one row, however many there are."""
     schema = "n long, weights binary"
-    trained = passages.mapInArrow(partial(_trained, model=model), schema)
+    trained = texts.mapInArrow(partial(_trained, model=model), schema)
     mean = trained.repartition(16).mapInArrow(_mean, schema).coalesce(1).mapInArrow(_mean, schema).first()
     if mean is None:
         return model
@@ -148,12 +144,12 @@ def fit_word_model(training: DataFrame) -> tuple[WordModel, DataFrame]:
     order = np.argsort(words)
     model = WordModel(top["word"].to_numpy(np.int64).view(np.uint64), words[order],
                       frequent["n"].to_numpy(np.int64)[order], total, distinct, open_counts + open_words + 1)
-    passages = stored(training.mapInArrow(partial(_passages, model=model), "passage binary"), "passages")
+    texts = stored(training.mapInArrow(partial(_as_symbols, model=model), "symbols binary"), "symbols")
     closed = np.zeros(VOCABULARY)
     closed[:len(top)] = top["n"]
     model.recurrent = Recurrent.from_counts(np.concatenate([closed, open_counts]))
     for _ in range(ROUNDS):
-        model.recurrent = _averaged(passages, model.recurrent)
+        model.recurrent = _averaged(texts, model.recurrent)
     return model, counts
 
 

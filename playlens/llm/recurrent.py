@@ -7,6 +7,7 @@ hold all words outside the vocabulary, aren't the model's concern.
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,28 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _windows(first: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of all texts, by step and lane: where each begins (-1 for none), its text's end, whether it is the first.
+
+    Lanes are about equally long, so that few windows run without others beside them.
+    """
+    size = -(-np.diff(first) // WINDOW)
+    lane = np.zeros(len(size), dtype=np.int64)
+    loads = [(0, k) for k in range(min(lanes, len(size)))]
+    for text in np.argsort(-size, kind="stable").tolist():
+        load, lane[text] = loads[0]
+        heapq.heapreplace(loads, (load + int(size[text]), int(lane[text])))
+    begin = np.full((max(loads)[0], len(loads)), -1, dtype=np.int64)
+    end, fresh = begin.copy(), np.zeros(begin.shape, dtype=bool)
+    upto = [0] * len(loads)
+    for text, k in enumerate(lane.tolist()):
+        rows = slice(upto[k], upto[k] + int(size[text]))
+        begin[rows, k] = np.arange(first[text], first[text + 1], WINDOW)
+        end[rows, k], fresh[upto[k], k] = first[text + 1], True
+        upto[k] = rows.stop
+    return begin, end, fresh
+
+
 @dataclass
 class Recurrent:
     """Weights: ``inputs`` (symbol to gates), ``state`` (hidden to gates), class and member outputs."""
@@ -133,23 +156,31 @@ class Recurrent:
         out[0][symbol[begin]] = np.add.reduceat(by_symbol.reshape(-1, 3 * HIDDEN)[order], begin)
         return out, states[-1]
 
-    def train(self, passages: np.ndarray, rows: int = 64, rate: float = 0.01) -> None:
-        """One pass over ``passages`` (symbols, a row each, padded with -1), window by window."""
+    def train(self, symbols: np.ndarray, first: np.ndarray, lanes: int = 64, rate: float = 0.01) -> None:
+        """One pass over whole texts, whose symbols stand from ``first[i]`` to ``first[i + 1]``.
+
+        Texts run side by side in lanes, one after another in each. The state is
+        carried from window to window until a text ends; the next text begins
+        with a window of its own.
+        """
+        begin, end, fresh = _windows(first, lanes)
+        given = np.roll(symbols, 1)
+        given[first[:-1]] = _START
         mean = [np.zeros_like(x) for x in self.arrays()]
         square = [np.zeros_like(x) for x in self.arrays()]
-        step = 0
-        for first in range(0, len(passages), rows):
-            some = passages[first:first + rows].T
-            given = np.vstack([np.full((1, some.shape[1]), _START), np.maximum(some[:-1], 0)])
-            h = np.zeros((some.shape[1], HIDDEN), dtype=np.float32)
-            for t in range(0, len(some), WINDOW):
-                slopes, h = self.slopes(given[t:t + WINDOW], some[t:t + WINDOW], h)
-                step += 1
-                for x, slope, m, s in zip(self.arrays(), slopes, mean, square):
-                    m += np.float32(0.1) * (slope - m)
-                    s += np.float32(0.01) * (slope * slope - s)
-                    x -= np.float32(rate) * (m / np.float32(1 - 0.9 ** step)) / (
-                        np.sqrt(s / np.float32(1 - 0.99 ** step)) + np.float32(1e-6))
+        state = np.zeros((begin.shape[1], HIDDEN), dtype=np.float32)
+        for step in range(len(begin)):
+            going = np.flatnonzero(begin[step] >= 0)
+            at = begin[step, going] + np.arange(WINDOW)[:, None]
+            inside = at < end[step, going]
+            at = np.minimum(at, len(symbols) - 1)
+            slopes, state[going] = self.slopes(given[at], np.where(inside, symbols[at], -1),
+                                               state[going] * ~fresh[step, going][:, None])
+            for x, slope, m, s in zip(self.arrays(), slopes, mean, square):
+                m += np.float32(0.1) * (slope - m)
+                s += np.float32(0.01) * (slope * slope - s)
+                x -= np.float32(rate) * (m / np.float32(1 - 0.9 ** (step + 1))) / (
+                    np.sqrt(s / np.float32(1 - 0.99 ** (step + 1))) + np.float32(1e-6))
 
     def score(self, symbols: np.ndarray, first: np.ndarray, lanes: int = 512) -> np.ndarray:
         """Log-probability of each text, whose symbols stand from ``first[i]`` to ``first[i + 1]``.

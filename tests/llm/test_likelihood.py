@@ -8,11 +8,12 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from playlens.llm import recurrent
-from playlens.llm.likelihood import document_likelihoods, score_documents
+from playlens.llm.likelihood import WordModel, _as_symbols, _trained, document_likelihoods, score_documents
 from playlens.llm.storage import read_documents
 
 FOLD = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -70,6 +71,32 @@ def test_scores_carry_the_state_through_a_whole_text():
         assert math.isclose(total, scores[i], rel_tol=1e-5)
 
 
+def test_training_takes_every_word_and_carries_the_state(monkeypatch):
+    # Texts made up for the test.
+    texts = [" ".join(f"w{i}{chr(97 + k * i % 23)}" for i in range(size)) for k, size in enumerate([0, 1, 23, 24, 700, 90, 2500])]
+    none = np.zeros(0, dtype=np.uint64)
+    words = WordModel(none, none, none, 0, 0, np.ones(recurrent.OPEN_CLASSES))
+    encoded = list(_as_symbols([pa.RecordBatch.from_pydict({"text": texts})], words))
+    seen, states = [], [np.zeros((1, recurrent.HIDDEN), np.float32)]
+    slopes = recurrent.Recurrent.slopes
+
+    def watched(self, given, target, h):
+        for symbol, state in zip(given[0], h):
+            known = states[0] if symbol == recurrent.VOCABULARY + recurrent.OPEN_CLASSES else states[-1]
+            assert (known == state).all(axis=1).any()
+        seen.extend(target[target >= 0].tolist())
+        out, last = slopes(self, given, target, h)
+        states.append(last.copy())
+        return out, last
+
+    monkeypatch.setattr(recurrent.Recurrent, "slopes", watched)
+    model = recurrent.Recurrent.from_counts(np.ones(recurrent.VOCABULARY + recurrent.OPEN_CLASSES))
+    (weights,) = _trained(encoded, model)
+    want = np.frombuffer(b"".join(x for batch in encoded for x in batch.column("symbols").to_pylist()), np.int16)
+    assert len(want) == sum(len(tokens(text)) for text in texts) == weights.column("n")[0].as_py()
+    assert Counter(seen) == Counter(want.tolist())
+
+
 def test_probabilities_sum_to_one_and_slopes_fit():
     rng = np.random.default_rng(1)
     symbols = recurrent.VOCABULARY + recurrent.OPEN_CLASSES
