@@ -13,9 +13,11 @@ from playlens.llm.storage import bound_batches, read_documents
 from playlens.llm.words import NOT_SPACE, Words, mixed, span_hashes, split_words, text_runs
 
 #: Largest share (percent) of a text's word characters inside repeated phrases of so many words.
-PHRASE_LIMITS: Mapping[int, int] = {5: 25, 6: 24, 8: 22, 10: 20}
+PHRASE_LIMITS: Mapping[int, int] = {5: 16, 6: 15, 8: 13, 10: 12}
 #: Largest share (percent) of a text's word characters inside lines that it repeats.
-LINE_LIMIT = 30
+LINE_LIMIT = 20
+#: One line of up to so many words may occur twice, as a heading or a refrain does: it counts towards no limit.
+SPARED_LINE_WORDS = 12
 #: A text with fewer words fails, as does one with a larger percentage of words in repeated five-word phrases.
 LEAST_WORDS, REPEATED_WORDS_PERCENT = 10, 20
 
@@ -80,16 +82,24 @@ def _measured(data: np.ndarray, offsets: np.ndarray, limits: Mapping[int, int])
     distinct = np.unique(mixed(hashes[again] + line_of[again].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)),
                          return_index=True)[1]
     upto = np.concatenate([[0], np.cumsum(chars)])
+    line_chars = upto[after] - upto[first]
+    spared = again & (per_text(line_of[again]) == 2)[line_of] & (after - first <= SPARED_LINE_WORDS)
+    edges = np.zeros(len(owner) + 1, dtype=np.int64)
+    np.add.at(edges, first[spared], 1)
+    np.add.at(edges, after[spared], -1)
+    judged = np.cumsum(edges[:-1]) == 0
     out = {
         "n_words": words.counts,
         "word_chars": per_text(owner, chars),
         "n_symbols": per_text(np.searchsorted(offsets, np.flatnonzero(_SYMBOLS[data]), side="right") - 1),
         "n_dup_lines": per_text(line_of[again]) - per_text(line_of[again][distinct]),
-        "repeated_line_chars": per_text(line_of[again], (upto[after] - upto[first])[again]),
+        "repeated_line_chars": per_text(line_of[again], line_chars[again]),
+        "judged_line_chars": per_text(line_of[again & ~spared], line_chars[again & ~spared]),
     }
     for length in {5, *limits}:
         covered = _in_repeated_phrase(words, owner, length)
         out[f"repeated_{length}_word_chars"] = per_text(owner[covered], chars[covered])
+        out[f"judged_{length}_word_chars"] = per_text(owner[covered & judged], chars[covered & judged])
         if length == 5:
             out["n_repeat_words"] = per_text(owner[covered])
     return out
@@ -102,9 +112,9 @@ def _judged(batches: Iterator[pa.RecordBatch], limits: Mapping[int, int],
             x = _measured(data, offsets, limits)
             x["base_failed"] = ((x["n_words"] < LEAST_WORDS)
                                 | (100 * x["n_repeat_words"] > REPEATED_WORDS_PERCENT * x["n_words"]))
-            failed = x["base_failed"] | (100 * x["repeated_line_chars"] > LINE_LIMIT * x["word_chars"])
+            failed = x["base_failed"] | (100 * x["judged_line_chars"] > LINE_LIMIT * x["word_chars"])
             for length, percent in limits.items():
-                failed |= 100 * x[f"repeated_{length}_word_chars"] > percent * x["word_chars"]
+                failed |= 100 * x[f"judged_{length}_word_chars"] > percent * x["word_chars"]
             x["kept"] = ~failed
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(first, last - first), *(pa.array(x[name]) for name in names[1:])],
@@ -119,7 +129,8 @@ def repetition_quality(documents: DataFrame, limits: Mapping[int, int] = PHRASE_
     equal to an earlier one, words in repeated five-word phrases, and characters
     inside repeated lines and repeated phrases of each length in ``limits``.
     ``base_failed`` marks very short or heavily repeating texts; ``kept`` asks
-    also that no coverage passes its limit. A null text has no words and fails.
+    also that no coverage passes its limit, leaving out a single short line that
+    occurs twice. A null text has no words and fails.
     """
     bound_batches(documents.sparkSession)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

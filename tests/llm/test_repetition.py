@@ -56,3 +56,26 @@ def test_odd_texts_and_verdicts(spark):
     assert {i for i, r in rows.items() if r.kept} == {5, 7, 9, 10}
     assert {i for i, r in rows.items() if r.base_failed} == {1, 2, 3, 4, 6, 8}
     assert repetition_quality(df.where("false")).collect() == []
+
+
+def test_repeated_passages_and_lines_fail_below_the_base_limit(spark):
+    # Texts made up for the test.
+    rng = random.Random(2)
+
+    def some(n):
+        return " ".join(f"w{rng.randrange(10 ** 5, 10 ** 6)}" for _ in range(n))
+
+    passage, line, other, menu = some(30), some(9), some(9), [some(3) for _ in range(10)]
+    texts = {
+        1: f"{some(150)} {passage} {some(130)} {passage}",  # 18 % in repeated phrases of ten words
+        2: f"{some(150)} {passage[:191]} {some(150)} {passage[:191]}",  # 14 %
+        3: "\n".join(f"{x}\n{some(7)}" for x in menu * 2),  # 30 % in repeated lines, no long phrase twice
+        4: f"{line}\n{some(80)}\n{line}",  # 18 % in one short line
+        5: f"{line}\n{other}\n{some(160)}\n{line}\n{some(5)}\n{other}",  # 18 % in two short lines
+        6: f"{line}\n{some(150)} {passage[:191]}\n{some(150)} {passage[:191]}\n{line}",  # the line is spared, the passage isn't
+        7: f"{some(300)} {passage[:79]} {some(100)} {passage[:79]}",  # 5 %
+    }
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = repetition_quality(df).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == {4, 7}
