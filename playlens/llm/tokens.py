@@ -100,7 +100,7 @@ class PieceEncoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -138,9 +138,21 @@ class PieceEncoder:
             self._learn(data, start[at[new]], end[at[new]])
         return self.sizes[rows][codes], self.begins[rows][codes], self.ids
 
+    def _with_added(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which texts hold the string of an added token, which is a single id and no piece."""
+        found, raw = np.zeros(len(offsets) - 1, dtype=bool), data.tobytes()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, side="right")) - 1
+                found[text] = True
+                at = raw.find(token, int(offsets[text + 1]))
+        return found
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
         start, strange = pieces(data, offsets)
+        strange |= self._with_added(data, offsets)
         end = np.append(start[1:], len(data))
         owner = np.searchsorted(offsets, start, side="right") - 1
         if strange.any():

@@ -23,9 +23,7 @@ SIGNS = ["'", "s", "t", "re", "ve", "m", "ll", "d", " ", "  ", "\n", "\t", "a",
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_str(tokenizer_file())
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_str(tokenizer_file())
 
 
 def test_pieces_give_the_ids_of_whole_texts(tokenizer):
@@ -70,7 +68,8 @@ def test_contents_of_a_table(spark, tokenizer):
 
 def test_odd_rows(spark, tokenizer):
     # Texts made up for the test.
-    rows = [(None, "no id"), (1, None), (2, ""), (3, "same"), (3, "same"), (4, "long " * 300_000), (5, "漢字 text")]
+    rows = [(None, "no id"), (1, None), (2, ""), (3, "same"), (3, "same"), (4, "long " * 300_000), (5, "漢字 text"),
+            (6, "one<|endoftext|>two <|endoftext|>"), (7, "after")]
     df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 as part", "0 as shard")
     path = new_folder(spark, "token-files")
     write_token_files(df, path)
