@@ -27,7 +27,9 @@ _FIELDS = (
 _NAMES = [field.strip().split(" ")[0] for field in re.split(r",(?!string>)", _FIELDS)]
 _TYPES = [pa.map_(pa.string(), pa.string()) if name == "source_headers" else pa.string() for name in _NAMES]
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A head needs no end tag; of what it may hold, only these elements have text.
+_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_CODE = re.compile(r"<!--.*?(?:-->|\Z)|(<(script|style)\b[^>]*>).*?(?:</\2\s*>|\Z)", re.S | re.I)
 _BLOCK = re.compile(r"<(?:/?(?:p|div|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|main|aside|"
                     r"blockquote|pre|form|dl|dt|dd|body|html)|br|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z][^>]*>|<[!?][^>]*>")
@@ -88,7 +90,7 @@ def page_facts(page: str, address: str) -> list[tuple[str, str]]:
     facts = [(name, " ".join(html.unescape(found[1]).split()))
              for name, pattern in (("title", _TITLE), ("language", _LANGUAGE)) if (found := pattern.search(page))]
     links = {}
-    for tag, attribute, *values in _LINK.findall(_UNSEEN.sub(" ", page)):
+    for tag, attribute, *values in _LINK.findall(_CODE.sub(r"\1 ", page)):
         try:
             links[urljoin(address, html.unescape("".join(values)).strip()), f"{tag.lower()}/@{attribute.lower()}"] = None
         except ValueError:  # an address that can't be one

@@ -37,6 +37,25 @@ def test_page_gives_linked_metadata_and_text(spark):
     assert rows["metadata"].record_id != rows["conversion"].record_id
 
 
+def test_links_of_head_and_scripts(spark):
+    # A made-up page.
+    page = """<html><head><title>T</title><link rel="stylesheet" href="/s.css"><script src="/a.js">x = '<a href="/no">'</script>
+<!-- <a href="/nor"> --><style>p { content: '<img src="/none">' }</style></head><body><p>Text<noscript><img src="/n.png"></noscript>"""
+    rows = {r.record_type: r.block for r in derive(spark, response(page.encode()))}
+    assert [x for x in rows["metadata"].split("\r\n") if x.startswith("outlink")] == [
+        f"outlink: http://site.example/{x}" for x in ("s.css link/@href", "a.js script/@src", "n.png img/@src")]
+    assert rows["conversion"] == "Text"
+
+
+def test_head_without_end(spark):
+    # Made-up pages.
+    for body in ("<body><p>Seen <a href=/b>here</a>", "<p>Seen <a href=/b>here</a>", "Seen <a href=/b>here</a>"):
+        page = f"<html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>{body}"
+        rows = {r.record_type: r.block for r in derive(spark, response(page.encode()))}
+        assert rows["conversion"] == "Seen here"
+        assert "outlink: http://site.example/b a/@href" in rows["metadata"]
+
+
 def test_odd_records(spark):
     latin = response("<html><p>café".encode("latin-1"), "text/html; charset=iso-8859-1")
     rows = derive(spark, None, b"", b"junk", response(b"", record_type="request"), response(b"\x89PNG", "image/png"),
