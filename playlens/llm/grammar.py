@@ -11,13 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from playlens.llm.tokens import gathered
 
 #: A pair is replaced if it occurs at least so often in a shard.
 LEAST_COUNT = 24
-#: Passes over a shard; each replaces all frequent pairs that don't overlap.
-PASSES = 4
 
 _SLOT_BITS, _SPREAD = 17, np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,24 +68,20 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int) -> tuple[np.ndarray,
     """
     symbols, rules = ids.astype(np.uint32), np.zeros((0, 2), dtype=np.uint32)
     sizes = np.zeros(0, dtype=np.int64)
-    for number in range(PASSES):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        # Count pairs in slots. Of pairs that meet in one, the others wait for the next pass and its other slots.
-        slot = ((pairs + np.uint64(number)) * _SPREAD >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-        pair = np.zeros(1 << _SLOT_BITS, dtype=np.uint64)
-        pair[slot] = pairs
-        counted = (pair[slot] == pairs) & ~last[:-1]
-        frequent = np.bincount(slot[counted], minlength=len(pair)) >= LEAST_COUNT
-        at = _apart(np.flatnonzero(counted & frequent[slot]))
+        # Pairs share slots, so only those in well-filled ones can be frequent; these are counted exactly.
+        slot = (pairs * _SPREAD >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        filled = np.bincount(slot[~last[:-1]], minlength=1 << _SLOT_BITS) >= LEAST_COUNT
+        maybe = np.flatnonzero(filled[slot] & ~last[:-1])
+        code, distinct = pd.factorize(pairs[maybe])
+        frequent = np.bincount(code, minlength=len(distinct)) >= LEAST_COUNT
+        at = _apart(maybe[frequent[code]])
         if not len(at):
             break
-        taken = np.zeros(len(pair), dtype=bool)
-        taken[slot[at]] = True
-        used, rule = np.flatnonzero(taken), (np.cumsum(taken) - 1)[slot[at]]
+        used, rule = np.unique(pairs[at], return_inverse=True)
         grammar = Grammar(base, rules, sizes)
-        chosen = np.stack([pair[used] >> np.uint64(32), pair[used] & np.uint64(0xFFFFFFFF)], axis=1)
+        chosen = np.stack([used >> np.uint64(32), used & np.uint64(0xFFFFFFFF)], axis=1)
         sizes = np.concatenate([sizes, grammar.symbol_sizes(chosen).sum(axis=1)])
         symbols[at] = base + len(rules) + rule
         rules = np.concatenate([rules, chosen.astype(np.uint32)])

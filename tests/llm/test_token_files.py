@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from compare import data_dir
-from playlens.llm.grammar import compress
+from playlens.llm.grammar import LEAST_COUNT, compress
 from playlens.llm.storage import new_folder, read_documents
 from playlens.llm.token_files import read_token_ids, token_file_contents, write_token_files
 from playlens.llm.tokens import PieceEncoder, tokenizer_file
@@ -47,6 +47,17 @@ def test_grammar_gives_back_its_ids(size):
     assert size < 3000 or len(symbols) < 0.9 * size
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(0, 50_000, 200)
+    ids = np.concatenate([np.append(passage, rng.integers(0, 50_000, 9)) for _ in range(60)]).astype(np.uint32)
+    last = np.arange(1, len(ids) + 1) % 209 == 0
+    symbols, ends, grammar = compress(ids, last, 50_000)
+    assert np.array_equal(grammar.expand(symbols), ids) and grammar.sizes.max() == 200
+    pairs = np.stack([symbols[:-1], symbols[1:]])[:, ~ends[:-1]]
+    assert np.unique(pairs, axis=1, return_counts=True)[1].max() < LEAST_COUNT
+
+
 def expected(rows, tokenizer):
     start = 0
     for doc_id, text in rows:
