@@ -23,7 +23,8 @@ def tree(digests: list[str]) -> tuple[str, list[list[tuple[int, str]]]]:
         return digests[0], [[]]
     runs = [digests[i:i + 2] for i in range(0, len(digests), 2)]
     root, above = tree([digest("".join(run)) for run in runs])
-    return root, [[(k, "".join(run[:k] + run[k + 1:])), *above[i]] for i, run in enumerate(runs) for k in range(len(run))]
+    return root, [[(k, "".join(run[:k] + run[k + 1:])), *above[i]]
+                  for i, run in enumerate(runs) for k in range(len(run))]
 
 
 def expected(leaves: list[tuple]) -> list[tuple]:
@@ -38,7 +39,8 @@ def expected(leaves: list[tuple]) -> list[tuple]:
             folded = row[3]
             for side, sibling in path + top:
                 folded = digest(sibling + folded if side else folded + sibling)
-            found.append((row[1], row[2], subroot, root, digest("".join(s for _, s in path + top)), folded, folded == root))
+            proof = digest("".join(sibling for _, sibling in path + top))
+            found.append((row[1], row[2], subroot, root, proof, folded, folded == root))
     return found
 
 

@@ -12,7 +12,8 @@ VECTORS = "vec_id long, embedding array<double>, n long, component string"
 
 
 @pytest.mark.parametrize("values", [
-    [9, 8, 7, 3, 2, 1, 0.5, 0.1, 0.01], [5, 5, 5, 1, 1, 1e-3], [4, 4 - 1e-9, 2, 2 - 1e-12, 1], [3, 1e-9, 0, 0], [7], [2, 1]])
+    [9, 8, 7, 3, 2, 1, 0.5, 0.1, 0.01], [5, 5, 5, 1, 1, 1e-3], [4, 4 - 1e-9, 2, 2 - 1e-12, 1], [3, 1e-9, 0, 0],
+    [7], [2, 1]])
 def test_eigenpairs(values):
     basis = np.linalg.qr(np.random.default_rng(3).standard_normal((len(values),) * 2))[0]
     matrix = basis @ np.diag(values) @ basis.T
@@ -40,7 +41,8 @@ def test_embeddings(spark, scale):
     got = whitened_embeddings(spark, data_dir(scale)).toPandas().sort_values(["vec_id", "component"], kind="stable")
     assert len(got) == 8 * n and set(got["n"]) == {n} and got["identity_error"].max() < 1e-9
     order = np.argsort([r.vec_id for r in rows], kind="stable")
-    assert got["deviation"].tolist()[::8] == ((n * scaled - scaled.sum(axis=0)) ** 2).sum(axis=1).astype(int)[order].tolist()
+    deviation = ((n * scaled - scaled.sum(axis=0)) ** 2).sum(axis=1).astype(int)
+    assert got["deviation"].tolist()[::8] == deviation[order].tolist()
     assert np.allclose(got["explained"][:8], values / np.trace(away.T @ away / n))
     if got["vec_id"].is_unique or scale == "sf0.001":
         want = np.abs(away @ vectors / np.sqrt(values))[order]
