@@ -249,12 +249,12 @@ def _contents(least: int):
                     if p["crowded"]:
                         at = np.arange(len(content) - least + 1)
                         windows = span_hashes(np.frombuffer(content, dtype=np.uint8), at, at + least).view(np.int64)
-                        rows += [(p["key"], p["piece"], p["copies"], None, k, w) for k, w in enumerate(windows.tolist())]
+                        rows += [(p["key"], p["piece"], p["copies"], None, k, window)
+                                 for k, window in enumerate(windows.tolist())]
                     else:
                         rows.append((p["key"], p["piece"], p["copies"], content, None, None))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, pa.binary() if name == "content" else pa.int64()) for x, name in zip(zip(*rows), names)],
-                    names=names)
+                kinds = [pa.binary() if name == "content" else pa.int64() for name in names]
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=names)
     return found
 
 
@@ -269,14 +269,16 @@ def _same(left: DataFrame, right: DataFrame) -> Column:
 def _shared_pieces(documents: DataFrame, least: int, most: int) -> tuple[DataFrame, DataFrame]:
     """All pieces whose anchor occurs again, and the contents of the different ones among them."""
     found = stored(documents.mapInArrow(_found_pieces(least), _PIECE), "pieces")
-    again = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # Written first, so that Spark can split the join at a frequent anchor.
+    again = stored(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "anchors")
     shared = stored(found.join(again, "key", "left_semi"), "shared-pieces")
     first = F.min(F.struct("doc_id", "text_key", "start", "size")).alias("at")
     different = stored(shared.groupBy("key", "piece").agg(F.count(F.lit(1)).alias("copies"), first), "different-pieces")
     crowded = (different.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
                .select("key", (F.col("n") > most).alias("crowded")).where("crowded"))
     wanted = (different.join(crowded, "key", "left").groupBy("at.doc_id", "at.text_key")
-              .agg(F.collect_list(F.struct("key", "piece", "copies", "at.start", "at.size", "crowded")).alias("wanted")))
+              .agg(F.collect_list(F.struct("key", "piece", "copies", "at.start", "at.size", "crowded"))
+                   .alias("wanted")))
     contents = documents.join(wanted, _same(documents, wanted)).select("text", "wanted").mapInArrow(
         _contents(least), "key long, piece long, copies long, content binary, low long, window long")
     return shared, stored(contents, "piece-contents")
@@ -312,7 +314,7 @@ def _repeated_spans(documents: DataFrame, least: int, most: int) -> DataFrame:
     shared, contents = _shared_pieces(documents, least, most)
     parts = _by_anchor(contents).mapInArrow(_repeated_parts(least), "key long, piece long, low long, high long")
     windows = contents.where("content is null")
-    again = windows.groupBy("key", "window").agg(F.sum("copies").alias("n")).where("n > 1")
+    again = stored(windows.groupBy("key", "window").agg(F.sum("copies").alias("n")).where("n > 1"), "windows")
     parts = parts.union(windows.join(again, ["key", "window"], "left_semi")
                         .select("key", "piece", "low", (F.col("low") + least).alias("high")))
     return (shared.join(parts, ["key", "piece"]).groupBy("doc_id", "text_key")

@@ -235,7 +235,8 @@ def whiten(rows: DataFrame, vector: str = "embedding", identifier: str = "vec_id
             again = np.repeat(np.arange(len(at)), k)
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").take(pa.array(at[again])),
-                pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), len(at))), pa.array(np.full(len(again), n)), pa.array([str(x) for x in distance]).take(pa.array(again)),
+                pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), len(at))),
+                pa.array(np.full(len(again), n)), pa.array([str(x) for x in distance]).take(pa.array(again)),
                 pa.array(whitened(differences).reshape(-1)), pa.array(np.tile(explained, len(at))),
                 pa.array(np.full(len(again), error))], names=[f.split(" ")[0] for f in schema.split(", ")])
 
