@@ -8,7 +8,7 @@ whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.schemas import TRACK_COLUMN_NAMES
@@ -73,19 +73,12 @@ def track_play_profile(l: DataFrame) -> DataFrame:
                  F.sum(c.cast("decimal(38,0)") * c).alias("sum_sq")))
 
 
-def _within_bigint(value: Column) -> Column:
-    """A decimal as BIGINT; raises beyond its range, whatever the session's cast rules."""
-    return (F.when(value <= F.lit((1 << 63) - 1), value.cast("bigint"))
-            .when(value.isNotNull(), F.raise_error(F.concat(
-                F.lit("popularity score beyond BIGINT: "), value.cast("string"))).cast("bigint")))
-
-
 def music_with_stats(m: DataFrame, l: DataFrame,
                      profile: DataFrame | None = None) -> DataFrame:
     """``ms``: every clean track with total plays, listeners, plays per listener and score.
 
-    The score is plays times listeners. A score beyond BIGINT's range fails the
-    job; rankings and means of the score compute it exactly from its factors.
+    The score is plays times listeners, exact for any two BIGINT factors that a
+    38-digit product holds.
 
     Listening is aggregated per track before the join, so the join sees one
     row per track on each side; tracks without plays get zeros.
@@ -102,4 +95,5 @@ def music_with_stats(m: DataFrame, l: DataFrame,
         listeners.alias("unique_listeners"),
         F.when(listeners > 0, plays / listeners).otherwise(F.lit(0.0))
          .alias("avg_plays_per_user"),
-        _within_bigint(plays * listeners.cast("decimal(19,0)")).alias("popularity_score"))
+        (plays.cast("decimal(19,0)") * listeners.cast("decimal(19,0)")).cast("decimal(38,0)")
+        .alias("popularity_score"))

@@ -103,7 +103,7 @@ MS = """ms AS (
     CAST(coalesce(s.listeners, 0) AS BIGINT) AS unique_listeners,
     CASE WHEN coalesce(s.listeners, 0) > 0 THEN s.plays / s.listeners ELSE 0.0 END
       AS avg_plays_per_user,
-    CAST(coalesce(s.plays, 0) * coalesce(s.listeners, 0) AS BIGINT) AS popularity_score
+    CAST(coalesce(s.plays, 0) AS DECIMAL(38,0)) * coalesce(s.listeners, 0) AS popularity_score
   FROM m LEFT JOIN (
     SELECT track_id, sum(total_playcount) AS plays, count(DISTINCT user_id) AS listeners
     FROM l GROUP BY track_id) s ON m.track_id = s.track_id

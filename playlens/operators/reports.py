@@ -11,22 +11,20 @@ from pyspark.sql import types as T
 from playlens.functions import DATED_DECADES, round_half_up
 
 
-def popularity() -> Column:
-    """Plays times listeners, exact beyond the range of BIGINT."""
-    return F.col("total_plays").cast("decimal(19,0)") * F.col("unique_listeners").cast("decimal(19,0)")
-
-
 def overview_kpis(ms: DataFrame) -> DataFrame:
-    """Tracks, total plays, summed per-track listeners and mean popularity score."""
+    """Tracks, total plays, summed per-track listeners and mean popularity score.
+
+    The mean divides the exact sum, as a decimal's own mean keeps four places only.
+    """
     return ms.agg(F.count(F.lit(1)).alias("total_tracks"),
                   F.sum("total_plays").cast("bigint").alias("total_plays"),
                   F.sum("unique_listeners").cast("bigint").alias("total_listeners"),
-                  F.avg(popularity()).cast("double").alias("avg_popularity"))
+                  (F.sum("popularity_score").cast("double") / F.count(F.lit(1))).alias("avg_popularity"))
 
 
 def top_by_popularity(ms: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` tracks with the highest popularity score, ranked by its exact value."""
-    return (ms.orderBy(popularity().desc(), F.col("track_id").asc())
+    """The ``k`` tracks with the highest popularity score, ties by track id."""
+    return (ms.orderBy(F.col("popularity_score").desc(), F.col("track_id").asc())
             .limit(k)
             .select("track_id", "title", "artist", "total_plays", "unique_listeners",
                     "popularity_score"))

@@ -29,7 +29,8 @@ FROM m
 """
 
 ROCK_TRACKS_WITH_TEN_PLAYS = LAYERS + f"""
-SELECT {TRACK_COLS}, total_plays, unique_listeners, avg_plays_per_user, popularity_score
+SELECT {TRACK_COLS}, total_plays, unique_listeners, avg_plays_per_user,
+  CAST(popularity_score AS BIGINT) AS popularity_score
 FROM ms WHERE genre = 'rock' AND total_plays >= 10
   AND year BETWEEN (SELECT min(year) FILTER (WHERE year > 0) FROM m)
                AND (SELECT max(year) FILTER (WHERE year > 0) FROM m)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.operators import approx, charts, reports
 from playlens.operators.ingest import valid_listening_rows
@@ -33,11 +34,14 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_tracks(spark: SparkSession, data_dir: str, genre: str | None = "rock",
                    years: tuple[int, int] | None = None, min_plays: int = 10) -> DataFrame:
-    """Explorer matches, exported whole as CSV with a header and returned in explorer order."""
+    """Explorer matches, exported whole as CSV with a header and returned in explorer order.
+
+    The returned popularity score is a BIGINT; the exported one has no such limit.
+    """
     df = reports.explore_tracks(Layers(spark, data_dir).ms(), genre=genre, years=years,
                                 min_plays=min_plays)
     export_csv(df, join_path(default_root(spark), "exports", "explore_tracks_csv"))
-    return df
+    return df.withColumn("popularity_score", F.col("popularity_score").cast("bigint"))
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:

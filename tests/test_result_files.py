@@ -84,9 +84,13 @@ def test_the_greatest_hit_ranks_first(spark):
     ms = cleaning.music_with_stats(m, None, profile)
     assert [r.track_id for r in reports.top_by_popularity(ms).select("track_id").collect()] == ["hit", "b", "none"]
     assert reports.overview_kpis(ms).first().avg_popularity == pytest.approx((5e19 + 20) / 3)
-    with pytest.raises(PySparkException, match="beyond BIGINT"):
-        ms.select("popularity_score").collect()
-    assert sorted(r[0] for r in ms.where("track_id <> 'hit'").select("popularity_score").collect()) == [0, 20]
+    assert sorted(r[0] for r in ms.select("popularity_score").collect()) == [0, 20, 5 * 10 ** 19]
+
+
+def test_a_mean_score_keeps_all_its_places(spark):
+    ms = spark.createDataFrame([(1,), (0,), (0,)], "score int").selectExpr(
+        "cast(score as decimal(38,0)) as popularity_score", "1 as total_plays", "1 as unique_listeners")
+    assert reports.overview_kpis(ms).first().avg_popularity == 1 / 3
 
 
 def test_a_rating_beyond_int_fails(spark):
