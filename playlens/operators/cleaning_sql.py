@@ -84,3 +84,33 @@ UNION ALL SELECT 'music_clean', count(*) FROM m
 UNION ALL SELECT 'listening_clean', count(*) FROM l
 UNION ALL SELECT 'music_with_stats', count(*) FROM ms
 """
+
+# Deliveries in the order in which they began to land, and their rows that count.
+_DELIVERIES = LAYERS + f""",
+deliveries AS (
+  SELECT src_file, row_number() OVER (ORDER BY min(loaded_at), src_file) AS delivery
+  FROM listening_history GROUP BY src_file),
+counted AS (
+  SELECT delivery, src_file, user_id, track_id, {_COUNT} AS playcount
+  FROM listening_history JOIN deliveries USING (src_file)
+  WHERE user_id <> '' AND track_id <> '' AND user_id <> 'user_id' AND track_id <> 'track_id' AND ({_COUNT}) > 0)
+"""
+
+DELIVERY_CHANGES = _DELIVERIES + """,
+known AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, track_id ORDER BY delivery) = 1 AS first
+  FROM counted WHERE track_id IN (SELECT track_id FROM m))
+SELECT CAST(d.delivery AS INTEGER) AS delivery, d.src_file, count(DISTINCT track_id) AS tracks_changed,
+  CAST(coalesce(sum(playcount), 0) AS BIGINT) AS plays_added,
+  count(*) FILTER (WHERE first) AS listeners_added
+FROM deliveries d LEFT JOIN known USING (delivery) GROUP BY d.delivery, d.src_file ORDER BY d.delivery
+"""
+
+GROWN_ID_DICTIONARIES = _DELIVERIES + """,
+ids AS (
+  SELECT 'user' AS kind, user_id AS id, min((delivery, src_file)) AS first FROM counted GROUP BY user_id
+  UNION ALL SELECT 'track', track_id, min((delivery, src_file)) FROM counted GROUP BY track_id)
+SELECT kind, CAST(row_number() OVER (PARTITION BY kind ORDER BY first[1], id) - 1 AS INTEGER) AS idx, id,
+  first[2] AS first_file
+FROM ids
+"""

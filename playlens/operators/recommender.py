@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions import split_bucket
+from playlens.operators.product_search import top_products
 from playlens.session import checkpoint_dir
 
 # Row position inside a partition takes the low 33 bits of monotonically_increasing_id.
@@ -165,19 +166,27 @@ def evaluate_predictions(predictions: DataFrame) -> DataFrame:
     return one.unpivot([], ["RMSE", "MAE"], "metric", "value")
 
 
+def _lists(found: DataFrame, key: str, other: str) -> DataFrame:
+    """One row for each ``key`` with its matches as a list, best first."""
+    ranked = F.sort_array(F.collect_list(F.struct("position", "other", "score")))
+    return found.groupBy(F.col("id").alias(key)).agg(F.transform(ranked, lambda x: F.struct(
+        x["other"].alias(other), x["score"].alias("rating"))).alias("recommendations"))
+
+
 def recommend_for_users(model: ALSModel, k: int = 10) -> DataFrame:
     """Top ``k`` items by score for every trained user (played items not excluded)."""
-    return model.recommendForAllUsers(k)
+    return _lists(top_products(model.userFactors, model.itemFactors, k), "user", "item")
 
 
 def recommend_for_items(model: ALSModel, k: int = 10) -> DataFrame:
     """Top ``k`` users by score for every trained item."""
-    return model.recommendForAllItems(k)
+    return _lists(top_products(model.itemFactors, model.userFactors, k), "item", "user")
 
 
 def recommend_for_subset(model: ALSModel, users: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` items for the users in ``users`` (a ``user`` column)."""
-    return model.recommendForUserSubset(users.select("user").distinct(), k)
+    chosen = model.userFactors.join(users.select(F.col("user").alias("id")).distinct(), "id")
+    return _lists(top_products(chosen, model.itemFactors, k), "user", "item")
 
 
 def explode_recommendations(recs: DataFrame, key: str = "user", other: str = "item") -> DataFrame:
@@ -220,24 +229,12 @@ def first_users(factors_users: DataFrame, ids: Sequence[int]) -> DataFrame:
             .select(F.col("id").alias("user")))
 
 
-def recommend_unplayed(model: ALSModel, ratings: DataFrame, k: int = 10) -> DataFrame:
-    """Each trained user's ``k`` best items that aren't in ``ratings`` for them: user, item, score, position.
-
-    A user with ``n`` ratings needs no more than the ``k + n`` best items. Users
-    are taken in groups by the next power of two of ``n``, so lists stay in
-    proportion to the ratings.
-    """
-    played = ratings.groupBy("user").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("_power"))
-    played = (model.userFactors.select(F.col("id").alias("user")).join(played, "user", "left")
-              .select("user", F.coalesce("_power", F.lit(0)).alias("_power")).persist())
-    found = None
-    for power in sorted(r["_power"] for r in played.select("_power").distinct().collect()):
-        users = played.where(F.col("_power") == power)
-        some = explode_recommendations(recommend_for_subset(model, users, k + 2 ** power))
-        some = some.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-        found = some if found is None else found.union(some)
-    position = F.row_number().over(Window.partitionBy("user").orderBy(F.col("score").desc(), "item"))
-    return found.withColumn("position", position).where(F.col("position") <= k)
+def recommend_unplayed(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame,
+                       k: int = 10) -> DataFrame:
+    """Each user's ``k`` best items that aren't in ``ratings`` for them: user, item, score, position."""
+    played = ratings.groupBy(F.col("user").alias("id")).agg(F.collect_set("item").alias("seen"))
+    return top_products(user_factors.join(played, "id", "left"), item_factors, k).select(
+        F.col("id").alias("user"), F.col("other").alias("item"), "score", "position")
 
 
 def tune_als(train: DataFrame, ranks: Sequence[int] = (10, 20), regs: Sequence[float] = (0.01, 0.1),

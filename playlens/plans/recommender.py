@@ -181,7 +181,8 @@ def save_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 def listener_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trained listener's ten best tracks not yet played, with ids, title and artist."""
     run = _run_for(spark, data_dir)
-    best = rec.recommend_unplayed(run.model, read_table(spark, run.path("ratings")), 10)
+    best = rec.recommend_unplayed(run.model.userFactors, run.model.itemFactors,
+                                  read_table(spark, run.path("ratings")), 10)
     named = (best.join(run.users, best["user"] == run.users["user_idx"])
              .join(run.tracks, best["item"] == run.tracks["track_idx"])
              .join(run.layers.m().select("track_id", "title", "artist"), "track_id", "left")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -53,6 +55,17 @@ def read_table(spark: SparkSession, path: str, skip_corrupt: bool = False) -> Da
     return reader.parquet(path)
 
 
+@contextmanager
+def discarded_after(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path of a new folder in ``parent`` that is removed at the end of the block."""
+    folder = join_path(parent, uuid.uuid4().hex)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Leave a marker at ``path``, complete once its ``_SUCCESS`` file is there."""
     spark.range(1).coalesce(1).write.mode("overwrite").json(path)

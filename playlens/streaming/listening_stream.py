@@ -4,8 +4,8 @@ The listening staging rows are read as a file stream. Each micro-batch is
 validated with the same rules as the batch cleaning: rejected rows go to a
 quarantine table and the sums of valid counts become a part of the totals.
 Structured Streaming's checkpoint records which input files each batch read, and
-every write of batch N replaces what batch N wrote before, so a restart neither
-loses nor double-counts rows.
+a batch that is run again changes nothing, so a restart neither loses nor
+double-counts rows.
 """
 
 from __future__ import annotations

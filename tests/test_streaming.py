@@ -10,12 +10,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from compare import data_dir
+from compare import assert_same_rows, data_dir, duckdb_result
 from playlens.operators import cleaning, ingest
+from playlens.operators.cleaning_sql import DELIVERY_CHANGES
 from playlens.plans import streams
 from playlens.plans.layers import Layers
 from playlens.schemas import LISTENING_HISTORY_SCHEMA
-from playlens.streaming.incremental import merge_deliveries
+from playlens.streaming.incremental import TrackStatistics, merge_deliveries
 from playlens.streaming.listening_stream import ListeningStreamTables, apply_batch, run_listening_stream
 from playlens.streaming.parts import PartedTotals
 
@@ -107,3 +108,69 @@ def test_incremental_merge_survives_an_interrupted_delivery(spark, history, file
     PartedTotals(spark, os.path.join(root, "listening_clean")).put(one)
     assert _rows(merge_deliveries(spark, history, root)) == expected
     assert _rows(merge_deliveries(spark, history, root)) == expected
+
+
+def test_parts_stay_few_and_a_stopped_merge_loses_nothing(spark, scratch_dir, monkeypatch):
+    totals = PartedTotals(spark, os.path.join(_fresh(scratch_dir), "totals"))
+
+    def deliver(i):
+        rows = spark.createDataFrame([(f"T{k}", f"u{i}", "2", "f", None) for k in range(3)], LISTENING_HISTORY_SCHEMA)
+        totals.put(rows.withColumn("part", F.lit(f"d{i}")))
+
+    for i in range(9):
+        deliver(i)
+    assert len(totals.parts()) <= 4 and totals.totals().count() == 27
+    with monkeypatch.context() as stopped:
+        stopped.setattr(totals, "combine", lambda rows: rows.where(F.raise_error(F.lit("stopped")).isNull()))
+        with pytest.raises(Exception, match="stopped"):
+            for i in range(9, 13):
+                deliver(i)
+    for i in range(13):
+        deliver(i)
+    assert totals.totals().count() == 39 and totals.log().count() == 13
+    assert totals.totals().agg(F.sum("total_playcount")).first()[0] == 78
+
+
+def _statistics(spark, m, root):
+    found = TrackStatistics(spark, root)
+    return _stats_rows(cleaning.music_with_stats(m, None, found.profile()))
+
+
+def _stats_rows(ms):
+    return sorted(map(tuple, ms.select("track_id", "total_plays", "unique_listeners", "popularity_score").collect()))
+
+
+def test_statistics_equal_a_rebuild_after_each_delivery(spark, history, files, scratch_dir):
+    root, m = _fresh(scratch_dir), Layers(spark, data_dir("odd")).m().cache()
+    landed = {r.src_file: r.at for r in history.groupBy("src_file").agg(F.min("loaded_at").alias("at")).collect()}
+    order = sorted(files, key=lambda name: (landed[name], name))
+    steps = [order[:1], order[:2], order]
+    earlier = []
+    for step in steps:
+        so_far = history.where(F.col("src_file").isin(step))
+        TrackStatistics(spark, root).apply(so_far, m)
+        rebuilt = cleaning.music_with_stats(m, cleaning.clean_listening(ingest.ingest_listening(so_far)))
+        assert _statistics(spark, m, root) == _stats_rows(rebuilt)
+        log = sorted(map(tuple, TrackStatistics(spark, root).log().collect()))
+        assert [row[1] for row in log] == step and log[:len(earlier)] == earlier
+        earlier = log
+    once = _fresh(scratch_dir)
+    TrackStatistics(spark, once).apply(history, m)
+    assert sorted(map(tuple, TrackStatistics(spark, once).log().collect())) == earlier
+
+
+def test_statistics_survive_a_stop_between_their_tables(spark, history, files, scratch_dir, monkeypatch):
+    root, m = _fresh(scratch_dir), Layers(spark, data_dir("odd")).m().cache()
+    stopped = TrackStatistics(spark, root)
+    monkeypatch.setattr(stopped.totals, "add", lambda rows, log: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError, match="stopped"):
+        stopped.apply(history.where(F.col("src_file").isin(files[:3])), m)
+    TrackStatistics(spark, root).apply(history, m)
+    assert _statistics(spark, m, root) == _stats_rows(
+        cleaning.music_with_stats(m, cleaning.clean_listening(ingest.ingest_listening(history))))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_refreshed_statistics_match_the_reference_sql(spark, scale):
+    assert_same_rows(streams.refresh_stats(spark, data_dir(scale)).toPandas(),
+                     duckdb_result(data_dir(scale), DELIVERY_CHANGES), ordered=True)
