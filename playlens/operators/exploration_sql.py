@@ -134,3 +134,17 @@ UNION ALL SELECT 'Genres identified',
   CAST(count(DISTINCT genre) FILTER (WHERE genre <> 'unknown') AS VARCHAR) FROM m
 UNION ALL SELECT 'Artists identified', CAST(count(DISTINCT artist) AS VARCHAR) FROM m
 """
+
+SIMILAR_ARTISTS = LAYERS + """,
+fans AS (SELECT DISTINCT artist, user_id FROM l JOIN m USING (track_id) WHERE artist <> ''),
+sizes AS (SELECT artist, count(*) AS n FROM fans GROUP BY artist),
+pairs AS (
+  SELECT a.artist, b.artist AS similar_artist, count(*) AS common_listeners
+  FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.artist <> b.artist GROUP BY 1, 2),
+ranked AS (
+  SELECT p.*, common_listeners / (s.n + o.n - common_listeners) AS similarity
+  FROM pairs p JOIN sizes s ON s.artist = p.artist JOIN sizes o ON o.artist = p.similar_artist)
+SELECT artist, CAST(row_number() OVER (PARTITION BY artist ORDER BY similarity DESC, similar_artist) AS INTEGER)
+    AS position, similar_artist, common_listeners, similarity
+FROM ranked QUALIFY position <= 10
+"""

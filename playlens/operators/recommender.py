@@ -237,6 +237,38 @@ def recommend_unplayed(user_factors: DataFrame, item_factors: DataFrame, ratings
         F.col("id").alias("user"), F.col("other").alias("item"), "score", "position")
 
 
+def evaluate_rankings(model: ALSModel, train: DataFrame, test: DataFrame, k: int = 10) -> DataFrame:
+    """Two rows, ``model`` and ``popular``: how well lists of ``k`` items find the held-out ones.
+
+    Items that a user has in ``train`` are left out of the list. A user counts if the model knows the
+    user and at least one of the user's held-out items. ``popular`` lists the items with most rows
+    in ``train``.
+    """
+    users, items = model.userFactors, model.itemFactors
+    relevant = (test.select("user", "item").join(users.select(F.col("id").alias("user")), "user")
+                .join(items.select(F.col("id").alias("item")), "item"))
+    judged = relevant.groupBy("user").agg(F.count(F.lit(1)).alias("relevant"))
+    queries = users.join(judged.select(F.col("user").alias("id")), "id")
+    # Ranks as scores: the most frequent item has the highest.
+    ranks = index_ids(train, "item", "place").select(
+        F.col("item").alias("id"), F.array(-F.col("place").cast("float")).alias("features"))
+    anyone = queries.withColumn("features", F.array(F.lit(1.0).cast("float")))
+    lists = {"model": recommend_unplayed(queries, items, train, k), "popular": recommend_unplayed(anyone, ranks, train, k)}
+    known, rows = items.count(), None
+    for method, chosen in lists.items():
+        hits = (chosen.join(relevant.withColumn("hit", F.lit(1)), ["user", "item"], "left").groupBy("user")
+                .agg(F.count("hit").alias("hits")))
+        figures = judged.join(hits, "user", "left").na.fill(0, ["hits"]).agg(
+            F.count(F.lit(1)).alias("users"), F.avg(F.col("hits") / k).alias("precision"),
+            F.avg(F.col("hits") / F.col("relevant")).alias("recall"),
+            F.avg((F.col("hits") > 0).cast("double")).alias("hit_rate"))
+        covered = chosen.select("item").distinct().count()
+        row = figures.select(F.lit(method).alias("method"), "users", "precision", "recall", "hit_rate",
+                             F.when(F.col("users") > 0, F.lit(covered / max(known, 1))).alias("coverage"))
+        rows = row if rows is None else rows.union(row)
+    return rows
+
+
 def tune_als(train: DataFrame, ranks: Sequence[int] = (10, 20), regs: Sequence[float] = (0.01, 0.1),
              folds: int = 3, seed: int = 42) -> list[tuple[int, float, float]]:
     """Mean RMSE over ``folds`` for each (rank, regularisation), best first.

@@ -34,8 +34,8 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for left, right in zip(batch.column("left_block"), batch.column("right_block")):
             a, b = left.values.to_numpy().astype(np.int64), right.values.to_numpy().astype(np.int64)
             low, high = np.minimum(a[:, None], b), np.maximum(a[:, None], b)
-            one = a is b or np.array_equal(a, b)
-            waiting.append(((low << 32) | high)[np.less.outer(a, b) if one else np.ones(low.shape, dtype=bool)])
+            pairs = (low << 32) | high
+            waiting.append(pairs[np.less.outer(a, b)] if np.array_equal(a, b) else pairs.reshape(-1))
             size += len(waiting[-1])
             if size >= PAIRS:
                 yield counted()
@@ -51,15 +51,16 @@ def similar_artists(listeners: DataFrame, artists: DataFrame, k: int = 10) -> Da
     and ``artist``. The share is that of the listeners of either or both. Ties go to the
     artist that comes first by name; artists without a common listener are left out.
     """
-    # Deals each listener's artists into blocks of BLOCK or fewer on average; heavy listeners get more blocks.
-    sizes = listeners.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = listeners.join(sizes.where("blocks > 1"), "user_id", "left").select(
-        "user_id", "artist_id", F.coalesce(F.pmod(F.hash("artist_id"), F.col("blocks")), F.lit(0)).alias("block"))
-    blocks = placed.groupBy("user_id", "block").agg(F.sort_array(F.collect_list("artist_id")).alias("members"))
-    left = blocks.select("user_id", F.col("block").alias("left_no"), F.col("members").alias("left_block"))
-    right = blocks.select("user_id", F.col("block").alias("right_no"), F.col("members").alias("right_block"))
-    common = (left.join(right, "user_id").where("left_no <= right_no").select("left_block", "right_block")
-              .mapInArrow(_pairs, "low long, high long, common long")
+    members = listeners.groupBy("user_id").agg(F.sort_array(F.collect_list("artist_id")).alias("members"))
+    light = members.where(F.size("members") <= BLOCK).select(
+        F.col("members").alias("left_block"), F.col("members").alias("right_block"))
+    cuts = F.transform(F.sequence(F.lit(1), F.size("members"), F.lit(BLOCK)), lambda at: F.slice("members", at, BLOCK))
+    heavy = members.where(F.size("members") > BLOCK).select("user_id", cuts.alias("blocks"))
+    left = heavy.select("user_id", "blocks", F.posexplode("blocks").alias("left_no", "left_block"))
+    pairs = left.select("user_id", "left_no", "left_block", F.posexplode("blocks").alias("right_no", "right_block"))
+    heavy = (pairs.where("left_no <= right_no").repartition("user_id", "left_no", "right_no")
+             .select("left_block", "right_block"))
+    common = (light.union(heavy).mapInArrow(_pairs, "low long, high long, common long")
               .groupBy("low", "high").agg(F.sum("common").alias("common_listeners")))
     totals = listeners.groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
     named = artists.join(totals, "artist_id").select("artist_id", "artist", "listeners")

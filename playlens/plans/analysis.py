@@ -7,8 +7,10 @@ Tables whose job writes them are written under ``<root>/analysis`` or
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlens.operators import exploration, trends
+from playlens.operators import exploration, similar_artists as audiences, trends
+from playlens.operators.recommender import index_ids
 from playlens.plans.layers import Layers, default_root, kept_layers, persist
 from playlens.session import join_path
 
@@ -60,6 +62,15 @@ def top_artists_active_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.top_artists_active_years(artist_popularity(spark, data_dir))
 
 
+def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each artist the ten with the highest share of common listeners."""
+    layers = kept_layers(spark, data_dir)
+    known = layers.m().where(F.col("artist") != "").select("track_id", "artist")
+    artists = index_ids(known, "artist", "artist_id")
+    listeners = (layers.l().join(known.join(artists, "artist"), "track_id").select("user_id", "artist_id").distinct())
+    return audiences.similar_artists(listeners, artists, k=10)
+
+
 def user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener: distinct tracks, total plays, mean and largest per-track count."""
     df = exploration.user_behavior(Layers(spark, data_dir).l())

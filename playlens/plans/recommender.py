@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import recommender as rec
+from playlens.operators.fold_in import fold_in
 from playlens.plans.layers import Layers, default_root, kept_layers, persist
 from playlens.session import checkpoint_dir, join_path
 from playlens.sources.tables import read_table
@@ -178,16 +179,37 @@ def save_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.mapping_rows(users, tracks)
 
 
+def _named(run: RecommenderRun, best: DataFrame, name: str) -> DataFrame:
+    """Write recommendations with original ids, titles and artists."""
+    named = (best.join(run.users, best["user"] == run.users["user_idx"])
+             .join(run.tracks, best["item"] == run.tracks["track_idx"])
+             .join(run.layers.m().select("track_id", "title", "artist"), "track_id", "left")
+             .select("user_id", "position", "track_id", "title", "artist", "score"))
+    return persist(run.spark, named, _out(run.spark, "recommendations", name))
+
+
 def listener_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trained listener's ten best tracks not yet played, with ids, title and artist."""
     run = _run_for(spark, data_dir)
     best = rec.recommend_unplayed(run.model.userFactors, run.model.itemFactors,
                                   read_table(spark, run.path("ratings")), 10)
-    named = (best.join(run.users, best["user"] == run.users["user_idx"])
-             .join(run.tracks, best["item"] == run.tracks["track_idx"])
-             .join(run.layers.m().select("track_id", "title", "artist"), "track_id", "left")
-             .select("user_id", "position", "track_id", "title", "artist", "score"))
-    return persist(spark, named, _out(spark, "recommendations", "listener_recommendations"))
+    return _named(run, best, "listener_recommendations")
+
+
+def new_listener_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best unplayed tracks for each listener that the saved model doesn't know, without a new fit."""
+    run = _run_for(spark, data_dir)
+    model, ratings = run.reload_model(), read_table(spark, run.path("ratings"))
+    new = ratings.join(model.userFactors.select(F.col("id").alias("user")), "user", "left_anti")
+    factors = persist(spark, fold_in(new, model.itemFactors, reg=0.1), _out(spark, "recommender", "new_user_factors"))
+    return _named(run, rec.recommend_unplayed(factors, model.itemFactors, new, 10), "new_listener_recommendations")
+
+
+def ranking_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model's lists find held-out plays, beside those of the most popular tracks."""
+    run = _run_for(spark, data_dir)
+    return persist(spark, rec.evaluate_rankings(run.model, run.train, run.test),
+                   _out(spark, "metrics", "ranking_evaluation"), single_file=True)
 
 
 def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
