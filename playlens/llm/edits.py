@@ -34,6 +34,7 @@ PERSONAL = (
 
 Edit = tuple[int, int, bytes]
 
+_PIECES = ("text", "piece_bytes", "piece_tokens")
 _COUNTS = "doc_id long, n_tokens long, n_edits long, n_tokens_after long, bytes_encoded_again long"
 
 
@@ -50,6 +51,11 @@ class TokenTree:
         for node in range(self.width - 1, 0, -1):
             self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
 
+    def leaves(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes and tokens of all pieces, from which the tree can be made again."""
+        sizes, tokens = zip(*self.segments)
+        return np.concatenate(sizes), np.concatenate(tokens)
+
     @property
     def tokens(self) -> int:
         return int(self.sums[1, 1])
@@ -77,7 +83,12 @@ class TokenTree:
 
 
 def _counted_pieces(encoder: PieceEncoder, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and tokens of each piece of one text."""
+    """Bytes and tokens of each piece of one text. An added token is a piece of its own."""
+    if any(token in text for token in encoder.added):
+        found = []
+        for i, part in enumerate(re.split(b"(" + b"|".join(map(re.escape, encoder.added)) + b")", text)):
+            found.append((np.array([len(part)]), np.array([1])) if i % 2 else _counted_pieces(encoder, part))
+        return np.concatenate([sizes for sizes, _ in found]), np.concatenate([tokens for _, tokens in found])
     data, offsets = np.frombuffer(text, np.uint8), np.array([0, len(text)])
     start, strange = pieces(data, offsets)
     if strange.any():
@@ -125,6 +136,7 @@ def _with_pieces(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[
     for batch in batches:
         for first, last, data, offsets in text_runs(batch.column("text")):
             start, strange = pieces(data, offsets)
+            strange |= encoder.with_added(data, offsets)
             end = np.append(start[1:], len(data))
             owner = np.searchsorted(offsets, start, side="right") - 1
             plain = ~strange[owner]
@@ -162,11 +174,12 @@ def _replacements(text: bytes, rules: Sequence[tuple[re.Pattern, bytes]]) -> lis
 
 
 def _edited(batches: Iterator[pa.RecordBatch], tokenizer: str,
-            rules: Sequence[tuple[bytes, bytes]]) -> Iterator[pa.RecordBatch]:
+            rules: Sequence[tuple[bytes, bytes]], keep: bool = False) -> Iterator[pa.RecordBatch]:
     encoder, compiled = piece_encoder(tokenizer), [(re.compile(pattern), new) for pattern, new in rules]
     for batch in batches:
-        counts = []
-        for text, sizes, tokens in zip(*(batch.column(k) for k in ("text", "piece_bytes", "piece_tokens"))):
+        counts, kept = [], []
+        for text, sizes, tokens in zip(*(batch.column(k) for k in _PIECES)):
+            kept.append((text.as_py(), sizes.as_py(), tokens.as_py()) if keep else ())
             tokens = np.frombuffer(tokens.as_buffer(), "<u4").astype(np.int64)
             before, again = int(tokens.sum()), 0
             edits = _replacements(raw := text.as_buffer().to_pybytes(), compiled) if text.is_valid else []
@@ -175,22 +188,28 @@ def _edited(batches: Iterator[pa.RecordBatch], tokenizer: str,
                 tree, now = TokenTree(np.frombuffer(sizes.as_buffer(), "<u4").astype(np.int64), tokens), bytearray(raw)
                 again = sum(apply_edit(tree, now, edit, encoder) for edit in edits)
                 after = tree.tokens
+                kept[-1] = (now.decode(), *(x.astype("<u4").tobytes() for x in tree.leaves())) if keep else ()
             counts.append((before, len(edits), after, again))
         columns = np.array(counts, dtype=np.int64).reshape(-1, 4).T
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)],
-                                         names=["doc_id", "n_tokens", "n_edits", "n_tokens_after", "bytes_encoded_again"])
+        kinds = (pa.string(), pa.binary(), pa.binary())
+        more = [pa.array([row[k] for row in kept], kind) for k, kind in enumerate(kinds)] if keep else []
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *map(pa.array, columns), *more],
+            names=["doc_id", "n_tokens", "n_edits", "n_tokens_after", "bytes_encoded_again", *_PIECES[:len(more)]])
 
 
 def count_after_replacing(counted: DataFrame, rules: Sequence[tuple[bytes, bytes]] = PERSONAL,
-                          tokenizer: str | None = None) -> DataFrame:
+                          tokenizer: str | None = None, keep: bool = False) -> DataFrame:
     """Token counts of texts before and after replacing what matches ``rules``.
 
     ``counted`` comes from ``count_pieces``. Rules are pairs of a byte pattern and
     its replacement. Also returns the number of edits and how many bytes had to be
-    encoded again for them.
+    encoded again for them. With ``keep``, the edited texts and their pieces come along,
+    so that the next edits can start from these instead of whole texts.
     """
-    return counted.mapInArrow(partial(_edited, tokenizer=tokenizer or tokenizer_file(), rules=tuple(rules)),
-                              _COUNTS)
+    return counted.mapInArrow(
+        partial(_edited, tokenizer=tokenizer or tokenizer_file(), rules=tuple(rules), keep=keep),
+        _COUNTS + (", text string, piece_bytes binary, piece_tokens binary" if keep else ""))
 
 
 def _counted_and_edited(batches: Iterator[pa.RecordBatch], tokenizer: str,

@@ -138,7 +138,7 @@ class PieceEncoder:
             self._learn(data, start[at[new]], end[at[new]])
         return self.sizes[rows][codes], self.begins[rows][codes], self.ids
 
-    def _with_added(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def with_added(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Which texts hold the string of an added token, which is a single id and no piece."""
         found, raw = np.zeros(len(offsets) - 1, dtype=bool), data.tobytes()
         for token in self.added:
@@ -152,7 +152,7 @@ class PieceEncoder:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
         start, strange = pieces(data, offsets)
-        strange |= self._with_added(data, offsets)
+        strange |= self.with_added(data, offsets)
         end = np.append(start[1:], len(data))
         owner = np.searchsorted(offsets, start, side="right") - 1
         if strange.any():

@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -33,9 +34,11 @@ _CODE = re.compile(r"<!--.*?(?:-->|\Z)|(<(script|style)\b[^>]*>).*?(?:</\2\s*>|\
 _BLOCK = re.compile(r"<(?:/?(?:p|div|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|main|aside|"
                     r"blockquote|pre|form|dl|dt|dd|body|html)|br|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z][^>]*>|<[!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"<(a|area|img|link|iframe|script)\b[^>]*?\s(href|src)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([\w-]+)", re.I)
+_TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title\s*>|\Z)", re.S | re.I)
+_LINKING = re.compile(r"<(a|area|img|link|iframe|script|html)(?=[\s/])", re.I)
+_ATTRIBUTE = re.compile(r"[\s/]*([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_OPENED = re.compile(r"<[a-zA-Z/!?]")
+_CHUNK = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\r\n]*\r?\n")
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 
@@ -78,24 +81,74 @@ def _decoded(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", "replace")
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The content of a chunked body; a body that isn't in chunks stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length
+    return b"".join(parts) if parts else body
+
+
+def _unpacked(body: bytes, encodings: str) -> bytes:
+    """A compressed body's content, as far as it goes; one that isn't compressed after all stays as it is."""
+    for encoding in reversed([x.strip().lower() for x in encodings.split(",")]):
+        if encoding not in ("gzip", "x-gzip", "deflate"):
+            continue
+        for window in (47, -15):  # with a head of either kind, or none
+            reader, parts, rest = zlib.decompressobj(window), [], body
+            try:
+                while rest:
+                    parts.append(reader.decompress(rest))
+                    rest = reader.unused_data
+                    reader = zlib.decompressobj(window)
+            except zlib.error:
+                pass
+            if any(parts):
+                body = b"".join(parts)
+                break
+    return body
+
+
+def _tags(page: str) -> Iterator[tuple[str, dict[str, str]]]:
+    """Tags that can hold a link or the page's language, with their attributes; reads each character once."""
+    at = 0
+    while tag := _LINKING.search(page, at):
+        at, attributes = tag.end(), {}
+        while found := _ATTRIBUTE.match(page, at):
+            attributes.setdefault(found[1].lower(), found[2] or found[3] or found[4] or "")
+            at = found.end()
+        yield tag[1].lower(), attributes
+
+
 def plain_text(page: str) -> str:
     """What a reader sees of an HTML page, a line for each block of text."""
-    text = _TAG.sub("", _BLOCK.sub("\n", _UNSEEN.sub(" ", page)))
+    text = _UNSEEN.sub(" ", page)
+    closed = text.rfind(">") + 1  # no tag ends after this, so none is looked for
+    text = _TAG.sub("", _BLOCK.sub("\n", text[:closed])) + _OPENED.split(text[closed:], maxsplit=1)[0]
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
 def page_facts(page: str, address: str) -> list[tuple[str, str]]:
     """Title, language and links of an HTML page; links are absolute, each once."""
-    facts = [(name, " ".join(html.unescape(found[1]).split()))
-             for name, pattern in (("title", _TITLE), ("language", _LANGUAGE)) if (found := pattern.search(page))]
-    links = {}
-    for tag, attribute, *values in _LINK.findall(_CODE.sub(r"\1 ", page)):
-        try:
-            links[urljoin(address, html.unescape("".join(values)).strip()), f"{tag.lower()}/@{attribute.lower()}"] = None
-        except ValueError:  # an address that can't be one
+    page = page[:page.rfind(">") + 1]
+    facts = [("title", " ".join(html.unescape(found[1]).split()))] if (found := _TITLE.search(page)) else []
+    links, language = {}, None
+    for tag, attributes in _tags(_CODE.sub(r"\1 ", page)):
+        if tag == "html":
+            language = language or attributes.get("lang")
             continue
-    return facts + [("outlink", f"{link} {at}") for link, at in links]
+        for name in attributes.keys() & {"href", "src"}:
+            try:
+                link = urljoin(address, html.unescape(attributes[name]).strip())
+            except ValueError:  # an address that can't be one
+                continue
+            links[link, f"{tag}/@{name}"] = None
+    return facts + [("language", language)] * bool(language) + [("outlink", f"{link} {at}") for link, at in links]
 
 
 def derived(record: bytes) -> list[tuple]:
@@ -108,10 +161,13 @@ def derived(record: bytes) -> list[tuple]:
     status, http, body = split_head(message)
     kind, source = _header(http, "content-type") or "", _header(headers, "warc-record-id") or ""
     address = _header(headers, "warc-target-uri") or ""
-    is_page = "html" in kind.lower() or not kind and b"<html" in body[:1024].lower()
-    text = _decoded(body, kind) if is_page or kind.lower().startswith("text/") else None
+    content = _unchunked(body) if "chunked" in (_header(http, "transfer-encoding") or "").lower() else body
+    content = _unpacked(content, _header(http, "content-encoding") or "")
+    is_page = "html" in kind.lower() or not kind and b"<html" in content[:1024].lower()
+    text = _decoded(content, kind) if is_page or kind.lower().startswith("text/") else None
     facts = [("http-status", " ".join(status.split()[1:2])), ("http-content-type", kind),
-             *(page_facts(text, address) if is_page else [])]
+             *(("http-header", f"{name}: {value}") for name, value in http.items()
+               if name.lower() != "content-type"), *(page_facts(text, address) if is_page else [])]
     blocks = [("metadata", "application/warc-fields",
                "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in facts if value))]
     if text is not None:
@@ -133,6 +189,7 @@ def _derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def derive_records(records: DataFrame) -> DataFrame:
     """Metadata and conversion records of all responses in ``record``, a column of whole WARC records.
 
+    Bodies are taken out of chunks and gzip or deflate compression first.
     ``refers_to`` is the response's id, ``source_headers`` its WARC headers and
     ``source_payload_digest`` the digest it came with, or that of its body.
     Responses that aren't text have a metadata record alone. Null, broken and
@@ -143,12 +200,14 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def record_bytes(row: dict) -> bytes:
-    """A derived record as it stands in a WARC file."""
+    """A derived record as it stands in a WARC file; fields of its source have names with ``Source-``."""
     block = row["block"].encode()
     headers = {
         "WARC-Type": row["record_type"], "WARC-Record-ID": row["record_id"], "WARC-Refers-To": row["refers_to"],
         "WARC-Target-URI": row["target_uri"], "WARC-Date": row["warc_date"], "Content-Type": row["content_type"],
         "WARC-Block-Digest": row["block_digest"], "Content-Length": str(len(block)),
+        **{f"Source-{name}": value for name, value in dict(row["source_headers"]).items()},
+        "Source-WARC-Payload-Digest": row["source_payload_digest"],
     }
     head = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value)
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"

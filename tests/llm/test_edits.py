@@ -14,14 +14,13 @@ from playlens.llm import edits
 from playlens.llm.storage import read_documents
 from playlens.llm.tokens import PieceEncoder, tokenizer_file
 
-PARTS = ["'", "s", "re", "ll", " ", "   ", "\n", "\n\n", "word", " other", "É", "12", "!?", "'ve", "漢", "\xa0"]
+PARTS = ["'", "s", "re", "ll", " ", "   ", "\n", "\n\n", "word", " other", "É", "12", "!?", "'ve", "漢", "\xa0", "<|endoftext|>", "<|endof",
+         "text|>"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_str(tokenizer_file())
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_str(tokenizer_file())
 
 
 @pytest.mark.parametrize("segment", [2, 64])
@@ -72,3 +71,19 @@ def test_odd_rows(spark, tokenizer):
     assert sum(r.n_tokens for r in got) == sum(len(tokenizer.encode(t or "", add_special_tokens=False).ids) for _, t in texts)
     assert edits.count_after_replacing(edits.count_pieces(df.where("false"))).collect() == []
     assert isinstance(got[0].n_tokens, int) and np.all([r.n_tokens_after >= 0 for r in got])
+
+
+def test_a_second_round_starts_from_stored_pieces(spark, tokenizer):
+    # Made-up texts, with an address and an added token.
+    texts = {1: "one<|endoftext|>two a@b.example " * 40, 2: None, 3: "ask a@b.example", 4: "nothing to do"}
+    counted = edits.count_pieces(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    rounds = [((rb"a@b.example", b"<|endof"),), ((rb"<\|endof ", b"<|endoftext|>"), (rb"two", b"2"))]
+    for rules in rounds:
+        counted = edits.count_after_replacing(counted, rules, keep=True).cache()
+        for r in counted.collect():
+            for pattern, new in rules:
+                texts[r.doc_id] = texts[r.doc_id] and re.sub(pattern.decode(), new.decode(), texts[r.doc_id])
+            assert r.text == texts[r.doc_id]
+            assert r.n_tokens_after == len(tokenizer.encode(r.text or "", add_special_tokens=False).ids)
+    again = {r.doc_id: r.bytes_encoded_again for r in counted.collect()}
+    assert again[4] == 0

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from playlens.llm.warc import derive_records, digest, record_bytes, split_head
+import gzip
+import time
+import zlib
+
+import pytest
+
+from playlens.llm.warc import derive_records, digest, page_facts, plain_text, record_bytes, split_head
 
 # A made-up page.
 PAGE = """<!DOCTYPE html><html lang="en"><head><title>Tea &amp; cake</title><style>p{}</style></head>
@@ -70,3 +76,37 @@ def test_odd_records(spark):
 def test_very_long_page(spark):
     rows = derive(spark, response(b"<p>word</p>" * 200_000))
     assert len(rows[1].block) == 5 * 200_000 - 1
+
+
+def _packed(headers: str, body: bytes) -> bytes:
+    return response(body, f"text/html\r\n{headers}")
+
+
+def test_bodies_as_they_were_sent(spark):
+    page = b"<html><p>Hello world</p>"
+    gzipped, raw = gzip.compress(page), zlib.compressobj(wbits=-15)
+    deflated = raw.compress(page) + raw.flush()
+    chunked = b"".join(b"%x;note=1\r\n%s\r\n" % (len(part), part) for part in (gzipped[:9], gzipped[9:])) + b"0\r\n\r\n"
+    rows = derive(spark, _packed("Content-Encoding: gzip", gzipped), _packed("Content-Encoding: deflate", deflated),
+                  _packed("Content-Encoding: deflate", zlib.compress(page)), _packed("Transfer-Encoding: chunked", page),
+                  _packed("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked),
+                  _packed("Content-Encoding: gzip", page), _packed("Content-Encoding: br", page))
+    assert [r.block for r in rows if r.record_type == "conversion"] == ["Hello world"] * 7
+    assert "http-header: Content-Encoding: gzip\r\n" in rows[0].block
+    assert rows[0].source_payload_digest == digest(gzipped)
+
+
+def test_written_records_keep_their_source(spark):
+    row = derive(spark, response(PAGE.encode(), more="WARC-IP-Address: 192.0.2.1\r\n"))[0]
+    _, headers, _ = split_head(record_bytes(row.asDict()))
+    assert headers["Source-WARC-IP-Address"] == "192.0.2.1"
+    assert headers["Source-WARC-Payload-Digest"] == digest(PAGE.encode())
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a href='", "<html ", "<title>", "</p", "<!--", "<script ", "<a b=\"", "< a"])
+def test_malformed_pages_take_time_in_proportion(part):
+    begin = time.monotonic()
+    for page in (part * (1_000_000 // len(part)), part * (1_000_000 // len(part)) + ">"):
+        plain_text(page)
+        page_facts(page, "http://site.example/")
+    assert time.monotonic() - begin < 20
