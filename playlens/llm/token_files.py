@@ -1,4 +1,4 @@
-"""Token-id files: documents in id order, compressed shard by shard with a Re-Pair grammar.
+"""Token-id files: documents in a given order, compressed shard by shard with a Re-Pair grammar.
 
 A file is a Parquet table with a row for each shard of consecutive documents:
 
@@ -20,12 +20,13 @@ Any document can be read by itself: its symbols and the rules suffice.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.grammar import Grammar, compress
@@ -61,8 +62,15 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.R
             shard += 1
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = None) -> None:
-    """Encode whole texts and write them to ``path``, in ascending order of ``doc_id``.
+def stored_order() -> list[Column]:
+    """The order in which the rows of a table read from files were written, as columns to sort by."""
+    name = F.col("_metadata.file_name")
+    return [F.length(name), name, F.col("_metadata.row_index")]
+
+
+def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = None,
+                      order: Sequence[Column] | None = None) -> None:
+    """Encode whole texts and write them to ``path``, in ascending order of ``doc_id`` or of ``order``.
 
     A null text counts as empty and has the end id alone; null ids come first,
     and rows that share an id are ordered by a hash of their text. ``tokenizer``
@@ -70,8 +78,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = N
     """
     spark = documents.sparkSession
     bound_batches(spark)
-    order = ["doc_id", "text_key"]
-    rows = (documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    places = {f"place_{i}": c for i, c in enumerate(order or [F.col("doc_id"), F.xxhash64("text")])}
+    order = list(places)
+    rows = (documents.select("doc_id", "text", *[c.alias(name) for name, c in places.items()])
             .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
             .sortWithinPartitions(*order).select("doc_id", "text", F.spark_partition_id().alias("part")))
     rows.mapInArrow(partial(_encoded, tokenizer=tokenizer or tokenizer_file()), _ROW).write.parquet(path)
@@ -97,9 +106,27 @@ def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "ids"])
 
 
-def read_token_ids(files: DataFrame) -> DataFrame:
-    """``doc_id`` and all ``ids`` of each document, with the end id."""
-    return files.mapInArrow(_decoded, "doc_id long, ids array<long>")
+def _some_decoded(batches: Iterator[pa.RecordBatch], wanted: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """Only the wanted documents, each from its own symbols."""
+    for x, ends, symbols, grammar in _shards(batches):
+        doc_ids = x["doc_ids"].values
+        begins = np.concatenate([[0], ends[:-1]])
+        for i in np.flatnonzero(pc.is_in(doc_ids, pa.array(wanted, pa.int64())).to_numpy(zero_copy_only=False)):
+            ids = grammar.expand(symbols[begins[i]:ends[i]])
+            yield pa.RecordBatch.from_arrays([doc_ids.slice(i, 1), pa.array([ids], pa.list_(pa.int64()))],
+                                             names=["doc_id", "ids"])
+
+
+def read_token_ids(files: DataFrame, doc_ids: Sequence[int] | None = None) -> DataFrame:
+    """``doc_id`` and all ``ids`` of each document, with the end id.
+
+    With ``doc_ids``, other documents aren't decoded.
+    """
+    if doc_ids is None:
+        return files.mapInArrow(_decoded, "doc_id long, ids array<long>")
+    wanted = F.array(*map(F.lit, doc_ids)).cast("array<long>")
+    return files.where(F.arrays_overlap("doc_ids", wanted)).mapInArrow(
+        partial(_some_decoded, wanted=list(doc_ids)), "doc_id long, ids array<long>")
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,5 +33,14 @@ def test_no_documents(spark):
     folder = data_dir("sf0.001")
     docs = read_documents(spark, folder).where("false")
     for _, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, folder)
+        docs = stored(stage(spark, docs, folder), "test")
     assert docs.collect() == []
+
+
+def test_token_files_keep_the_training_order(spark):
+    """The sources' shares of the token files change over time as those of the mixture do."""
+    documents = read_documents(spark, data_dir("sf0.01"))
+    mixed = stored(corpus_pipeline.source_mixing(spark, documents, ""), "test")
+    order = [r.doc_id for part in sorted(mixed.inputFiles()) for r in spark.read.parquet(part).collect()]
+    got = corpus_pipeline.token_output(spark, mixed, "").orderBy("start").collect()
+    assert [r.doc_id for r in got] == order and order != sorted(order)

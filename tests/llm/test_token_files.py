@@ -89,3 +89,13 @@ def test_odd_rows(spark, tokenizer):
     path = new_folder(spark, "token-files")
     write_token_files(df.where("false"), path)
     assert token_file_contents(spark.read.parquet(path)).collect() == []
+
+
+def test_single_documents_are_read_by_themselves(spark):
+    path = new_folder(spark, "token-files")
+    write_token_files(read_documents(spark, data_dir("sf0.001")), path)
+    files = spark.read.parquet(path)
+    everything = {r.doc_id: r.ids for r in read_token_ids(files).collect()}
+    wanted = [*sorted(everything)[::37], -5]
+    assert {r.doc_id: r.ids for r in read_token_ids(files, wanted).collect()} == {
+        i: everything[i] for i in wanted if i in everything}
