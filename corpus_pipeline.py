@@ -35,9 +35,12 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files; returns where each document stands in them."""
+    """Write token files in the order of training; returns where each document stands in them.
+
+    ``docs`` is the table that source mixing has written, whose rows stand in that order.
+    """
     path = new_folder(spark, "token-files")
-    token_files.write_token_files(docs, path)
+    token_files.write_token_files(docs, path, order=token_files.stored_order())
     return token_files.token_file_contents(spark.read.parquet(path))
 
 
