@@ -8,8 +8,9 @@ builds its result from them in one plan, writes it where the job writes it
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlens.operators import cleaning, ingest, profiling, reports
+from playlens.operators import cleaning, genres, ingest, profiling, reports
 from playlens.plans.layers import Layers, default_root, persist
 from playlens.session import join_path
 
@@ -65,6 +66,21 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return persist(spark, df, _out(spark, "audit", "delivery_audit"), order=["src_file"])
 
 
+def fill_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted genre for every track without one; the model and its accuracy are written too."""
+    root = default_root(spark)
+    m = Layers(spark, data_dir, root=root, keep=True).m()
+    learned, held_out = genres.split_known(m)
+    model = genres.train_genre_model(learned)
+    if model is None:
+        return spark.createDataFrame([], "track_id string, predicted_genre string, confidence double")
+    model.write().overwrite().save(join_path(root, "models", "genres"))
+    persist(spark, genres.genre_accuracy(genres.predict_genres(model, held_out), learned),
+            join_path(root, "metrics", "genre_accuracy"), single_file=True)
+    found = genres.predict_genres(model, m.where(F.col("genre") == genres.UNKNOWN)).drop("genre")
+    return persist(spark, found, join_path(root, "cleaned", "predicted_genres"))
+
+
 def top_genres_by_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 genres of the clean catalogue by tracks."""
     return profiling.top_genres_by_songs(Layers(spark, data_dir).m(), k=10)
