@@ -4,8 +4,8 @@
    bands put similar sets into common buckets.
 2. Equal sets form one class, so thousands of copies count as one from here on.
 3. In each bucket all classes are compared with its most central one. Those
-   that are still apart afterwards are compared with each other, unless a
-   bound shows that they differ too much.
+   that are still apart afterwards are compared with those that share one of
+   their rare shingles, unless a bound shows that they differ too much.
    A pair counts as linked only if the full sets are similar enough.
 4. Links are joined to groups.
 """
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.components import connected_groups
@@ -123,20 +123,53 @@ def _similar_classes(classes: DataFrame, documents: DataFrame) -> DataFrame:
     links = stored(_verified(to_centre, sets), "links")
 
     groups = connected_groups(links)
-    more = stored(_verified(_missed_pairs(buckets, groups), sets), "links")
+    more = stored(_verified(_missed_pairs(buckets, groups, sets), sets), "links")
     return groups if more.isEmpty() else connected_groups(groups.union(more))
 
 
-def _missed_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of classes that share a bucket, are in different groups, and may yet be similar."""
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
+    for batch in batches:
+        sets = batch.column("shingles").to_pylist()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch.column("set_key").to_numpy(), [len(s) // 8 for s in sets])),
+             pa.array(np.frombuffer(b"".join(sets), dtype=np.int64))], names=["set_key", "shingle"])
+
+
+def _missed_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes in different groups that may yet be similar, among those that share a bucket with such.
+
+    A bucket can hold a million pages of one template, so its members aren't
+    compared with each other. With the shingles of every set in one order, from
+    rare to frequent, two similar sets share one near the start of both: the
+    first that they share has all others behind it. Only sets with such a
+    shingle in common make a pair, which a frequent one hardly ever is.
+    """
     placed = (buckets.join(groups, buckets["set_key"] == groups["node"], "left")
               .select("band", "set_key", "n_shingles", "parity", F.coalesce("root", "set_key").alias("part")))
-    apart = (placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-             .where("low <> high").select("band"))
-    placed = stored(placed.join(apart, "band", "left_semi"), "apart")
-    other = placed.toDF("band", "b", "size", "marks", "other")
-    return (placed.withColumnRenamed("set_key", "a").join(other, "band").where("part < other")
-            .where(_MAY_BE_SIMILAR).select("a", "b").distinct())
+    bands_apart = (placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                   .where("low <> high").select("band"))
+    apart = stored(placed.join(bands_apart, "band", "left_semi").drop("band").dropDuplicates(["set_key"]), "apart")
+
+    shingles = (sets.join(apart.select("set_key"), "set_key", "left_semi")
+                .mapInArrow(_single_shingles, "set_key long, shingle long"))
+    owners = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
+    # ``left`` counts the shingles from this one to the end of the order.
+    place = F.row_number().over(Window.partitionBy("set_key").orderBy(F.desc("owners"), F.desc("shingle")))
+    starts = stored(
+        shingles.join(owners, "shingle").select("set_key", "shingle", place.alias("left"))
+        .join(apart.drop("parity"), "set_key")
+        .where(f"100 * left >= {SIMILAR_PERCENT} * n_shingles"), "rare-shingles")
+    smaller = (starts.where(f"{100 + SIMILAR_PERCENT} * left >= {2 * SIMILAR_PERCENT} * n_shingles")
+               .toDF("b", "shingle", "other_left", "size", "other"))
+    pairs = (starts.withColumnRenamed("set_key", "a").join(smaller, "shingle")
+             .where("part <> other and (size < n_shingles or size = n_shingles and a < b)")
+             .where(f"{100 + SIMILAR_PERCENT} * least(left, other_left) >= {SIMILAR_PERCENT} * (n_shingles + size)")
+             .select("a", "b").distinct())
+    return (pairs.join(apart.select(F.col("set_key").alias("a"), "n_shingles", "parity"), "a")
+            .join(apart.select(F.col("set_key").alias("b"), F.col("n_shingles").alias("size"),
+                               F.col("parity").alias("marks")), "b")
+            .where(_MAY_BE_SIMILAR).select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

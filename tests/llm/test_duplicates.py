@@ -9,6 +9,7 @@ import re
 import pytest
 
 from compare import data_dir
+from playlens.llm import duplicates
 from playlens.llm.components import connected_groups
 from playlens.llm.duplicates import near_duplicates
 from playlens.llm.storage import read_documents
@@ -74,6 +75,40 @@ def test_made_up_copies_and_odd_rows(spark):
     assert found(df) == brute_force(rows)
 
 
+def template_pages(count, family_every):
+    """Made-up pages with a common template of 300 words and 100 to 130 words of their own, some with a near copy."""
+    rng = random.Random(11)
+    template = [f"t{i}" for i in range(300)]
+    rows = []
+    for i in range(count):
+        own = [f"p{i}x{k}" for k in range(rng.randrange(100, 130))]
+        rows.append((2 * i, " ".join(template + own)))
+        if i % family_every == 0:
+            rows.append((2 * i + 1, " ".join(template + own[:-4] + ["changed"])))
+    return rows
+
+
+def test_pages_of_one_template_group_with_their_copies_only(spark):
+    rows = template_pages(250, 5)
+    assert found(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(rows)
+
+
+def test_pages_of_one_template_make_few_pairs(spark, monkeypatch):
+    verified = []
+    check = duplicates._verified
+
+    def counted(pairs, sets):
+        verified.append(pairs.count())
+        return check(pairs, sets)
+
+    monkeypatch.setattr(duplicates, "_verified", counted)
+    monkeypatch.setattr(duplicates, "_MAY_BE_SIMILAR", "true")  # so that no pair is left out of the count
+    rows = template_pages(1500, 10)
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert groups.where("not kept").count() == 150
+    assert sum(verified) < 60 * len(rows)
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
