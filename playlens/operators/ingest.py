@@ -54,18 +54,22 @@ def _listening_reason() -> F.Column:
             .when(count <= 0, F.lit("non_positive")))
 
 
+def is_listening_row() -> F.Column:
+    """Whether a staging row has all fields and is no header line."""
+    uid, tid, pc = F.col("user_id"), F.col("track_id"), F.col("playcount")
+    return (uid.isNotNull() & tid.isNotNull() & pc.isNotNull()
+            & (uid != "") & (tid != "")
+            & (tid != "track_id") & (uid != "user_id"))
+
+
 def ingest_listening(listening_history: DataFrame, *more: str) -> DataFrame:
     """Typed listening rows (listening_raw): ``user_id, track_id, playcount INT``.
 
     Drops rows with a NULL field, an empty id or header text. The NULL test
     reads the text, so an unreadable count survives as NULL here.
     """
-    uid, tid, pc = F.col("user_id"), F.col("track_id"), F.col("playcount")
-    keep = (uid.isNotNull() & tid.isNotNull() & pc.isNotNull()
-            & (uid != "") & (tid != "")
-            & (tid != "track_id") & (uid != "user_id"))
-    return listening_history.where(keep).select(
-        uid, tid, whole_number(pc, "int").alias("playcount"), *more)
+    return listening_history.where(is_listening_row()).select(
+        "user_id", "track_id", whole_number(F.col("playcount"), "int").alias("playcount"), *more)
 
 
 def valid_listening_rows(listening_history: DataFrame, *more: str) -> DataFrame:

@@ -41,12 +41,12 @@ def ingest_csv_folders(spark: SparkSession, music_dir: str, listening_dir: str,
     persist(spark, ingest.ingest_music(tracks), join_path(root, "raw-parquet", "music_raw"))
     persist(spark, ingest.ingest_listening(plays), join_path(root, "raw-parquet", "listening_raw"))
 
-    def counted(source: str, files: DataFrame, read: DataFrame, landed: DataFrame) -> DataFrame:
-        marks = (files.select("src_file", F.lit(0).alias("read"), F.lit(0).alias("landed"))
-                 .union(read.select("src_file", F.lit(1), F.lit(0))).union(landed.select("src_file", F.lit(0), F.lit(1))))
-        return marks.groupBy(F.lit(source).alias("source"), "src_file").agg(
-            F.sum("read").alias("rows_read"), F.sum("landed").alias("rows_landed"))
-
-    report = (counted("music", lines, tracks, ingest.ingest_music(tracks, "src_file"))
-              .union(counted("listening", plays, plays, ingest.ingest_listening(plays, "src_file"))))
+    # Catalogue files may have a header only, so they are counted from their lines.
+    marks = (lines.select("src_file", F.lit(0).alias("read"), F.lit(0).alias("landed"))
+             .union(tracks.select("src_file", F.lit(1), F.lit(0)))
+             .union(ingest.ingest_music(tracks, "src_file").select("src_file", F.lit(0), F.lit(1))))
+    report = (marks.groupBy(F.lit("music").alias("source"), "src_file")
+              .agg(F.sum("read").alias("rows_read"), F.sum("landed").alias("rows_landed"))
+              .union(plays.groupBy(F.lit("listening"), "src_file")
+                     .agg(F.count(F.lit(1)), F.count_if(ingest.is_listening_row()))))
     return persist(spark, report, join_path(root, "reports", "ingest", "csv_files"), order=["source", "src_file"])

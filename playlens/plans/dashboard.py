@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import approx, charts, reports
+from playlens.operators.explorer import TrackExplorer
 from playlens.operators.ingest import valid_listening_rows
 from playlens.plans.layers import Layers, default_root, persist
 from playlens.session import join_path
@@ -38,9 +39,11 @@ def explore_tracks(spark: SparkSession, data_dir: str, genre: str | None = "rock
 
     The returned popularity score is a BIGINT; the exported one has no such limit.
     """
-    df = reports.explore_tracks(Layers(spark, data_dir).ms(), genre=genre, years=years,
-                                min_plays=min_plays)
-    export_csv(df, join_path(default_root(spark), "exports", "explore_tracks_csv"))
+    root = default_root(spark)
+    explorer = TrackExplorer(spark, join_path(root, "explorer"))
+    explorer.refresh(Layers(spark, data_dir).ms())
+    df = explorer.tracks(genre, years, min_plays)
+    export_csv(df, join_path(root, "exports", "explore_tracks_csv"))
     return df.withColumn("popularity_score", F.col("popularity_score").cast("bigint"))
 
 

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playlens.operators.ingest import quarantine_listening_rows
 from playlens.schemas import LISTENING_HISTORY_SCHEMA
 from playlens.session import checkpoint_dir, join_path
-from playlens.streaming.parts import PartedTotals, read_or_empty
+from playlens.sources.versions import read_or_empty
+from playlens.streaming.parts import PartedTotals
 
 #: Files that one micro-batch reads at most, so a long backlog is taken in steps.
 FILES_PER_BATCH = 256

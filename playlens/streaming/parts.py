@@ -14,12 +14,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators.ingest import valid_listening_rows
 from playlens.session import join_path
+from playlens.sources.versions import read_or_empty
 
 
 class GrowingTable:
@@ -111,13 +111,3 @@ class PartedTotals(GrowingTable):
         return self.totals().groupBy("track_id").agg(
             F.sum("total_playcount").cast("bigint").alias("total_plays"),
             F.count(F.lit(1)).cast("bigint").alias("unique_listeners"))
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or no rows if nothing has been written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
