@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import cleaning, genres, ingest, profiling, reports
+from playlens.operators import cleaning, genres, ingest, profiling, reports, similar_sound
 from playlens.plans.layers import Layers, default_root, persist
 from playlens.session import join_path
+from playlens.sources.tables import discarded_after
 
 
 def _out(spark: SparkSession, folder: str, name: str) -> str:
@@ -81,6 +82,14 @@ def fill_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return persist(spark, found, join_path(root, "cleaned", "predicted_genres"))
 
 
+def similar_sounding_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tracks that sound most like each catalogue track, played or not."""
+    root = default_root(spark)
+    with discarded_after(spark, root) as folder:
+        found = similar_sound.similar_sounding_tracks(Layers(spark, data_dir).m(), folder)
+        return persist(spark, found, join_path(root, "recommendations", "similar_sounding_tracks"))
+
+
 def top_genres_by_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 genres of the clean catalogue by tracks."""
     return profiling.top_genres_by_songs(Layers(spark, data_dir).m(), k=10)
