@@ -1,6 +1,6 @@
 """Dense numbers for ids that never change as data arrives.
 
-``recommender.index_ids`` numbers ids by how often they occur, so each rebuild gives other
+``index_ids`` numbers ids by how often they occur, so each rebuild gives other
 numbers and a model saved before can't be read with them. Here new ids get the next
 numbers, and known ones keep theirs.
 """

@@ -208,3 +208,11 @@ def test_one_pass_listener_counts_equal_separate_distinct_counts(spark):
         got = listeners_for(counts, grouping)
         assert sorted(map(str, got.collect())) == sorted(
             map(str, want.select(*got.columns).collect()))
+
+
+def test_listener_counts_shuffle_no_row_for_each_grouping(spark):
+    from playlens.operators.track_plays import listener_counts
+
+    layers = Layers(spark, data_dir("sf0.001"))
+    plan = listener_counts(layers.m(), layers.l())._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "collect_set" in plan
