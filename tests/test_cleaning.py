@@ -127,3 +127,10 @@ def test_scale_conf_sizes_partitions_from_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
     assert scale_conf(10)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_play_totals_keep_each_listener_in_one_partition(spark):
+    rows = [(f"listener {i % 40}", f"track {i}", 1) for i in range(2000)]
+    raw = spark.createDataFrame(rows, "user_id string, track_id string, playcount int").repartition(7)
+    where = cleaning.clean_listening(raw).select("user_id", F.spark_partition_id().alias("part")).distinct()
+    assert where.count() == 40
