@@ -14,28 +14,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Solutions are exact to about this share of their largest entry.
-_PRECISION = 1e-9
+#: Entries and slopes this far below zero, as a share of the largest, are due to rounding.
+_ROUNDING = 1e-10
+#: Exchanges after which a system counts as disturbed by rounding, which is then allowed to be larger.
+_PATIENCE = 100
 
 
 def nonnegative_solutions(squares: np.ndarray, products: np.ndarray) -> np.ndarray:
     """For each system, the ``x`` without negative entries that minimises ``x'Ax / 2 - b'x``.
 
-    ``squares`` holds the positive definite matrices ``A``. One entry at a time takes its best
-    value given the others, until none changes; systems that have settled drop out.
+    ``squares`` holds the positive definite matrices ``A``. Each system is solved for the entries
+    that are free, with the others at zero. Entries that would be negative lose their freedom,
+    and those that should grow get it, all at once as long as their number falls and else only the last
+    one, which ends at the solution however similar the entries' columns are.
     """
-    found = np.zeros_like(products)
-    open_rows = np.arange(len(products))
+    size = products.shape[1]
+    scale = 1 / np.sqrt(np.einsum("nii->ni", squares))
+    a, b = squares * scale[:, :, None] * scale[:, None, :], products * scale
+    found = np.zeros_like(b)
+    free = b > 0
+    fewest, chances = np.full(len(b), size + 1), np.full(len(b), 3)
+    open_rows, rounding, turn = np.arange(len(b)), _ROUNDING, 0
     while len(open_rows):
-        a, b, x = squares[open_rows], products[open_rows], found[open_rows]
-        for _ in range(20):
-            before = x.copy()
-            for j in range(x.shape[1]):
-                rest = np.einsum("nk,nk->n", a[:, j], x) - a[:, j, j] * x[:, j]
-                x[:, j] = np.maximum((b[:, j] - rest) / a[:, j, j], 0)
-        found[open_rows] = x
-        open_rows = open_rows[np.abs(x - before).max(axis=1) > _PRECISION * x.max(axis=1)]
-    return found
+        f, m, r = free[open_rows], a[open_rows], b[open_rows]
+        among = np.where(f[:, :, None] & f[:, None, :], m, np.eye(size))
+        x = np.linalg.solve(among, np.where(f, r, 0)[:, :, None])[:, :, 0]
+        slope = np.einsum("nij,nj->ni", m, x) - r
+        wrong = np.where(f, x < -rounding * np.abs(x).max(axis=1, keepdims=True),
+                         slope < -rounding * np.abs(r).max(axis=1, keepdims=True))
+        found[open_rows] = np.maximum(x, 0)
+        n = wrong.sum(axis=1)
+        fewer = n < fewest[open_rows]
+        chances[open_rows] = np.where(fewer, 3, chances[open_rows] - 1)
+        fewest[open_rows] = np.minimum(n, fewest[open_rows])
+        last = size - 1 - wrong[:, ::-1].argmax(axis=1)
+        single = wrong & (np.arange(size) == last[:, None])
+        free[open_rows] = f ^ np.where((chances[open_rows] >= 0)[:, None], wrong, single)
+        open_rows = open_rows[n > 0]
+        turn += 1
+        if turn % _PATIENCE == 0:
+            rounding *= 10
+    return found * scale
 
 
 def fold_in(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.1) -> DataFrame:

@@ -43,6 +43,19 @@ def test_solutions_are_optimal():
     assert (x >= 0).all() and (slope > -1e-4).all() and (np.abs(slope[x > 0]) < 1e-4).all() and (x == 0).any()
 
 
+def test_similar_tracks_need_few_exchanges(monkeypatch):
+    """Listeners whose tracks have nearly the same factors are solved exactly, in a few steps for all of them."""
+    rng, steps, solve = np.random.default_rng(3), [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda *x: steps.append(1) or solve(*x))
+    v = 20 * (rng.gamma(1, size=(2000, 8, 1)) + 0.03 * rng.random((2000, 8, 10)))
+    r = rng.integers(1, 50, size=(2000, 8))
+    squares, products = np.einsum("nri,nrj->nij", v, v) + 0.8 * np.eye(10), np.einsum("nri,nr->ni", v, r)
+    x = nonnegative_solutions(squares, products)
+    slope = (np.einsum("nij,nj->ni", squares, x) - products) / np.abs(products).max(axis=1, keepdims=True)
+    assert (x >= 0).all() and (slope > -1e-8).all() and (np.abs(slope[x > 0]) < 1e-8).all()
+    assert 0 < len(steps) < 100
+
+
 def test_known_listeners_get_nearly_their_own_factors(spark):
     """Folding trained listeners in again gives the factors that the fit's next sweep would."""
     run = recommender._run_for(spark, data_dir("sf0.01"))
