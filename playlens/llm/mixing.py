@@ -64,8 +64,8 @@ def _moment(share: Column, trend: Column) -> Column:
 def training_moments(rows: DataFrame) -> DataFrame:
     """When training meets each row of ``rows`` (``row``, ``doc_id``, ``source``, ``size``).
 
-    Adds ``source_size``, ``target`` and ``moments``, which has an entry for
-    each time that the row is taken. The documents of a source follow each other
+    Adds ``source_size``, ``target``, ``at``, which differs for all rows, and ``moments``,
+    which has an entry for each time that the row is taken. The documents of a source follow each other
     in an order that only their ids and ``row`` decide.
     """
     rows = in_order(rows.withColumn("turn", F.xxhash64("doc_id")), "source", "turn", "row", name="by-source")
@@ -82,7 +82,7 @@ def training_moments(rows: DataFrame) -> DataFrame:
     middle = F.col("earlier") + F.col("ahead") + F.col("size") / 2
     shares = F.array(*((middle + k * F.col("source_size")) / F.col("target") for k in range(MOST_PASSES)))
     return joined.select(
-        "row", "doc_id", "size", "source_size", "target",
+        "row", "doc_id", "size", "source_size", "target", F.struct("r.part", "r.place").alias("at"),
         F.when(F.col("target") > 0, F.transform(F.filter(shares, lambda x: x < 1), lambda x: _moment(x, F.col("trend"))))
         .otherwise(F.array().cast("array<double>")).alias("moments"))
 
@@ -106,9 +106,28 @@ def mix_documents(documents: DataFrame) -> DataFrame:
             .orderBy("moment", "row").select("document.*"))
 
 
+def training_positions(timed: DataFrame) -> DataFrame:
+    """Sort every reading of the rows of ``training_moments`` into training order.
+
+    Returns those rows with ``positions``, the numbers of their readings in that order from 0.
+    """
+    kept = ["doc_id", "size", "source_size", "target", "at"]
+    readings = in_order(timed.select("row", *kept, F.explode_outer("moments").alias("moment")),
+                        "moment", "row", "at", name="training-order")
+    # Rows that are never read have no moment and come first; one row for each range of the order.
+    parts = readings.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.count("moment").alias("read"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    unread = F.sum(F.col("n") - F.col("read")).over(Window.partitionBy())
+    parts = parts.select("part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - unread).alias("first"))
+    position = F.when(F.col("moment").isNotNull(), F.col("first") + F.col("place"))
+    return (readings.join(F.broadcast(parts), "part").groupBy("at")
+            .agg(*[F.first(c).alias(c) for c in kept[:-1]], F.sort_array(F.collect_list("moment")).alias("moments"),
+                 F.sort_array(F.collect_list(position)).alias("positions")))
+
+
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mixture takes from each document of a folder."""
-    sizes = read_documents(spark, data_dir).select("doc_id", "source", count_words("text").alias("size"))
-    taken = training_moments(sizes.withColumn("row", F.xxhash64("doc_id", "size")))
+    """Words that the mixture takes from each document of a folder, and when and where training meets it."""
+    sizes = stored(read_documents(spark, data_dir).select("doc_id", "source", count_words("text").alias("size")), "sizes")
+    taken = training_positions(training_moments(sizes.withColumn("row", F.xxhash64("doc_id", "size"))))
     return taken.select("doc_id", "size", "source_size", "target",
-                        (F.col("size") * F.size("moments")).alias("taken"), "moments")
+                        (F.col("size") * F.size("positions")).alias("taken"), "moments", "positions")

@@ -51,6 +51,14 @@ def test_words_taken_from_a_table(spark):
     assert sorted(map(str, rows)) == sorted(map(str, document_mixture(spark, folder).collect()))
 
 
+def test_positions_follow_the_order_of_training(spark):
+    rows = document_mixture(spark, data_dir("sf0.01")).collect()
+    readings = sorted((p, m) for r in rows for p, m in zip(r.positions, r.moments, strict=True))
+    assert [p for p, _ in readings] == list(range(len(readings)))
+    assert [m for _, m in readings] == sorted(m for _, m in readings)
+    assert any(not r.positions for r in rows)
+
+
 def test_rising_sources_come_later(spark):
     # Three made-up sources of equal size; the first one's weight falls, the last one's rises.
     rows = [(i, "a b c d", "abc"[i % 3]) for i in range(3000)]
