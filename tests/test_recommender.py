@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import pytest
 from pyspark.ml.feature import StringIndexer
@@ -100,3 +101,16 @@ def test_recommendations_are_top_dot_products(planted):
     assert flat.select("user", "item").distinct().count() == flat.count()
     dist = rec.score_distribution(flat).first()
     assert dist.min_score <= dist.mean_score <= dist.max_score and dist.min_score >= 0
+
+
+def test_tuning_keeps_at_most_one_model_cached(spark, planted):
+    ratings, _ = planted
+    cached = lambda: {i for i, rdd in dict(spark.sparkContext._jsc.getPersistentRDDs()).items()
+                      if rdd.name() in ("userFactors", "itemFactors")}
+    before = cached()
+    scores = rec.tune_als(ratings, ranks=(2,), regs=(0.1,))
+    assert len(scores) == 1 and scores[0][2] > 0
+    until = time.monotonic() + 20
+    while len(cached() - before) > 2 and time.monotonic() < until:
+        time.sleep(0.2)  # Spark cleans up in the background
+    assert len(cached() - before) <= 2  # the last fit's users and items, of three fits
