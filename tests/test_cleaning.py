@@ -134,3 +134,12 @@ def test_play_totals_keep_each_listener_in_one_partition(spark):
     raw = spark.createDataFrame(rows, "user_id string, track_id string, playcount int").repartition(7)
     where = cleaning.clean_listening(raw).select("user_id", F.spark_partition_id().alias("part")).distinct()
     assert where.count() == 40
+
+
+def test_play_totals_keep_their_partitions(spark):
+    """Small compressed partitions aren't merged, as a task would have to hold the totals of them all."""
+    plays = spark.range(1000).selectExpr("concat('u', id % 100) as user_id", "concat('t', id % 7) as track_id", "2 as playcount")
+    totals = cleaning.clean_listening(plays)
+    assert totals.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = [[r.user_id for r in part] for part in totals.rdd.glom().collect()]
+    assert sum(len(set(part)) for part in parts) == 100 and all(part == sorted(part) for part in parts)
