@@ -216,3 +216,16 @@ def test_listener_counts_shuffle_no_row_for_each_grouping(spark):
     layers = Layers(spark, data_dir("sf0.001"))
     plan = listener_counts(layers.m(), layers.l())._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan and "collect_set" in plan
+
+
+def test_listeners_groups_are_shuffled_before_they_are_collected(spark):
+    """Collecting before the shuffle combines next to nothing and sorts all plays on the way."""
+    from playlens.operators.track_plays import listener_counts
+
+    m = spark.createDataFrame([("t1", "rock", "a", 1990), ("t2", "pop", "b", 0)],
+                              "track_id string, genre string, artist string, year int")
+    counts = listener_counts(m, spark.createDataFrame([("u1", "t1"), ("u2", "t1"), ("u1", "t2")], "user_id string, track_id string"))
+    assert {r.unique_listeners for r in counts.where("artist = 'a'").collect()} == {2}
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    collects, shuffle = plan.rindex("partial_collect_set(numbers"), plan.index("REPARTITION_BY_NUM")
+    assert collects < shuffle
