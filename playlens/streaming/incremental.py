@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.operators.ingest import valid_listening_rows
-from playlens.session import join_path
+from playlens.session import join_path, shuffle_width
 from playlens.sources.tables import discarded_after, write_table
-from playlens.streaming.parts import GrowingTable, PartedTotals, sum_plays
+from playlens.streaming.parts import GrowingTable, PartedTotals
 
 
 def merge_deliveries(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
@@ -31,6 +31,18 @@ def _sum_changes(rows: DataFrame) -> DataFrame:
                                         F.sum("listeners").cast("bigint").alias("listeners"))
 
 
+def _by_listener(rows: DataFrame) -> DataFrame:
+    """Plays of each listener, track and delivery, with the pair's first delivery and its plays in all of them.
+
+    The plays are shuffled once, by listener; everything about a pair is found in that place.
+    """
+    pair = Window.partitionBy("user_id", "track_id")
+    return (rows.repartition(shuffle_width(rows.sparkSession), "user_id").groupBy("user_id", "track_id", "delivery")
+            .agg(F.sum("playcount").cast("bigint").alias("plays"))
+            .select("*", F.min("delivery").over(pair).alias("first"),
+                    F.sum("plays").over(pair).cast("bigint").alias("total_playcount")))
+
+
 class TrackStatistics:
     """Plays and listeners of every track, brought up to date by what deliveries change.
 
@@ -66,9 +78,8 @@ class TrackStatistics:
             deliveries = self._kept(names, join_path(folder, "deliveries"))
             if deliveries.isEmpty():
                 return
-            plays = self._kept(
-                valid_listening_rows(new, "part").join(deliveries, "part").groupBy("user_id", "track_id", "delivery")
-                .agg(F.sum("playcount").cast("bigint").alias("total_playcount")), join_path(folder, "plays"))
+            plays = self._kept(_by_listener(valid_listening_rows(new, "part").join(F.broadcast(deliveries), "part")),
+                               join_path(folder, "plays"))
             changes = self._kept(self._changed(plays), join_path(folder, "changes"))
             counted = changes.join(tracks.select("track_id"), "track_id", "left_semi").groupBy("delivery").agg(
                 F.count_if(F.col("plays") > 0).alias("tracks_changed"), F.sum("plays").alias("plays_added"),
@@ -76,17 +87,17 @@ class TrackStatistics:
             log = deliveries.join(counted, "delivery", "left").na.fill(0).select(
                 "part", "delivery", "tracks_changed", "plays_added", "listeners_added")
             self.changes.add(_sum_changes(changes), log)
-            self.totals.add(sum_plays(plays), deliveries.select("part"))
+            self.totals.add(plays.where("delivery = first").select("user_id", "track_id", "total_playcount"),
+                            deliveries.select("part"))
 
     def _changed(self, plays: DataFrame) -> DataFrame:
         """Plays and new listeners that each delivery adds to each track."""
-        first = (plays.groupBy("user_id", "track_id").agg(F.min("delivery").alias("delivery"))
-                 .join(self.totals.totals(), ["user_id", "track_id"], "left_anti"))
-        zero = F.lit(0).cast("bigint")
-        both = plays.select("delivery", "track_id", F.col("total_playcount").alias("plays"), zero.alias("listeners")).union(
-            first.select("delivery", "track_id", zero, F.lit(1).cast("bigint")))
-        return both.groupBy("delivery", "track_id").agg(F.sum("plays").cast("bigint").alias("plays"),
-                                                        F.sum("listeners").cast("bigint").alias("listeners"))
+        new = F.col("delivery") == F.col("first")
+        if self.totals.parts():
+            known = self.totals.totals().select("user_id", "track_id", F.lit(True).alias("known"))
+            plays, new = plays.join(known, ["user_id", "track_id"], "left"), new & F.col("known").isNull()
+        return plays.groupBy("delivery", "track_id").agg(F.sum("plays").cast("bigint").alias("plays"),
+                                                         F.count_if(new).alias("listeners"))
 
     def _kept(self, df: DataFrame, path: str) -> DataFrame:
         write_table(df, path)

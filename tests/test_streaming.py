@@ -16,7 +16,7 @@ from playlens.operators.cleaning_sql import DELIVERY_CHANGES
 from playlens.plans import streams
 from playlens.plans.layers import Layers
 from playlens.schemas import LISTENING_HISTORY_SCHEMA
-from playlens.streaming.incremental import TrackStatistics, merge_deliveries
+from playlens.streaming.incremental import TrackStatistics, _by_listener, merge_deliveries
 from playlens.streaming.listening_stream import ListeningStreamTables, apply_batch, run_listening_stream
 from playlens.streaming.parts import PartedTotals
 
@@ -174,3 +174,14 @@ def test_statistics_survive_a_stop_between_their_tables(spark, history, files, s
 def test_refreshed_statistics_match_the_reference_sql(spark, scale):
     assert_same_rows(streams.refresh_stats(spark, data_dir(scale)).toPandas(),
                      duckdb_result(data_dir(scale), DELIVERY_CHANGES), ordered=True)
+
+
+def test_plays_are_shuffled_once_for_a_refresh(spark):
+    """Totals and first deliveries of a pair come from the same shuffle."""
+    rows = spark.createDataFrame([("u", "t", 2, 1), ("u", "t", 3, 1), ("u", "t", 4, 2), ("v", "t", 5, 2), ("v", "s", 6, 3)],
+                                 "user_id string, track_id string, playcount int, delivery int")
+    found = _by_listener(rows)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("u", "t", 1, 5, 1, 9), ("u", "t", 2, 4, 1, 9), ("v", "s", 3, 6, 3, 6), ("v", "t", 2, 5, 2, 5)]
+    fresh = _by_listener(rows)
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
