@@ -123,3 +123,15 @@ def test_probabilities_sum_to_one_and_slopes_fit():
             sides.append(loss())
         weights[at] = old
         assert math.isclose((sides[0] - sides[1]) / 0.02, slope[at], rel_tol=0.01)
+
+
+def test_a_window_at_once_gives_the_states_of_single_steps():
+    rng = np.random.default_rng(4)
+    model = recurrent.Recurrent.from_counts(np.ones(recurrent.VOCABULARY + recurrent.OPEN_CLASSES))
+    given = rng.integers(0, recurrent.VOCABULARY, (9, 5))
+    going_on = rng.integers(0, 2, given.shape).astype(np.float32)
+    start = h = rng.normal(size=(5, recurrent.HIDDEN)).astype(np.float32)
+    states = model.run(given, start, going_on)[0]
+    for symbol, on, state in zip(given, going_on, states):
+        h = model.step(symbol, h * on[:, None])[0]
+        assert np.allclose(state.T, h, atol=1e-6)
