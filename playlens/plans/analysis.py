@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playlens.operators import exploration, similar_artists as audiences, trends
 from playlens.operators.recommender import index_ids
 from playlens.plans.layers import Layers, default_root, kept_layers, persist
-from playlens.session import join_path
+from playlens.session import join_path, shuffle_width
 
 
 def _analysis(spark: SparkSession, name: str) -> str:
@@ -67,7 +67,9 @@ def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = kept_layers(spark, data_dir)
     known = layers.m().where(F.col("artist") != "").select("track_id", "artist")
     artists = index_ids(known, "artist", "artist_id")
-    listeners = (layers.l().join(known.join(artists, "artist"), "track_id").select("user_id", "artist_id").distinct())
+    # All artists of a listener are brought together at once, for the distinct pairs and for the lists made of them.
+    listeners = (layers.l().join(known.join(artists, "artist"), "track_id").select("user_id", "artist_id")
+                 .repartition(shuffle_width(spark), "user_id").distinct())
     return audiences.similar_artists(listeners, artists, k=10)
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from compare import assert_same_rows, data_dir, duckdb_result
 from playlens.operators import recommender as rec
 from playlens.operators.exploration_sql import SIMILAR_ARTISTS
 from playlens.operators.fold_in import fold_in, nonnegative_solutions
-from playlens.operators.similar_artists import similar_artists
+from playlens.operators.similar_artists import BLOCK, _matches, similar_artists
 from playlens.plans import analysis, recommender
 
 
@@ -34,6 +35,28 @@ def test_a_very_active_listener_counts_with_all_artists(spark):
     assert all(r.similarity == r.common_listeners / len(fans[r.artist] | fans[r.similar_artist]) for r in got)
 
 
+def test_only_the_best_matches_leave_a_pair_of_blocks(spark):
+    """Three blocks of artists: equal to all pairs, though hardly any pair leaves the task that counts it."""
+    rng, n = np.random.default_rng(5), 2 * BLOCK + 300
+    played = rng.random((60, n)) < np.append(rng.random(58) * 0.02, [0.6, 1])[:, None]
+    users, artists = np.nonzero(played)
+    got = similar_artists(spark.createDataFrame(list(zip(map(str, users), artists.tolist())), "user_id string, artist_id int"),
+                          spark.createDataFrame([(i, f"{n - i:05}") for i in range(n)], "artist_id int, artist string")).toPandas()
+    played = played[:, ::-1].astype(np.float32)  # by name
+    common, fans = played.T @ played, played.sum(axis=0)
+    got = got.sort_values(["artist", "position"])
+    assert len(got) == 10 * n
+    mine = got["similar_artist"].astype(int).to_numpy().reshape(n, 10) - 1
+    for i in range(0, n, 37):
+        share = common[i].astype(float) / (fans[i] + fans - common[i])
+        share[i] = -1
+        assert (np.argsort(-share, kind="stable")[:10] == mine[i]).all()
+
+    lists = pa.array([list(range(BLOCK))], pa.list_(pa.int16()))
+    rows = pa.RecordBatch.from_pydict({"low_block": [0], "high_block": [1], "low": lists, "high": lists})
+    assert sum(len(x) for x in _matches([rows], np.ones(2 * BLOCK, np.int64), 10)) == 2 * 10 * BLOCK
+
+
 def test_solutions_are_optimal():
     rng = np.random.default_rng(2)
     v, r = rng.gamma(1, size=(300, 40, 10)), rng.integers(1, 50, size=(300, 40))
