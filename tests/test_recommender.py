@@ -103,6 +103,14 @@ def test_recommendations_are_top_dot_products(planted):
     assert dist.min_score <= dist.mean_score <= dist.max_score and dist.min_score >= 0
 
 
+def test_there_are_fewer_item_blocks_than_user_blocks(spark, planted):
+    # Each sweep sends a user's factors to every block that has an item of theirs.
+    ratings, _ = planted
+    model = rec.train_als(ratings, rank=2, max_iter=1, blocks=12)
+    assert model.userFactors.rdd.getNumPartitions() == 12
+    assert model.itemFactors.rdd.getNumPartitions() == 3
+
+
 def test_tuning_keeps_at_most_one_model_cached(spark, planted):
     ratings, _ = planted
     cached = lambda: {i for i, rdd in dict(spark.sparkContext._jsc.getPersistentRDDs()).items()
