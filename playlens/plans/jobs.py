@@ -14,7 +14,8 @@ tables as an uninterrupted run.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 
@@ -80,6 +81,19 @@ def _layers(spark: SparkSession, data_dir: str, root: str | None,
     return root, layers or Layers(spark, data_dir, root=root, keep=True)
 
 
+@contextmanager
+def _held_layers(spark: SparkSession, data_dir: str, root: str | None,
+                 layers: Layers | None) -> Iterator[tuple[str, Layers]]:
+    """As ``_layers``, for a job whose result doesn't need the play totals once it is returned."""
+    root = root or default_root(spark)
+    own = layers or Layers(spark, data_dir, root=root, keep=True, hold=True)
+    try:
+        yield root, own
+    finally:
+        if layers is None:
+            own.release()
+
+
 def ingest_job(spark: SparkSession, data_dir: str, root: str | None = None,
                layers: Layers | None = None) -> DataFrame:
     """Job 1: land typed raw tables; report raw top genres, artists and decades."""
@@ -175,24 +189,24 @@ def trends_job(spark: SparkSession, data_dir: str, root: str | None = None,
 def recommender_job(spark: SparkSession, data_dir: str, root: str | None = None,
                     layers: Layers | None = None) -> DataFrame:
     """Job 5: fit and evaluate the recommender; write lists, mappings and metrics."""
-    root, layers = _layers(spark, data_dir, root, layers)
-    l = layers.l()
-    _report(spark, root, "recommender", "interaction_stats", rec.interaction_stats(l))
-    _report(spark, root, "recommender", "user_interaction_profile",
-            rec.user_interaction_profile(l))
-    run = RecommenderRun(spark, data_dir, root, layers=layers)
-    metrics = persist(spark, rec.evaluate_predictions(rec.predict_ratings(run.model, run.test)),
-                      _table(root, "metrics", "als_evaluation"), single_file=True)
-    users = persist(spark, rec.recommend_for_users(run.model, 10),
-                    _table(root, "recommendations", "user_recommendations"))
-    persist(spark, rec.recommend_for_items(run.model, 10),
-            _table(root, "recommendations", "item_recommendations"))
-    persist(spark, rec.explode_recommendations(users),
-            _table(root, "recommendations", "flat_recommendations"))
-    chosen = rec.first_users(run.model.userFactors, range(5))
-    _report(spark, root, "recommender", "subset_recommendations",
-            rec.explode_recommendations(rec.recommend_for_subset(run.model, chosen, 5)))
-    return metrics
+    with _held_layers(spark, data_dir, root, layers) as (root, layers):
+        l = layers.l()
+        _report(spark, root, "recommender", "interaction_stats", rec.interaction_stats(l))
+        _report(spark, root, "recommender", "user_interaction_profile",
+                rec.user_interaction_profile(l))
+        run = RecommenderRun(spark, data_dir, root, layers=layers)
+        metrics = persist(spark, rec.evaluate_predictions(rec.predict_ratings(run.model, run.test)),
+                          _table(root, "metrics", "als_evaluation"), single_file=True)
+        users = persist(spark, rec.recommend_for_users(run.model, 10),
+                        _table(root, "recommendations", "user_recommendations"))
+        persist(spark, rec.recommend_for_items(run.model, 10),
+                _table(root, "recommendations", "item_recommendations"))
+        persist(spark, rec.explode_recommendations(users),
+                _table(root, "recommendations", "flat_recommendations"))
+        chosen = rec.first_users(run.model.userFactors, range(5))
+        _report(spark, root, "recommender", "subset_recommendations",
+                rec.explode_recommendations(rec.recommend_for_subset(run.model, chosen, 5)))
+        return metrics
 
 
 def charts_job(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -111,6 +111,17 @@ def test_there_are_fewer_item_blocks_than_user_blocks(spark, planted):
     assert model.itemFactors.rdd.getNumPartitions() == 3
 
 
+def test_held_play_totals_are_not_shuffled_again_by_listener(spark):
+    layers = Layers(spark, data_dir("sf0.001"), hold=True)
+    l, written = layers.l(), Layers(spark, data_dir("sf0.001")).l()
+    per_listener = l.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    plan = per_listener._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0]
+    assert sorted(map(tuple, l.collect())) == sorted(map(tuple, written.collect()))
+    layers.release()
+    assert not l.is_cached and per_listener.count() == written.select("user_id").distinct().count()
+
+
 def test_tuning_keeps_at_most_one_model_cached(spark, planted):
     ratings, _ = planted
     cached = lambda: {i for i, rdd in dict(spark.sparkContext._jsc.getPersistentRDDs()).items()
