@@ -122,6 +122,30 @@ def test_held_play_totals_are_not_shuffled_again_by_listener(spark):
     assert not l.is_cached and per_listener.count() == written.select("user_id").distinct().count()
 
 
+def test_rankings_are_searched_once_for_each_method(spark, planted):
+    ratings, model = planted
+    split = rec.train_test_split(ratings)
+    searched = spark.sparkContext.accumulator(0)
+    found, original = [], rec.recommend_unplayed
+
+    def counted(*args):
+        lists = original(*args)
+
+        def watched(batches):
+            for batch in batches:
+                searched.add(batch.num_rows)
+                yield batch
+
+        found.append(lists.count())
+        return lists.mapInArrow(watched, lists.schema)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rec, "recommend_unplayed", counted)
+        rows = rec.evaluate_rankings(model, split.where("split = 'train'"), split.where("split = 'test'")).collect()
+    assert [r.method for r in rows] == ["model", "popular"] and rows[0].users == rows[1].users > 0
+    assert searched.value == sum(found)
+
+
 def test_tuning_keeps_at_most_one_model_cached(spark, planted):
     ratings, _ = planted
     cached = lambda: {i for i, rdd in dict(spark.sparkContext._jsc.getPersistentRDDs()).items()
